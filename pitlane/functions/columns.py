@@ -113,7 +113,7 @@ def car_number_from_id(vehicle_id: str | Column, default: str = "5") -> Column:
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """``end - start`` in fractional seconds; negative when the end comes first."""
-    return F.timestampdiff("MICROSECOND", col_of(start), col_of(end)).cast("double") / F.lit(1e6)
+    return F.timestamp_diff("MICROSECOND", col_of(start), col_of(end)).cast("double") / F.lit(1e6)
 
 
 def race_status(flag: str | Column) -> Column:

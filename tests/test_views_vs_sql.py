@@ -47,3 +47,37 @@ def test_view_matches_sql(spark, request, folder, job, sql):
     got = spark_rows(job(spark, data_dir))
     want = duck_rows(duck(data_dir), sql)
     assert_same_rows(got, want, ordered=job.__name__ in ORDERED)
+
+
+from pitlane.plans import lap_jobs
+
+LAP_CASES = [
+    (lap_jobs.conform_lap_markers, lap_jobs.CONFORM_LAP_MARKERS_SQL),
+    (lap_jobs.lap_windows, lap_jobs.LAP_WINDOWS_SQL),
+    (lap_jobs.join_weather, lap_jobs.JOIN_WEATHER_SQL),
+    (lap_jobs.dnf_label, lap_jobs.DNF_LABEL_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", LAP_CASES, ids=[c[0].__name__ for c in LAP_CASES])
+def test_lap_job_matches_sql(spark, request, folder, job, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(spark_rows(job(spark, data_dir)), duck_rows(duck(data_dir), sql))
+
+
+from pitlane.plans import ingest_jobs
+
+INGEST_CASES = [
+    (ingest_jobs.assign_laps, ingest_jobs.ASSIGN_LAPS_SQL),
+    (ingest_jobs.lap_features, ingest_jobs.LAP_FEATURES_SQL),
+    (ingest_jobs.telemetry_profile, ingest_jobs.TELEMETRY_PROFILE_SQL),
+    (ingest_jobs.upload_lap_features, ingest_jobs.UPLOAD_LAP_FEATURES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", INGEST_CASES, ids=[c[0].__name__ for c in INGEST_CASES])
+def test_ingest_job_matches_sql(spark, request, folder, job, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(spark_rows(job(spark, data_dir)), duck_rows(duck(data_dir), sql))
