@@ -228,9 +228,9 @@ COMPONENT_LABELS_SQL = "SELECT vehicle_id, lap, " + ", ".join(
 ) + " FROM labelled_laps"
 FEATURE_COLUMNS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY column_index) AS INTEGER) AS position, column_name AS feature
-FROM (SELECT column_name, row_number() OVER () AS column_index, data_type
+FROM (SELECT column_name, row_number() OVER () AS column_index, column_type
       FROM (DESCRIBE SELECT * FROM labelled_laps))
-WHERE data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'FLOAT', 'DOUBLE', 'BOOLEAN')
+WHERE column_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'FLOAT', 'DOUBLE', 'BOOLEAN')
   AND column_name NOT IN ('dnf_flag', 'lap', 'vehicle_id', 'STATUS', 'failed_component', 'failure_component',
                           'failure_lap')
 """
