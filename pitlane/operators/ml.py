@@ -133,7 +133,10 @@ def make_classifier(config: TrainingConfig, n_features: int, label: str):
             featuresCol="__features", labelCol=label, numTrees=config.num_trees, maxDepth=config.max_depth,
             # A node splits only if each side keeps half the minimum, i.e. the node has at least the minimum.
             minInstancesPerNode=max(1, config.min_rows_to_split // 2), featureSubsetStrategy="sqrt",
-            seed=config.seed)
+            seed=config.seed,
+            # Grow more nodes per pass over the data, and keep each row's node
+            # ids cached (checkpointed to the session's checkpoint folder).
+            maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
     if config.model_type == "mlp":
         return MultilayerPerceptronClassifier(
             featuresCol="__features", labelCol=label, layers=[n_features, *config.hidden_layers, 2],

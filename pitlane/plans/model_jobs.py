@@ -64,7 +64,7 @@ def train_or_load(spark: SparkSession, data_dir: str, config: TrainingConfig = D
     laps = _labelled(spark, data_dir)
     model = ml.train_classifier(laps, label, config, features=ml.feature_columns(laps))
     model_store.save_model(spark, model, path)
-    return model_store.load_model(spark, path), path
+    return model, path
 
 
 def train_components_or_load(spark: SparkSession, data_dir: str, config: TrainingConfig = COMPONENT_FOREST):
@@ -90,7 +90,7 @@ def train_components_or_load(spark: SparkSession, data_dir: str, config: Trainin
         models[comp], metrics[comp] = m, m.metrics
     laps.unpersist()
     model_store.save_component_models(spark, models, metrics, features, path)
-    return model_store.load_component_models(spark, path), model_store.read_manifest(spark, f"{path}/manifest"), path
+    return models, model_store.read_manifest(spark, f"{path}/manifest"), path
 
 
 def _metrics_frame(spark: SparkSession, metrics: dict) -> DataFrame:

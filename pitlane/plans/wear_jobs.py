@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.operators import wear
-from pitlane.plans.common import read
+from pitlane.plans.common import read, table_path
+from pitlane.session import scratch_path
+from pitlane.sources.tables import read_table, write_table
 from pitlane.specs import WearSettings, scoring_features
 
 REPLAY_MAX_LAP = 20
@@ -127,6 +129,7 @@ rec AS (
 
 WEAR_SCORES_SQL = _wear_sql("kept", "fleet") + \
     "SELECT vehicle_id, lap, component, x AS instant_score, k AS wear_score FROM rec"
+SCORE_WEAR_TABLE_SQL = WEAR_SCORES_SQL
 WEAR_SCORES_BY_VEHICLE_SQL = _wear_sql("kept", "vehicle") + \
     "SELECT vehicle_id, lap, component, x AS instant_score, k AS wear_score FROM rec"
 WEAR_SCORES_VEHICLE_REPLAY_SQL = _wear_sql("kept", "vehicle", "lap <= 20") + \
@@ -168,3 +171,27 @@ RELATIVE_LAP_SQL = """
 SELECT vehicle_id, lap, CAST(lap - min(lap) OVER (PARTITION BY vehicle_id) + 1 AS INTEGER) AS relative_lap
 FROM labelled_laps
 """
+
+
+def score_wear_table(spark: SparkSession, data_dir: str, *, output: str | None = None,
+                     smoothing: float = 0.6, wear_rate: float = 0.002) -> DataFrame:
+    """Batch job: stored per-lap features to a stored wear-score table.
+
+    The features are read as Parquet, or CSV when the path ends in ``.csv``;
+    smoothing must lie in [0, 0.99]. The table is written to ``output``
+    (Parquet, or CSV with a header for a ``.csv`` path), by default a new
+    folder under the session's working folder, and read back.
+    """
+    return score_wear_file(spark, table_path(data_dir, "labelled_laps"),
+                           output or scratch_path(spark, "wear-scores"), smoothing=smoothing, wear_rate=wear_rate)
+
+
+def score_wear_file(spark: SparkSession, features_path: str, output: str, *, smoothing: float = 0.6,
+                    wear_rate: float = 0.002) -> DataFrame:
+    """Read stored features, score wear with fleet bounds, write and read back the scores."""
+    settings = WearSettings(smoothing=smoothing, wear_rate=wear_rate).validate()
+    laps = read_table(spark, features_path)
+    scores = wear.wear_scores(laps, scope="fleet", settings=settings)
+    write_table(scores, output)
+    return read_table(spark, output) if not output.endswith(".csv") else spark.read.option("header", True).schema(
+        "vehicle_id string, lap int, component string, instant_score double, wear_score double").csv(output)
