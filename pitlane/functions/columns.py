@@ -123,15 +123,11 @@ def race_status(flag: str | Column) -> Column:
 def parse_event_time(text: str | Column) -> Column:
     """Parse logger times: ISO with ``Z`` or naive, with or without a fraction.
 
-    Naive times are read as UTC (the session runs in UTC). Unparseable text
-    such as ``n/a`` gives null.
+    Naive times are read in the session time zone, which the jobs set to UTC.
+    Unparseable text such as ``n/a`` gives null. Spark's own text-to-time
+    conversion reads all these forms without pattern matching.
     """
-    t = F.regexp_replace(F.trim(col_of(text)), "Z$", "")
-    t = F.regexp_replace(t, "T", " ")
-    return F.coalesce(
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")),
-    )
+    return col_of(text).try_cast("timestamp")
 
 
 def hash_uniform(seed: int, *keys: str | Column, salt: str = "") -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,14 +81,17 @@ def train_components_or_load(spark: SparkSession, data_dir: str, config: Trainin
     laps = ml.component_labels(_labelled(spark, data_dir)).cache()
     features = ml.feature_columns(laps, exclude=(*ml.NON_FEATURE_COLUMNS, *[f"{c}_label" for c in COMPONENT_NAMES]))
     positives = laps.agg(*[F.sum(f"{c}_label").alias(c) for c in COMPONENT_NAMES]).collect()[0].asDict()
-    models, metrics = {}, {}
-    for comp in COMPONENT_NAMES:
-        if not positives[comp]:
-            models[comp], metrics[comp] = None, None
-            continue
+    def fit(comp: str):
         others = [f"{c}_label" for c in COMPONENT_NAMES if c != comp]
-        m = ml.train_classifier(laps.drop(*others), f"{comp}_label", config, features=features)
-        models[comp], metrics[comp] = m, m.metrics
+        return ml.train_classifier(laps.drop(*others), f"{comp}_label", config, features=features)
+
+    # The component fits are independent jobs; submitting them together lets
+    # the scheduler run their tasks side by side.
+    trainable = [c for c in COMPONENT_NAMES if positives[c]]
+    with ThreadPoolExecutor(max_workers=max(1, len(trainable))) as pool:
+        fitted = dict(zip(trainable, pool.map(fit, trainable)))
+    models = {c: fitted.get(c) for c in COMPONENT_NAMES}
+    metrics = {c: (fitted[c].metrics if c in fitted else None) for c in COMPONENT_NAMES}
     laps.unpersist()
     model_store.save_component_models(spark, models, metrics, features, path)
     return models, model_store.read_manifest(spark, f"{path}/manifest"), path
@@ -212,7 +216,7 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     laps = _labelled(spark, data_dir)
     before = ml.score_probability(model, laps, "score_before")
     other = spark.newSession()
-    reloaded = model_store.load_model(other, path)
+    reloaded = model_store.load_model(other, path, reuse=False)
     after = ml.score_probability(reloaded, before, "score_after")
     return after.select("vehicle_id", "lap", "score_before", "score_after")
 

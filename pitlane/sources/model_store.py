@@ -41,19 +41,30 @@ def read_manifest(spark: SparkSession, path: str) -> dict:
 def save_model(spark: SparkSession, model: TrainedModel, path: str) -> str:
     model.pipeline.write().overwrite().save(f"{path}/pipeline")
     write_manifest(spark, f"{path}/manifest", model.manifest())
+    _LOADED[path] = model
     return path
 
 
-def load_model(spark: SparkSession, path: str) -> TrainedModel:
+# Bundles already loaded by this process, by location: scoring jobs load a
+# model once and reuse it.
+_LOADED: dict[str, TrainedModel] = {}
+
+
+def load_model(spark: SparkSession, path: str, *, reuse: bool = True) -> TrainedModel:
     """Load a bundle; a location without one is an error."""
+    if reuse and path in _LOADED:
+        return _LOADED[path]
     manifest = read_manifest(spark, f"{path}/manifest")
     try:
         pipeline = PipelineModel.load(f"{path}/pipeline")
     except Exception as err:
         raise ModelNotFoundError(f"no fitted pipeline at {path}/pipeline") from err
     config = TrainingConfig(**{k: tuple(v) if isinstance(v, list) else v for k, v in manifest["config"].items()})
-    return TrainedModel(pipeline, list(manifest["features"]), manifest["label"], config, manifest["metrics"],
-                        manifest.get("trained", True))
+    model = TrainedModel(pipeline, list(manifest["features"]), manifest["label"], config, manifest["metrics"],
+                         manifest.get("trained", True))
+    if reuse:
+        _LOADED[path] = model
+    return model
 
 
 def save_component_models(spark: SparkSession, models: dict[str, TrainedModel | None], metrics: dict[str, dict],
@@ -69,9 +80,9 @@ def save_component_models(spark: SparkSession, models: dict[str, TrainedModel |
     return path
 
 
-def load_component_models(spark: SparkSession, path: str) -> dict[str, TrainedModel | None]:
+def load_component_models(spark: SparkSession, path: str, *, reuse: bool = True) -> dict[str, TrainedModel | None]:
     """Load every component listed in the manifest; untrained ones map to None."""
     manifest = read_manifest(spark, f"{path}/manifest")
     trained = set(manifest["trained"])
-    return {name: (load_model(spark, f"{path}/{name}") if name in trained else None)
+    return {name: (load_model(spark, f"{path}/{name}", reuse=reuse) if name in trained else None)
             for name in manifest["components"]}
