@@ -1,6 +1,7 @@
 """Command-line entry points for the batch jobs.
 
     python -m pitlane ingest --data DIR --output PATH
+    python -m pitlane ingest-upload --file PATH --output PATH
     python -m pitlane score-wear --dataset PATH --output PATH [--smoothing 0.6] [--wear-rate 0.002]
     python -m pitlane train --data DIR [--model random_forest|mlp]
     python -m pitlane train-components --data DIR
@@ -28,6 +29,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--data", required=True)
     ingest.add_argument("--output", required=True)
     ingest.add_argument("--lap-source", choices=["feed", "window"], default="feed")
+    upload = sub.add_parser("ingest-upload", help="one telemetry file (long or wide) to per-lap features")
+    upload.add_argument("--file", required=True, help="Parquet, or CSV by a .csv suffix")
+    upload.add_argument("--output", required=True)
+    upload.add_argument("--time-column", default=None)
     wear = sub.add_parser("score-wear", help="stored per-lap features to a wear-score table")
     wear.add_argument("--dataset", required=True, help="per-lap features, Parquet or .csv")
     wear.add_argument("--output", required=True, help="score table, Parquet or .csv")
@@ -55,6 +60,12 @@ def main(argv: list[str] | None = None) -> int:
 
         write_table(ingest_jobs.lap_features(spark, args.data, lap_source=args.lap_source), args.output)
         print(json.dumps({"written": args.output}))
+    elif args.command == "ingest-upload":
+        from pitlane.plans import ingest_jobs
+        from pitlane.sources.tables import write_table
+
+        write_table(ingest_jobs.ingest_upload(spark, args.file, args.time_column), args.output)
+        print(json.dumps({"written": args.output}))
     elif args.command == "score-wear":
         from pitlane.plans import wear_jobs
 

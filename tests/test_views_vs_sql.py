@@ -81,3 +81,38 @@ INGEST_CASES = [
 def test_ingest_job_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(spark_rows(job(spark, data_dir)), duck_rows(duck(data_dir), sql))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_unpivot_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(spark_rows(ingest_jobs.unpivot_signals(spark, data_dir)),
+                     duck_rows(duck(data_dir), ingest_jobs.UNPIVOT_SIGNALS_SQL))
+
+
+def test_long_and_wide_uploads_agree(spark, tmp_path):
+    """A clean wide file and its long form, written as CSV, give the same features."""
+    import datetime as dt
+
+    from pitlane.operators import features
+    from pitlane.sources.tables import write_table
+    from pitlane.specs import SIGNALS
+
+    # Made-up samples: two vehicles, three laps, distinct times, some missing values.
+    rows = []
+    for v in ("UP-1", "UP-2"):
+        for lap in (1, 2, 3):
+            for i in range(5):
+                t = dt.datetime(2025, 6, 6, 10, 0, 0) + dt.timedelta(seconds=lap * 100 + i)
+                vals = [float((lap * 7 + i * 3 + k) % 11) if (i + k) % 4 else None for k in range(len(SIGNALS))]
+                rows.append((v, lap, t, *vals))
+    schema = "vehicle_id string, lap int, meta_time timestamp, " + ", ".join(f"{s} double" for s in SIGNALS)
+    wide = spark.createDataFrame(rows, schema).where(
+        " OR ".join(f"{s} IS NOT NULL" for s in SIGNALS))
+    long = features.unpivot_signals(wide, ids=["vehicle_id", "lap", "meta_time"])
+    write_table(wide, str(tmp_path / "wide.csv"))
+    write_table(long, str(tmp_path / "long.csv"))
+    a = ingest_jobs.ingest_upload(spark, str(tmp_path / "wide.csv"))
+    b = ingest_jobs.ingest_upload(spark, str(tmp_path / "long.csv"))
+    cols = sorted(set(a.columns) & set(b.columns))
+    assert_same_rows(spark_rows(a.select(*cols)), spark_rows(b.select(*cols)))
