@@ -199,3 +199,87 @@ def build_training_set(vehicles: DataFrame, *, seed: int = 42, min_laps: int = 1
     labelled = label_failure_horizon(healthy, failures)
     out = inject_degradation(labelled).drop("progress")
     return out.select(*columns) if columns else out
+
+
+# Per-sample generation: lap-level N(mean, sd) draw, then per-sample jitter sd.
+SAMPLE_SIGNALS = (
+    ("speed", 120.0, 5.0, 2.0),
+    ("Steering_Angle", 0.0, 5.0, 2.0),
+    ("ath", 99.0, 1.0, 0.5),
+    ("pbrake_f", 50.0, 5.0, 3.0),
+    ("nmot", 6000.0, 200.0, 100.0),
+    ("accx_can", 0.0, 0.2, 0.1),
+    ("accy_can", 0.0, 0.2, 0.1),
+    ("gear", 4.0, 0.5, 0.2),
+)
+
+
+def expand_laps_to_samples(laps: DataFrame, *, samples_per_lap: int = 100, seed: int = 42,
+                           base_time: str = "2025-06-06 00:00:00", session: tuple[str, str] = ("EVT-GEN", "R1"),
+                           progress_col: str = "progress", component_col: str = "failure_component") -> DataFrame:
+    """Raw long telemetry for planned laps: ``samples_per_lap`` samples per lap at
+    ``base + 120 lap + 1.2 i`` seconds, each signal a lap-level draw plus
+    per-sample jitter, one row per signal. Failure progress shifts speed (all
+    components but brakes), RPM (engine), brake pressure (brakes), and the
+    gear and longitudinal acceleration of a failing gearbox.
+
+    ``laps`` holds ``vehicle_id``, ``lap`` and optionally failure progress and
+    component. The rows follow the raw feed's 13-column layout.
+    """
+    p = F.coalesce(F.col(progress_col), F.lit(0.0)) if progress_col in laps.columns else F.lit(0.0)
+    comp = F.col(component_col) if component_col in laps.columns else F.lit(None).cast("string")
+    per_lap = laps.select("vehicle_id", F.col("lap").cast("int").alias("lap"), p.alias("__p"), comp.alias("__c"))
+    lap_key = (F.col("vehicle_id"), F.col("lap"))
+    lap_level = {name: hash_normal(seed, mean, sd, *lap_key, salt=f"lap:{name}") for name, mean, sd, _ in SAMPLE_SIGNALS}
+    per_lap = per_lap.select("*", *[c.alias(f"__lap_{n}") for n, c in lap_level.items()])
+    samples = per_lap.select("*", F.explode(F.sequence(F.lit(0), F.lit(samples_per_lap - 1))).alias("__i"))
+    key = (F.col("vehicle_id"), F.col("lap"), F.col("__i"))
+    pp = F.col("__p")
+    c = F.col("__c")
+
+    def jitter(name: str, sd: float) -> Column:
+        return F.col(f"__lap_{name}") + hash_normal(seed, 0.0, sd, *key, salt=f"sample:{name}")
+
+    speed = jitter("speed", 2.0)
+    speed = (F.when(c == "engine", speed * (F.lit(1.0) - F.lit(0.4) * pp))
+             .when(c == "gearbox", speed * (F.lit(1.0) - F.lit(0.3) * pp))
+             .when(c == "tires", speed * (F.lit(1.0) - F.lit(0.2) * pp)).otherwise(speed))
+    speed = F.when(c == "engine", F.greatest(F.lit(20.0), speed)).otherwise(speed)
+    rpm = jitter("nmot", 100.0)
+    rpm = F.when(c == "engine", F.greatest(F.lit(1000.0), rpm * (F.lit(1.0) - F.lit(0.5) * pp))).otherwise(rpm)
+    # A failing gearbox lowers the lap's gear and makes its longitudinal
+    # acceleration erratic before the per-sample jitter is added.
+    lap_gear = F.col("__lap_gear") - F.when(c == "gearbox", F.lit(2.0) * pp).otherwise(F.lit(0.0))
+    lap_gear = F.least(F.lit(6.0), F.greatest(F.lit(1.0), lap_gear))
+    gear = F.least(F.lit(6.0), F.greatest(F.lit(1.0), lap_gear + hash_normal(seed, 0.0, 0.2, *key, salt="sample:gear")))
+    lap_accx = F.col("__lap_accx_can") * F.when(c == "gearbox", F.lit(1.0) + F.lit(2.0) * pp).otherwise(F.lit(1.0))
+    accx = lap_accx + hash_normal(seed, 0.0, 0.1, *key, salt="sample:accx_can")
+    brake_f = jitter("pbrake_f", 3.0)
+    brake_f = F.when(c == "brakes", F.greatest(F.lit(10.0), brake_f * (F.lit(1.0) - F.lit(0.6) * pp))).otherwise(brake_f)
+    values = {
+        "speed": speed, "Steering_Angle": jitter("Steering_Angle", 2.0), "ath": jitter("ath", 0.5),
+        "pbrake_f": brake_f,
+        "pbrake_r": F.lit(0.8) * brake_f, "nmot": rpm, "accx_can": accx, "accy_can": jitter("accy_can", 0.1),
+        "gear": gear,
+    }
+    at = F.timestamp_add("MICROSECOND", (F.lit(120_000_000) * F.col("lap").cast("long")
+                                         + F.lit(1_200_000) * F.col("__i").cast("long")),
+                         F.to_timestamp(F.lit(base_time)))
+    wide = samples.select("vehicle_id", "lap", at.alias("__t"), *[v.alias(n) for n, v in values.items()])
+    long = wide.unpivot(["vehicle_id", "lap", "__t"], list(values), "telemetry_name", "telemetry_value")
+    number = F.when(F.col("vehicle_id").contains("-"), F.substring_index("vehicle_id", "-", -1)).otherwise(F.lit("5"))
+    return long.select(
+        F.lit("").alias("expire_at"),
+        F.col("lap"),
+        F.lit(session[0]).alias("meta_event"),
+        F.lit(session[1]).alias("meta_session"),
+        F.lit("kafka").alias("meta_source"),
+        F.date_format("__t", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("meta_time"),
+        F.col("vehicle_id").alias("original_vehicle_id"),
+        F.lit(0).alias("outing"),
+        "telemetry_name",
+        F.col("telemetry_value").cast("double").alias("telemetry_value"),
+        F.col("__t").alias("timestamp"),
+        "vehicle_id",
+        number.alias("vehicle_number"),
+    )

@@ -54,6 +54,14 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return td.build_training_set(laps.select("vehicle_id"), columns=laps.columns)
 
 
+def expand_laps_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw long telemetry (100 samples per lap, nine signals) for every stored
+    lap, drifting with the lap's failure progress."""
+    laps = _laps(spark, data_dir)
+    labelled = td.label_failure_horizon(laps.select("vehicle_id", "lap").distinct(), _stored_failures(laps))
+    return td.expand_laps_to_samples(labelled)
+
+
 # Reference SQL (DuckDB dialect) for the deterministic label and drift jobs.
 _FAILURES_SQL = """
 f AS (SELECT DISTINCT vehicle_id, failure_component AS comp, failure_lap AS flap FROM labelled_laps

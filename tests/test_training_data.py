@@ -79,3 +79,22 @@ def test_planted_drift_trains_a_useful_model(spark):
     data = td.build_training_set(vehicles).cache()
     model = ml.train_classifier(data, "dnf_flag", ml.TrainingConfig(num_trees=50, max_depth=8))
     assert model.metrics["auc"] >= 0.7
+
+
+def test_expanded_samples_ingest_back_to_their_laps(spark, sf001):
+    """Raw samples built from laps, pivoted and aggregated again, give one row
+    per lap with 100 samples and means near the lap-level draws."""
+    from pitlane.functions.columns import parse_event_time
+    from pitlane.operators import features
+
+    laps = spark.read.parquet(f"{sf001}/labelled_laps.parquet").select("vehicle_id", "lap").distinct()
+    raw = td.expand_laps_to_samples(laps, samples_per_lap=100)
+    assert len(raw.columns) == 13
+    assert raw.count() == laps.count() * 100 * 9
+    readings = raw.withColumn("meta_time", parse_event_time("meta_time"))
+    wide = features.pivot_signals(readings, keys=["vehicle_id"], time_col="meta_time")
+    stats = features.lap_stats(wide, keys=["vehicle_id"], time_col="meta_time").cache()
+    assert stats.count() == laps.count()
+    assert stats.where(F.col("samples_per_lap") != 100).count() == 0
+    mean_speed = stats.agg(F.avg("speed_mean")).collect()[0][0]
+    assert abs(mean_speed - 120.0) <= 4 * 5.0 / math.sqrt(stats.count())
