@@ -22,9 +22,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pitlane.functions.columns import nan_to_null
 from pitlane.operators import scores
 from pitlane.operators.wear import component_stress_columns
-from pitlane.session import exists, local_path, is_local_fs
+from pitlane.session import exists, is_local_fs, local_path, ship_library
 from pitlane.sources import snapshot
-from pitlane.specs import COMPONENTS, WearSettings, scoring_features
+from pitlane.specs import WearSettings, scoring_features
 
 SCORE_OUTPUT = ("kind string, vehicle_id string, lap int, component string, instant_score double, "
                 "wear_score double, dropped long")
@@ -115,6 +115,7 @@ def wear_score_stream(laps: DataFrame, bounds: dict[str, tuple[float, float]],
     x = laps.where(F.col("lap").isNotNull()).select(
         "vehicle_id", F.col("lap").cast("int").alias("lap"), *[c.alias(f"x_{n}") for n, c in stress])
     fn, state_schema = wear_state_function(settings)
+    ship_library(laps.sparkSession)
     return x.groupBy("vehicle_id").applyInPandasWithState(
         fn, SCORE_OUTPUT, state_schema, "append", GroupStateTimeout.NoTimeout)
 
@@ -190,6 +191,7 @@ def wear_replay_stream(laps: DataFrame, settings: WearSettings = WearSettings())
     x = laps.where(F.col("lap").isNotNull()).select(
         "vehicle_id", F.col("lap").cast("int").alias("lap"), *[nan_to_null(f).cast("double").alias(f) for f in features])
     fn, state_schema = replay_state_function(settings)
+    ship_library(laps.sparkSession)
     return x.groupBy("vehicle_id").applyInPandasWithState(
         fn, SCORE_OUTPUT, state_schema, "append", GroupStateTimeout.NoTimeout)
 
