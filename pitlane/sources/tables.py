@@ -27,6 +27,10 @@ FEED_SEPARATORS = {
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+# Text keeps its outer spaces through CSV: ids such as " TV-1" must survive.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 class MissingColumnsError(ValueError):
     """A table lacks columns a job needs; the message names all of them."""
 
@@ -42,7 +46,8 @@ def read_table(spark: SparkSession, path: str, *, sep: str = ",", columns: Itera
     """Read a stored table: Parquet when the path ends in ``.parquet`` (or is a
     folder of Parquet files), otherwise CSV with a header."""
     if path.rstrip("/").endswith(".csv"):
-        df = spark.read.option("header", True).option("sep", sep).option("inferSchema", True).csv(path)
+        df = (spark.read.option("header", True).option("sep", sep).option("inferSchema", True)
+              .options(**KEEP_SPACES).csv(path))
     else:
         df = spark.read.parquet(path)
     if columns is not None:
@@ -99,7 +104,33 @@ def write_table(df: DataFrame, path: str, *, fmt: str | None = None, partition_b
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
-        writer.option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path)
+        writer.option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT).options(**KEEP_SPACES).csv(path)
     else:
         raise ValueError(f"unsupported output format {fmt!r}; use 'parquet' or 'csv'")
     return path
+
+
+def union_tables(frames: Iterable[DataFrame]) -> DataFrame:
+    """Union-all by column name; a column missing from one table is null there."""
+    frames = list(frames)
+    if not frames:
+        raise ValueError("nothing to union")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def fit_to_row_count(df: DataFrame, filler: DataFrame, target_rows: int, order_by: Iterable[str]) -> DataFrame:
+    """A table of exactly ``target_rows`` rows: ``df``'s first rows by
+    ``order_by`` when it has more, else all of ``df`` plus the first filler
+    rows by the same order. Used to size generated sets; it fails when even
+    the filler cannot reach the target."""
+    order = [F.col(c) for c in order_by]
+    n = df.count()
+    if n >= target_rows:
+        return df.orderBy(*order).limit(target_rows)
+    need = target_rows - n
+    if filler.count() < need:
+        raise ValueError(f"filler has fewer than the {need} rows needed to reach {target_rows}")
+    return df.unionByName(filler.orderBy(*order).limit(need), allowMissingColumns=True)
