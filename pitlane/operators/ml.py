@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -88,11 +88,12 @@ def stratified_split(df: DataFrame, label: str, *, test_size: float = 0.2, seed:
                            ).drop("__copy")
 
 
-def fit_standardizer(train: DataFrame, features: Sequence[str]) -> dict[str, tuple[float, float]]:
+def fit_standardizer(train: DataFrame, features: Sequence[str], *, with_count: bool = False):
     """Mean over non-null values and population deviation per feature; a zero
     or undefined deviation scales by 1, and a feature with no values has mean 0.
-    Returns 2 numbers per feature."""
-    aggs = []
+    Returns 2 numbers per feature (and the row count, if asked, from the same
+    pass)."""
+    aggs = [F.count(F.lit(1)).alias("__rows")]
     for f in features:
         v = F.when(~F.isnan(F.col(f).cast("double")), F.col(f).cast("double"))
         aggs += [F.avg(v).alias(f"{f}__mean"), F.stddev_pop(v).alias(f"{f}__sd")]
@@ -104,7 +105,7 @@ def fit_standardizer(train: DataFrame, features: Sequence[str]) -> dict[str, tup
         mean = 0.0 if mean is None else float(mean)
         scale = 1.0 if sd is None or sd == 0 else float(sd)
         out[f] = (mean, scale)
-    return out
+    return (out, int(row["__rows"])) if with_count else out
 
 
 def _quote(name: str) -> str:
@@ -180,18 +181,23 @@ def train_classifier(laps: DataFrame, label: str, config: TrainingConfig = Train
     features = list(features or feature_columns(laps))
     data = laps.where(F.col(label).isNotNull()).withColumn(label, F.col(label).cast("double"))
     split = stratified_split(data, label, test_size=config.test_size, seed=config.seed).cache()
+    vectors = None
     try:
         train = split.where(F.col("split") == "train")
         test = split.where(F.col("split") == "test")
-        stats = fit_standardizer(train, features)
+        stats, train_rows = fit_standardizer(train, features, with_count=True)
         prep = preparation_stage(stats, config.scale)
         assembler = VectorAssembler(inputCols=[f"__f_{f}" for f in features], outputCol="__features")
-        model = Pipeline(stages=[prep, assembler, make_classifier(config, len(features), label)]).fit(train)
-        counts = split.groupBy("split").count().collect()
-        sizes = {r["split"]: r["count"] for r in counts}
+        # The classifier scans its input several times; give it the
+        # assembled vectors once, cached, and compose the fitted stages.
+        vectors = assembler.transform(prep.transform(train)).select("__features", label).cache()
+        fitted = make_classifier(config, len(features), label).fit(vectors)
+        model = PipelineModel(stages=[prep, assembler, fitted])
         metrics = evaluate(model.transform(test), label)
-        metrics.update(train_rows=sizes.get("train", 0), test_rows=sizes.get("test", 0))
+        metrics.update(train_rows=train_rows, test_rows=metrics["rows"])
     finally:
+        if vectors is not None:
+            vectors.unpersist()
         split.unpersist()
     return TrainedModel(model, features, label, config, metrics)
 
