@@ -40,18 +40,6 @@ def minmax_normalize(value: str | Column, lo: str | Column | float, hi: str | Co
     )
 
 
-def weighted_stress(normalised: Sequence[tuple[Column, float]]) -> Column:
-    """Weighted mean of normalised features; a zero total weight gives 0."""
-    total = sum(w for _, w in normalised)
-    if total == 0:
-        return F.lit(0.0)
-    expr = None
-    for c, w in normalised:
-        term = c * F.lit(float(w))
-        expr = term if expr is None else expr + term
-    return expr / F.lit(float(total))
-
-
 def wear_increment(relative_lap: str | Column, instant: str | Column, wear_rate: float) -> Column:
     """Wear grows with the car's age in laps, capped at 0.5, and by up to 50% under stress."""
     return F.least(F.lit(0.5), F.lit(float(wear_rate)) * col_of(relative_lap)) * (

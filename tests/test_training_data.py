@@ -98,3 +98,13 @@ def test_expanded_samples_ingest_back_to_their_laps(spark, sf001):
     assert stats.where(F.col("samples_per_lap") != 100).count() == 0
     mean_speed = stats.agg(F.avg("speed_mean")).collect()[0][0]
     assert abs(mean_speed - 120.0) <= 4 * 5.0 / math.sqrt(stats.count())
+
+
+def test_gearbox_only_plan(spark):
+    plan = td.sample_gearbox_plan(_vehicles(spark, 2000), target_rows=2000 * 14 * 900).cache()
+    assert plan.where(F.col("n_laps") != 14).count() == 0
+    failing = plan.where("failing")
+    assert failing.where(F.col("failure_component") != "gearbox").count() == 0
+    assert failing.where((F.col("failure_lap") < 1) | (F.col("failure_lap") > 14)).count() == 0
+    share = failing.count() / plan.count()
+    assert abs(share - 0.3) <= 3 / math.sqrt(plan.count())
