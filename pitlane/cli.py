@@ -58,7 +58,9 @@ def main(argv: list[str] | None = None) -> int:
         from pitlane.plans import ingest_jobs
         from pitlane.sources.tables import write_table
 
-        write_table(ingest_jobs.lap_features(spark, args.data, lap_source=args.lap_source), args.output)
+        # Partitioned by event, so readers of one race prune the others.
+        write_table(ingest_jobs.lap_features(spark, args.data, lap_source=args.lap_source), args.output,
+                    partition_by=["meta_event"])
         print(json.dumps({"written": args.output}))
     elif args.command == "ingest-upload":
         from pitlane.plans import ingest_jobs
