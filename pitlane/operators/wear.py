@@ -197,7 +197,11 @@ def wear_recurrence(stress: DataFrame, settings: WearSettings = WearSettings(),
                                                   k.alias("wear_score"), F.size(acc["out"]).alias("__pos")))).alias("out"),
         )
 
-    scored = chunks.join(incoming, key + ["__chunk"], "inner")
+    # A null-safe condition keeps Spark from inferring not-null filters on one
+    # side only, so both uses of ``chunks`` plan alike and share one shuffle.
+    inc = incoming.select(*[F.col(c).alias(f"__in_{c}") for c in key + ["__chunk"]], "k_in")
+    cond = [chunks[c].eqNullSafe(inc[f"__in_{c}"]) for c in key + ["__chunk"]]
+    scored = chunks.join(inc, cond, "inner")
     out_type = "array<struct<lap:int,instant_score:double,wear_score:double,__pos:int>>"
     init = F.struct(F.col("k_in").alias("k"), F.array().cast(out_type).alias("out"))
     return scored.select(
