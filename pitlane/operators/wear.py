@@ -35,10 +35,6 @@ DEFAULT_CHUNK_LAPS = 256
 SCORE_COLUMNS = ("vehicle_id", "lap", "component", "instant_score", "wear_score")
 
 
-def _features(components: Sequence[ComponentSpec]) -> tuple[str, ...]:
-    return scoring_features(components)
-
-
 def bound_aggregates(features: Sequence[str]) -> list[Column]:
     """min and max of each feature, NaN treated as missing, (0, 0) when none."""
     out = []
@@ -51,7 +47,7 @@ def bound_aggregates(features: Sequence[str]) -> list[Column]:
 
 def feature_bounds(laps: DataFrame, features: Sequence[str] | None = None, *, by: Sequence[str] = ()) -> DataFrame:
     """Bounds as rows (``by``..., feature, min_value, max_value)."""
-    features = tuple(features or _features(COMPONENTS))
+    features = tuple(features or scoring_features(COMPONENTS))
     require_columns(laps, list(by) + list(features), "per-lap table")
     wide = laps.groupBy(*by).agg(*bound_aggregates(features)) if by else laps.agg(*bound_aggregates(features))
     pairs = F.array(*[
@@ -67,15 +63,18 @@ def fleet_bounds(laps: DataFrame, features: Sequence[str]) -> dict[str, tuple[fl
     return {f: (row[f"{f}__min"], row[f"{f}__max"]) for f in features}
 
 
-def component_stress_columns(components: Sequence[ComponentSpec], bound_of) -> list[tuple[str, Column]]:
-    """``(component, instant_score)`` expressions; ``bound_of(feature)`` gives (lo, hi)."""
+def component_stress_columns(components: Sequence[ComponentSpec], bound_of,
+                             value_of=nan_to_null) -> list[tuple[str, Column]]:
+    """``(component, instant_score)`` expressions; ``bound_of(feature)`` gives
+    (lo, hi) and ``value_of(feature)`` the feature's value (by default the
+    column of that name, NaN read as missing)."""
     out = []
     for spec in components:
         weighted = None
         total = 0.0
         for feature, weight in spec.feature_weights:
             lo, hi = bound_of(feature)
-            term = F.lit(float(weight)) * minmax_normalize(nan_to_null(feature), lo, hi)
+            term = F.lit(float(weight)) * minmax_normalize(value_of(feature), lo, hi)
             weighted = term if weighted is None else weighted + term
             total += weight
         score = F.lit(0.0) if total == 0 or weighted is None else weighted / F.lit(total)
@@ -104,7 +103,7 @@ def component_stress(laps: DataFrame, *, scope: str = "fleet", max_lap: int | No
 
     ``keep`` lists extra input columns to carry along.
     """
-    features = _features(components)
+    features = scoring_features(components)
     require_columns(laps, [vehicle_col, lap_col, *features], "per-lap table")
     if max_lap is not None:
         laps = laps.where(F.col(lap_col) <= F.lit(max_lap))
@@ -308,7 +307,7 @@ def wear_replay_history(laps: DataFrame, *, settings: WearSettings = WearSetting
     features per lap. The incremental form is the streaming replay job.
     """
     components = settings.components
-    features = _features(components)
+    features = scoring_features(components)
     require_columns(laps, [vehicle_col, lap_col, *features], "per-lap table")
     s = float(settings.smoothing)
     one_minus_s = 1.0 - s
@@ -337,14 +336,9 @@ def wear_replay_history(laps: DataFrame, *, settings: WearSettings = WearSetting
     first_lap = F.col("rows")[0]["lap"]
 
     def instant(r, name):
-        spec = next(c for c in components if c.name == name)
-        weighted, total = None, 0.0
-        for feature, weight in spec.feature_weights:
-            term = F.lit(float(weight)) * minmax_normalize(
-                r["v"][feature], F.col(f"__array_min_{feature}"), F.col(f"__array_max_{feature}"))
-            weighted = term if weighted is None else weighted + term
-            total += weight
-        return F.lit(0.0) if total == 0 or weighted is None else weighted / F.lit(total)
+        spec = [c for c in components if c.name == name]
+        return component_stress_columns(
+            spec, lambda f: (F.col(f"__array_min_{f}"), F.col(f"__array_max_{f}")), lambda f: r["v"][f])[0][1]
 
     def score(name):
         def fstep(acc, r):

@@ -6,7 +6,6 @@ Default settings: smoothing 0.6 and wear rate 0.002; replays cut at lap 20.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitlane.operators import wear
 from pitlane.plans.common import read, table_path
