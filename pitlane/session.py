@@ -99,17 +99,21 @@ def ship_library(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
     Jobs that run Python on executors (the stateful streaming operators)
-    need it there; a zip of the package is added once per application with
-    ``addPyFile``, which Spark copies to every executor.
+    need it there. On a cluster the package comes with the application
+    (``spark-submit --py-files pitlane.zip`` or an installed wheel). A local
+    session gets a zip of the package, written under its working folder and
+    added once with ``addPyFile``.
     """
     import zipfile
 
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
-    target = os.path.join(tempfile.mkdtemp(prefix="pitlane-lib-"), "pitlane.zip")
+    folder = local_path(scratch_path(spark, "library"))
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "pitlane.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:
