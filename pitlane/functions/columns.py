@@ -111,11 +111,13 @@ def race_status(flag: str | Column) -> Column:
 def parse_event_time(text: str | Column) -> Column:
     """Parse logger times: ISO with ``Z`` or naive, with or without a fraction.
 
-    Naive times are read in the session time zone, which the jobs set to UTC.
-    Unparseable text such as ``n/a`` gives null. Spark's own text-to-time
-    conversion reads all these forms without pattern matching.
+    Naive times are UTC whatever the session's time zone: they get an explicit
+    ``Z`` before conversion. Unparseable text such as ``n/a`` gives null.
+    Spark's own text-to-time conversion reads all these forms without
+    pattern matching.
     """
-    return col_of(text).try_cast("timestamp")
+    t = F.trim(col_of(text))
+    return F.when(t.endswith("Z"), t).otherwise(F.concat(t, F.lit("Z"))).try_cast("timestamp")
 
 
 def hash_uniform(seed: int, *keys: str | Column, salt: str = "") -> Column:
@@ -124,8 +126,9 @@ def hash_uniform(seed: int, *keys: str | Column, salt: str = "") -> Column:
     The draw depends only on values, never on partitioning or row order, so
     any job that uses it gives the same rows on any cluster size.
     """
-    parts = [F.lit(str(seed)), F.lit(salt)] + [F.coalesce(col_of(k).cast("string"), F.lit("\u0000")) for k in keys]
-    h = F.xxhash64(*parts)
+    # Values are hashed by type (a timestamp as its instant), so draws do not
+    # depend on the session's time zone or number formatting.
+    h = F.xxhash64(F.lit(int(seed)), F.lit(salt), *[col_of(k) for k in keys])
     # Keep 53 bits so the quotient is exact in a double.
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
 

@@ -262,9 +262,11 @@ def expand_laps_to_samples(laps: DataFrame, *, samples_per_lap: int = 100, seed:
         "pbrake_r": F.lit(0.8) * brake_f, "nmot": rpm, "accx_can": accx, "accy_can": jitter("accy_can", 0.1),
         "gear": gear,
     }
+    # Zone-less wall-clock UTC times, so the text and the instant below do not
+    # depend on the session's time zone.
     at = F.timestamp_add("MICROSECOND", (F.lit(120_000_000) * F.col("lap").cast("long")
                                          + F.lit(1_200_000) * F.col("__i").cast("long")),
-                         F.to_timestamp(F.lit(base_time)))
+                         F.to_timestamp_ntz(F.lit(base_time)))
     wide = samples.select("vehicle_id", "lap", at.alias("__t"), *[v.alias(n) for n, v in values.items()])
     long = wide.unpivot(["vehicle_id", "lap", "__t"], list(values), "telemetry_name", "telemetry_value")
     number = F.when(F.col("vehicle_id").contains("-"), F.substring_index("vehicle_id", "-", -1)).otherwise(F.lit("5"))
@@ -279,7 +281,7 @@ def expand_laps_to_samples(laps: DataFrame, *, samples_per_lap: int = 100, seed:
         F.lit(0).alias("outing"),
         "telemetry_name",
         F.col("telemetry_value").cast("double").alias("telemetry_value"),
-        F.col("__t").alias("timestamp"),
+        F.date_format("__t", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").try_cast("timestamp").alias("timestamp"),
         "vehicle_id",
         number.alias("vehicle_number"),
     )
