@@ -111,3 +111,20 @@ def test_forest_quality_on_planted_faults(spark):
     assert m.train_rows + m.test_rows == spark.read.parquet(f"{sf01}/labelled_laps.parquet").count()
     comps = model_jobs.train_component_models(spark, sf01).collect()
     assert all(r.auc >= 0.7 for r in comps if r.trained)
+
+
+def test_score_and_publish_laws(spark, sf001):
+    published = publish_jobs.score_and_publish(spark, sf001)
+    stored = spark.read.parquet(f"{sf001}/score_snapshot.parquet")
+    laps = spark.read.parquet(f"{sf001}/labelled_laps.parquet")
+    assert published.count() == published.select("vehicle_id").distinct().count()
+    assert published.where((F.col("dnf_score") < 0) | (F.col("dnf_score") > 100)).count() == 0
+    new_ids = {r[0] for r in laps.select("vehicle_id").distinct().collect()}
+    untouched = stored.where(~F.col("vehicle_id").isin(list(new_ids)))
+    kept = published.join(untouched.select("vehicle_id"), "vehicle_id")
+    assert_same_rows(spark_rows(kept.select(*stored.columns)), spark_rows(untouched))
+    scores = model_jobs.score_dnf(spark, sf001)
+    top = laps.groupBy("vehicle_id").agg(F.max("lap").alias("lap")).join(scores, ["vehicle_id", "lap"]).dropDuplicates()
+    want = spark_rows(top.select("vehicle_id", "lap", "dnf_score"))
+    assert_same_rows(spark_rows(published.where(F.col("vehicle_id").isin(list(new_ids)))
+                                .select("vehicle_id", "lap", "dnf_score")), want)

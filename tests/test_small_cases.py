@@ -96,3 +96,52 @@ def test_lap_assignment_small_case(spark):
                                                     lap_source="window", bucket_seconds=bucket).collect()}
         want = {float(t): lap for t, lap in readings if lap is not None}
         assert got == want, bucket
+
+
+def _replay_by_hand(rows, s=0.6, r=0.002):
+    """The replay history straight from its definition, in plain Python."""
+    from pitlane.specs import COMPONENTS, scoring_features
+
+    feats = scoring_features()
+    out = []
+    by_vehicle = {}
+    for row in rows:
+        by_vehicle.setdefault(row[0], []).append(row)
+    for v, vrows in by_vehicle.items():
+        vrows.sort(key=lambda x: (x[1], tuple(-1e300 if y is None else y for y in x[2:])))
+        first = vrows[0][1]
+        for i, row in enumerate(vrows):
+            prefix = [x for x in vrows if x[1] <= row[1]]
+            lo = {}
+            hi = {}
+            for j, f in enumerate(feats):
+                vals = [x[2 + j] for x in prefix if x[2 + j] is not None]
+                lo[f], hi[f] = (min(vals), max(vals)) if vals else (0.0, 0.0)
+            for spec in COMPONENTS:
+                def x_of(x):
+                    acc, tot = None, 0.0
+                    for f, w in spec.feature_weights:
+                        val = x[2 + feats.index(f)]
+                        n = 0.0 if val is None or hi[f] <= lo[f] else max(0.0, min(1.0, (val - lo[f]) / (hi[f] - lo[f])))
+                        acc = w * n if acc is None else acc + w * n
+                        tot += w
+                    return acc / tot
+                k = None
+                for x in vrows[: i + 1]:
+                    xi = x_of(x)
+                    prev = xi if k is None else k
+                    k = min(1.0, s * prev + (1 - s) * xi + min(0.5, r * (x[1] - first + 1)) * (1.0 + xi * 0.5))
+                out.append((v, row[1], spec.name, x_of(row), k))
+    return out
+
+
+def test_replay_history_matches_definition(spark, odd):
+    from pitlane.operators import wear
+    from pitlane.specs import scoring_features
+    from tests.compare import assert_same_rows, spark_rows
+
+    laps = spark.read.parquet(f"{odd}/labelled_laps.parquet").select("vehicle_id", "lap", *scoring_features())
+    rows = [tuple(None if (isinstance(x, float) and x != x) else x for x in r) for r in laps.collect()]
+    want = _replay_by_hand(rows)
+    got = spark_rows(wear.wear_replay_history(laps))
+    assert_same_rows(got, want, tol=1e-9)

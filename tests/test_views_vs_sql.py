@@ -73,6 +73,8 @@ INGEST_CASES = [
     (ingest_jobs.lap_features, ingest_jobs.LAP_FEATURES_SQL),
     (ingest_jobs.telemetry_profile, ingest_jobs.TELEMETRY_PROFILE_SQL),
     (ingest_jobs.upload_lap_features, ingest_jobs.UPLOAD_LAP_FEATURES_SQL),
+    (ingest_jobs.vehicle_lookup, ingest_jobs.VEHICLE_LOOKUP_SQL),
+    (ingest_jobs.unmatched_results, ingest_jobs.UNMATCHED_RESULTS_SQL),
 ]
 
 
