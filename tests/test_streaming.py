@@ -110,3 +110,42 @@ def test_snapshot_stream_over_many_batches(spark, sf001):
     assert len(snapshot.versions(spark, f"{run}/snap")) >= 2
     got = spark_rows(snapshot.read_latest(spark, f"{run}/snap"))
     assert_same_rows(got, duck_rows(duck(sf001), stream_jobs.STREAM_SNAPSHOT_SQL))
+
+
+def _run_with_restart(spark, sf001, build):
+    """Stream laps split by lap range over four files: two files, stop, two more, restart."""
+    src = f"{sf001}/labelled_laps.parquet"
+    laps = spark.read.parquet(src)
+    folder = tempfile.mkdtemp(prefix="laps-by-lap-")
+    for i, (lo, hi) in enumerate([(0, 10), (11, 20), (21, 35), (36, 1000)]):
+        laps.where((F.col("lap") >= lo) & (F.col("lap") <= hi)).coalesce(1).write.parquet(f"{folder}/tmp{i}")
+        name = [n for n in os.listdir(f"{folder}/tmp{i}") if n.endswith(".parquet")][0]
+        os.link(f"{folder}/tmp{i}/{name}", f"{folder}/{i:03d}.parquet")
+    stream_dir = tempfile.mkdtemp(prefix="laps-src-")
+    run = tempfile.mkdtemp(prefix="stream-run-")
+    for i in range(2):
+        os.link(f"{folder}/{i:03d}.parquet", f"{stream_dir}/{i:03d}.parquet")
+    for step in range(2):
+        if step == 1:
+            for i in range(2, 4):
+                os.link(f"{folder}/{i:03d}.parquet", f"{stream_dir}/{i:03d}.parquet")
+        src_df = laps_stream.stream_files(spark, stream_dir, laps.schema, files_per_batch=1)
+        q = laps_stream.write_stream(build(src_df), f"{run}/out", f"{run}/checkpoint")
+        laps_stream.run_to_end(q)
+    return laps, spark.read.parquet(f"{run}/out")
+
+
+def test_replay_stream_restart(spark, sf001):
+    laps, out = _run_with_restart(spark, sf001, laps_stream.wear_replay_stream)
+    got = spark_rows(out.where("kind = 'score'").select(*COLS))
+    want = spark_rows(wear.wear_replay_history(laps.dropDuplicates(["vehicle_id", "lap"])))
+    assert_same_rows(got, want)
+
+
+def test_prediction_stream_restart_neither_loses_nor_repeats(spark, sf001):
+    from pitlane.plans import model_jobs
+
+    laps, out = _run_with_restart(spark, sf001, lambda df: model_jobs.timeline(spark, sf001, df))
+    assert out.count() == laps.count()
+    batch = model_jobs.timeline(spark, sf001, laps)
+    assert_same_rows(spark_rows(out.select(*batch.columns)), spark_rows(batch))
