@@ -302,9 +302,11 @@ def wear_replay_history(laps: DataFrame, *, settings: WearSettings = WearSetting
     """Scores a live viewer saw: the row at lap n scored over its vehicle's rows
     with lap <= n, with bounds from those rows.
 
-    Every view recomputes its whole prefix, so the work per vehicle grows with
-    the square of its laps, while memory holds one vehicle's seven scoring
-    features per lap. The incremental form is the streaming replay job.
+    The bounds of every view come from one running window (all rows up to the
+    viewed lap). Every view then re-folds its whole prefix, so the work per
+    vehicle grows with the square of its laps, while memory holds one
+    vehicle's seven scoring features and bounds per lap. The incremental form
+    is the streaming replay job.
     """
     components = settings.components
     features = scoring_features(components)
@@ -312,26 +314,23 @@ def wear_replay_history(laps: DataFrame, *, settings: WearSettings = WearSetting
     s = float(settings.smoothing)
     one_minus_s = 1.0 - s
     rate = float(settings.wear_rate)
-    row = F.struct(F.col(lap_col).cast("int").alias("lap"),
-                   F.struct(*[nan_to_null(f).alias(f) for f in features]).alias("v"))
+    clean = laps.where(F.col(lap_col).isNotNull()).select(
+        F.col(vehicle_col).alias("vehicle_id"), F.col(lap_col).cast("int").alias("lap"),
+        *[nan_to_null(f).alias(f) for f in features])
+    so_far = Window.partitionBy("vehicle_id").orderBy("lap").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    bounds = F.struct(*[F.coalesce(F.min(f).over(so_far), F.lit(0.0)).alias(f"lo_{f}") for f in features],
+                      *[F.coalesce(F.max(f).over(so_far), F.lit(0.0)).alias(f"hi_{f}") for f in features])
+    row = F.struct(F.col("lap"), F.struct(*features).alias("v"), F.col("__b").alias("b"))
     per_vehicle = (
-        laps.where(F.col(lap_col).isNotNull())
-        .groupBy(F.col(vehicle_col).alias("vehicle_id"))
+        clean.withColumn("__b", bounds)
+        .groupBy("vehicle_id")
         .agg(F.array_sort(F.collect_list(row)).alias("rows"))
     )
     views = per_vehicle.select("vehicle_id", "rows", F.posexplode("rows").alias("i", "e"))
-
-    # Bounds of each view: over the vehicle's rows with lap <= the viewed lap.
-    prefix = F.filter(F.col("rows"), lambda r: r["lap"] <= F.col("e")["lap"])
-
-    def bound(f, fn):
-        vals = F.filter(F.transform(prefix, lambda r: r["v"][f]), lambda x: x.isNotNull())
-        return F.coalesce(fn(vals), F.lit(0.0)).alias(f"__{fn.__name__}_{f}")
-
     views = views.select(
         "vehicle_id", "rows", "i", "e",
-        *[bound(f, F.array_min) for f in features],
-        *[bound(f, F.array_max) for f in features],
+        *[F.col("e")["b"][f"lo_{f}"].alias(f"__array_min_{f}") for f in features],
+        *[F.col("e")["b"][f"hi_{f}"].alias(f"__array_max_{f}") for f in features],
     )
     first_lap = F.col("rows")[0]["lap"]
 
