@@ -99,26 +99,36 @@ def ship_library(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
     Jobs that run Python on executors (the stateful streaming operators)
-    need it there. On a cluster the package comes with the application
-    (``spark-submit --py-files pitlane.zip`` or an installed wheel). A local
-    session gets a zip of the package, written under its working folder and
-    added once with ``addPyFile``.
+    need it there. The package is zipped in memory, written once per
+    application into the shared working folder and added with
+    ``addPyFile``, which every executor fetches. An application that
+    already ships it (``--py-files``) loses nothing by this.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
+    if sc.applicationId in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
-    folder = local_path(scratch_path(spark, "library"))
-    os.makedirs(folder, exist_ok=True)
-    target = os.path.join(folder, "pitlane.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
-            for name in files:
+            for name in sorted(files):
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, root))
+    target = f"{scratch_path(spark, 'library')}/pitlane.zip"
+    if is_local_fs(target):
+        os.makedirs(os.path.dirname(local_path(target)), exist_ok=True)
+        with open(local_path(target), "wb") as fh:
+            fh.write(buf.getvalue())
+    else:
+        jvm = sc._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(target)
+        out = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath)
+        out.write(bytearray(buf.getvalue()))
+        out.close()
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
