@@ -1,0 +1 @@
+"""Structured Streaming over arriving laps and scores."""
