@@ -81,6 +81,7 @@ def train_components_or_load(spark: SparkSession, data_dir: str, config: Trainin
     laps = ml.component_labels(_labelled(spark, data_dir)).cache()
     features = ml.feature_columns(laps, exclude=(*ml.NON_FEATURE_COLUMNS, *[f"{c}_label" for c in COMPONENT_NAMES]))
     positives = laps.agg(*[F.sum(f"{c}_label").alias(c) for c in COMPONENT_NAMES]).collect()[0].asDict()
+
     def fit(comp: str):
         others = [f"{c}_label" for c in COMPONENT_NAMES if c != comp]
         return ml.train_classifier(laps.drop(*others), f"{comp}_label", config, features=features)
