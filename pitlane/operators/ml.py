@@ -190,7 +190,11 @@ def train_classifier(laps: DataFrame, label: str, config: TrainingConfig = Train
         assembler = VectorAssembler(inputCols=[f"__f_{f}" for f in features], outputCol="__features")
         # The classifier scans its input several times; give it the
         # assembled vectors once, cached, and compose the fitted stages.
-        vectors = assembler.transform(prep.transform(train)).select("__features", label).cache()
+        # Declaring the label as two-valued keeps two classes (and two
+        # probabilities) even when the training rows hold only one of them.
+        binary = {"ml_attr": {"type": "nominal", "name": label, "vals": ["0", "1"]}}
+        vectors = assembler.transform(prep.transform(train)).select(
+            "__features", F.col(label).alias(label, metadata=binary)).cache()
         fitted = make_classifier(config, len(features), label).fit(vectors)
         model = PipelineModel(stages=[prep, assembler, fitted])
         metrics = evaluate(model.transform(test), label)

@@ -128,3 +128,11 @@ def test_score_and_publish_laws(spark, sf001):
     want = spark_rows(top.select("vehicle_id", "lap", "dnf_score"))
     assert_same_rows(spark_rows(published.where(F.col("vehicle_id").isin(list(new_ids)))
                                 .select("vehicle_id", "lap", "dnf_score")), want)
+
+
+def test_training_with_one_class_still_scores(spark, sf001):
+    laps = spark.read.parquet(f"{sf001}/labelled_laps.parquet").withColumn("dnf_flag", F.lit(0))
+    model = ml.train_classifier(laps, "dnf_flag", ml.TrainingConfig(num_trees=5, max_depth=3))
+    assert model.metrics["auc"] is None
+    scored = ml.score_probability(model, laps, "p")
+    assert scored.where(F.col("p").isNull() | (F.col("p") < 0) | (F.col("p") > 100)).count() == 0
