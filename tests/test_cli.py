@@ -57,3 +57,10 @@ def test_train_infer_publish_commands(spark, sf001, tmp_path, capsys):
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf001}/labelled_laps.parquet").count()
     assert cli.main(["publish", "--data", sf001]) == 0
     assert _last_json(capsys)["vehicles"] > 0
+
+
+def test_score_wear_on_empty_input_writes_empty_table(spark, sf001, tmp_path, capsys):
+    empty = str(tmp_path / "empty.parquet")
+    spark.read.parquet(f"{sf001}/labelled_laps.parquet").limit(0).write.parquet(empty)
+    assert cli.main(["score-wear", "--dataset", empty, "--output", str(tmp_path / "w")]) == 0
+    assert _last_json(capsys)["rows"] == 0
