@@ -49,3 +49,24 @@ def test_raw_scan_reads_only_needed_columns(spark, sf001):
 def test_replay_filter_reaches_the_scan(spark, sf001):
     plan = _plan(report_jobs.laps_up_to(spark, sf001))
     assert "PushedFilters: [IsNotNull(lap), LessThanOrEqual(lap,20)]" in plan or "LessThanOrEqual(lap,20)" in plan
+
+
+def test_shuffled_lap_join_feeds_the_sample_aggregate_without_a_second_shuffle(spark, sf001):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            ingest_jobs.lap_features(spark, sf001).explain()
+        lines = out.getvalue().splitlines()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    start = next(i for i, line in enumerate(lines) if "HashAggregate" in line and "__time_bucket" in line)
+    join = next(i for i in range(start, len(lines)) if "SortMergeJoin" in lines[i])
+    assert not any("Exchange" in line for line in lines[start:join])
