@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm import decontamination, language, mixing, passages, quality, secrets, simhash, suffixes, toxicity
+from pitlane.llm import (decontamination, html_blocks, language, mixing, passages, quality, secrets, simhash, suffixes,
+                         toxicity)
 from pitlane.llm.text import table
 
 
@@ -63,3 +64,8 @@ def earlier_copies_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of 35 words that stand anywhere else too."""
     return passages.remove_repeated_passages(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_blocks.extract_main_text(table(spark, data_dir, "pages"))

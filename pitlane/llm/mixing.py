@@ -107,3 +107,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, sh
              .when(place_of == cut_at, F.col("part")).otherwise(0))
     return (keyed.join(budgets, F.col("source").eqNullSafe(F.col("s")), "left")
             .select("doc", "size", "source_size", "target", (F.col("epochs") * F.col("size") + extra).alias("taken")))
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS) -> DataFrame:
+    """The documents in the mix with ``mix_size`` (their words) and ``mix_taken`` (words the mix takes, repeats counted).
+
+    Columns of ``docs`` with these names are replaced.
+    """
+    mixed = mix_sources(docs, weights).where("taken > 0")
+    own = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("mix_size", "mix_taken")]
+    return mixed.select(*own, F.col("size").alias("mix_size"), F.col("taken").alias("mix_taken"))

@@ -159,8 +159,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col:
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The documents table with one document, the one with the smallest id, of each near-duplicate group."""
-    first = (near_duplicates(docs, shingle_words).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .select(F.col("doc_id").alias("first_id")).distinct())
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """The documents table with one document, the one with the smallest id, of each near-duplicate group.
+
+    Of rows that repeat an id one stays. Rows without an id cannot be named as copies and stay.
+    """
+    groups = stored(near_duplicates(docs, shingle_words).where("doc_id is not null"), "near-duplicates")
+    copies = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("id")).distinct(), "copies")
+    repeated = stored(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("id"))
+                      .agg(F.count("*").alias("n")).where("n > 1").select("id"), "repeated-ids")
+    kept = docs.join(copies, F.col("doc_id") == F.col("id"), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    same = F.col("doc_id") == F.col("id")
+    return kept.join(repeated, same, "left_anti").union(
+        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
