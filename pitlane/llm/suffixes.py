@@ -33,52 +33,59 @@ def byte_units(text: str | None) -> np.ndarray:
 BYTES = Repeats(byte_units, MATCH_BYTES, 24)
 
 
-def suffix_array(letters: np.ndarray, longest: int) -> np.ndarray:
-    """Order of the suffixes of ``letters``, where zeros end pieces of at most ``longest`` letters.
+def suffix_array(letters: np.ndarray) -> np.ndarray:
+    """Order of the suffixes of ``letters`` (values below 256).
 
-    The ends count as different letters in the order they stand, so no comparison goes past one.
+    The first eight letters are compared at once. After that the compared length doubles each time, and only
+    suffixes that are still equal are sorted again.
     """
-    n, ends = len(letters), np.nonzero(letters == 0)[0]
-    rank = letters.astype(np.int64) + len(ends)
-    rank[ends] = np.arange(len(ends))
-    known = 1
+    n = len(letters)
+    padded = np.concatenate([letters, np.zeros(8, letters.dtype)]).astype(np.uint64)
+    key = np.zeros(n, np.uint64)
+    for k in range(8):
+        key = key << np.uint64(8) | padded[k:n + k]
+    order = np.argsort(key)
+    place, key, known = np.arange(n), key[order], 8
+    suffix, rank = order, np.zeros(n + 1, np.int64)
     while True:
-        following = np.zeros(n, np.int64)
-        following[:n - known] = rank[known:] + 1
-        key = rank * (int(rank.max()) + 2) + following
-        order = np.argsort(key, kind="stable")
-        new = np.concatenate([[0], np.diff(key[order]) != 0])
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(new)
-        known *= 2
-        if known > longest or rank[order[-1]] == n - 1:
+        new = np.concatenate([[True], key[1:] != key[:-1]])
+        rank[suffix] = place[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))] + 1
+        equal = ~(new & np.append(new[1:], True))
+        place, suffix = place[equal], suffix[equal]
+        if not len(place):
             return order
+        key = rank[suffix] * (n + 1) + rank[np.minimum(suffix + known, n)]
+        again = np.argsort(key)
+        key, suffix = key[again], suffix[again]
+        order[place] = suffix
+        known *= 2
 
 
 def prefix_borders(letters: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """True where a suffix, in sorted order, shares fewer than ``length`` letters with the one before it."""
     n = len(letters)
-    last = letters[order - 1]  # the letter before each suffix
+    last = letters[order - 1].astype(np.int16)  # the letter before each suffix; the whole text has none
+    last[order == 0] = -1
     by_letter = np.argsort(last, kind="stable")
-    back = np.empty(n, np.int64)  # place of the suffix that is one letter longer
+    back = np.empty(n, np.int32)  # place of the suffix that is one letter longer
     back[by_letter] = np.arange(n)
     same = np.diff(last[by_letter]) == 0
-    following, previous = np.full(n, n), np.full(n, -1)
+    following, previous = np.full(n, n, np.int32), np.full(n, -1, np.int32)
     following[by_letter[:-1][same]] = by_letter[1:][same]
     previous[by_letter[1:][same]] = by_letter[:-1][same]
 
     border = np.zeros(n + 1, bool)
-    # Strings of one letter; every end is a letter of its own.
-    starts = np.nonzero(np.concatenate([[True], (np.diff(letters[order]) != 0) | (letters[order][1:] == 0)]))[0]
+    # Strings of one letter.
+    starts = np.nonzero(np.concatenate([[True], np.diff(letters[order]) != 0]))[0]
     stops = np.append(starts[1:], n)
     border[starts] = border[n] = True
     for _ in range(1, length):
         if not len(starts):
             break
         size = stops - starts
-        inside = np.arange(size.sum()) + np.repeat(starts - (np.cumsum(size) - size), size)
+        inside = np.arange(size.sum(), dtype=np.int32) + np.repeat((starts - (np.cumsum(size) - size)).astype(np.int32), size)
         inside_start, inside_stop = np.repeat(starts, size), np.repeat(stops, size)
-        letter = last[inside] != 0
+        letter = last[inside] >= 0
         first = back[inside[letter & (previous[inside] < inside_start)]]
         end = back[inside[letter & (following[inside] >= inside_stop)]] + 1
         # Intervals of one step do not overlap, so sorting pairs their ends.
@@ -99,8 +106,8 @@ def earlier_copies(found: list[bytes], docs: np.ndarray, places: np.ndarray) ->
     np.minimum.at(owner, which, docs)
 
     data = np.frombuffer(b"\xff".join(distinct) + b"\xff", np.uint8)  # no UTF-8 text has byte 255
-    letters = np.where(data == 255, 0, data.astype(np.int16) + 1)
-    order = suffix_array(letters, max(map(len, distinct)) + 1)
+    letters = np.where(data == 255, 0, data + 1).astype(np.uint8)
+    order = suffix_array(letters)
     group = np.cumsum(prefix_borders(letters, order, MATCH_BYTES)) - 1
     sizes = np.array([len(p) + 1 for p in distinct])
     starts = np.cumsum(sizes) - sizes
