@@ -8,6 +8,7 @@ never overwrite a version: two writers racing for one number make one fail.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,33 +20,41 @@ SNAPSHOT_COLUMNS = ("vehicle_id", "lap", "dnf_score", "status", "updated_at")
 SNAPSHOT_SCHEMA = "vehicle_id string, lap int, dnf_score double, status string, updated_at timestamp"
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers, ascending."""
-    out = []
-    for name in list_dir(spark, root):
-        if name.startswith("version=") and exists(spark, f"{root}/{name}/_SUCCESS"):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def _folders(spark: SparkSession, root: str) -> list[tuple[int, int, str]]:
+    """(version, attempt, name) of every version folder, finished or not."""
+    found = (re.fullmatch(r"version=(\d+)(?:-(\d+))?", name) for name in list_dir(spark, root))
+    return sorted((int(m[1]), int(m[2] or 0), m[0]) for m in found if m)
+
+
+def _committed(spark: SparkSession, root: str) -> dict[int, str]:
+    return {version: f"{root}/{name}" for version, _, name in _folders(spark, root)
+            if exists(spark, f"{root}/{name}/_SUCCESS")}
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root}/version={version:08d}"
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed version numbers, ascending."""
+    return sorted(_committed(spark, root))
 
 
 def read_latest(spark: SparkSession, root: str, initial: DataFrame | None = None) -> DataFrame | None:
     """The newest committed version, else ``initial``."""
-    vs = versions(spark, root)
-    if not vs:
-        return initial
-    return spark.read.parquet(version_path(root, vs[-1]))
+    done = _committed(spark, root)
+    return spark.read.parquet(done[max(done)]) if done else initial
 
 
 def publish(spark: SparkSession, df: DataFrame, root: str, version: int | None = None) -> str:
-    """Write ``df`` as the next version (or the given one) and return its path."""
+    """Write ``df`` as the next version (or the given one) and return its path.
+
+    A folder that a broken write left behind stays as it is: the next version
+    counts on from it, and a given version is written beside it.
+    """
+    there = _folders(spark, root)
     if version is None:
-        vs = versions(spark, root)
-        version = (vs[-1] + 1) if vs else 1
-    path = version_path(root, version)
+        version = there[-1][0] + 1 if there else 1
+    elif version in _committed(spark, root):
+        raise FileExistsError(f"version {version} of {root} is already published")
+    attempts = [attempt for v, attempt, _ in there if v == version]
+    path = f"{root}/version={version:08d}" + (f"-{attempts[-1] + 1}" if attempts else "")
     df.write.mode("errorifexists").parquet(path)
     return path
 

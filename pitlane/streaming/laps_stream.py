@@ -42,8 +42,11 @@ def stream_files(spark: SparkSession, path: str, schema, *, files_per_batch: int
     return reader.parquet(path)
 
 
-def run_to_end(query, timeout_s: int = 600) -> None:
-    """Wait for an ``availableNow`` query; fail on error or time-out."""
+def run_to_end(query, timeout_s: int | None = None) -> None:
+    """Wait for an ``availableNow`` query, however long its input takes; fail on error or after a given limit."""
+    if timeout_s is None:
+        query.awaitTermination()
+        return
     finished = query.awaitTermination(timeout_s)
     if not finished:
         query.stop()
@@ -66,7 +69,7 @@ def _score_rows(pdfs, order_cols: Sequence[str]) -> pd.DataFrame:
 
 def wear_state_function(settings: WearSettings):
     """State per vehicle: first lap, last lap and the four wear scores."""
-    names = [c.name for c in settings.components]
+    names = list(settings.components)
     s = float(settings.smoothing)
     one_minus_s = 1.0 - s
     rate = float(settings.wear_rate)
@@ -121,17 +124,20 @@ def wear_score_stream(laps: DataFrame, bounds: dict[str, tuple[float, float]],
 
 
 def replay_state_function(settings: WearSettings):
-    """State per vehicle: its kept laps and their seven scoring features."""
+    """State per vehicle: its kept laps, their seven scoring features and the last wear scores.
+
+    A lap inside the bounds so far takes one step from the last scores; only
+    one that moves a bound scores the earlier laps again.
+    """
     features = list(scoring_features(settings.components))
-    specs = settings.components
     s = float(settings.smoothing)
     one_minus_s = 1.0 - s
     rate = float(settings.wear_rate)
 
-    def instant(values: dict, lo: dict, hi: dict, spec) -> float:
+    def instant(values: dict, lo: dict, hi: dict, weights) -> float:
         weighted = None
         total = 0.0
-        for f, w in spec.feature_weights:
+        for f, w in weights.items():
             v = values[f]
             if _is_missing(v) or hi[f] <= lo[f]:
                 norm = 0.0
@@ -145,43 +151,49 @@ def replay_state_function(settings: WearSettings):
     def fn(key, pdfs, state):
         vehicle = key[0]
         if state.exists:
-            laps, *cols = state.get
-            laps = list(laps)
+            laps, *cols, last = state.get
+            laps, last = list(laps), dict(zip(settings.components, last))
             hist = {f: list(c) for f, c in zip(features, cols)}
         else:
-            laps, hist = [], {f: [] for f in features}
+            laps, hist, last = [], {f: [] for f in features}, {}
         rows = _score_rows(pdfs, features)
         out, dropped = [], 0
+        lo, hi = {}, {}
+        for f in features:
+            vals = [v for v in hist[f] if v is not None]
+            lo[f], hi[f] = (min(vals), max(vals)) if vals else (math.inf, -math.inf)
         for row in rows.itertuples(index=False):
             lap = int(row.lap)
             if laps and lap <= laps[-1]:
                 dropped += 1
                 continue
             laps.append(lap)
+            moved = not last
             for f in features:
                 v = getattr(row, f)
-                hist[f].append(None if _is_missing(v) else float(v))
-            lo, hi = {}, {}
-            for f in features:
-                vals = [v for v in hist[f] if v is not None]
-                lo[f], hi[f] = (min(vals), max(vals)) if vals else (0.0, 0.0)
-            for spec in specs:
-                k = None
+                v = None if _is_missing(v) else float(v)
+                hist[f].append(v)
+                if v is not None and not lo[f] <= v <= hi[f]:
+                    lo[f], hi[f], moved = min(lo[f], v), max(hi[f], v), True
+            for name, weights in settings.components.items():
+                k = None if moved else last[name]
                 x = 0.0
-                for i, lap_i in enumerate(laps):
-                    x = instant({f: hist[f][i] for f in features}, lo, hi, spec)
+                for i in range(0 if moved else len(laps) - 1, len(laps)):
+                    lap_i = laps[i]
+                    x = instant({f: hist[f][i] for f in features}, lo, hi, weights)
                     prev = x if k is None else k
                     w = min(0.5, rate * (lap_i - laps[0] + 1)) * (1.0 + x * 0.5)
                     k = min(1.0, s * prev + one_minus_s * x + w)
-                out.append(("score", vehicle, lap, spec.name, x, k, None))
+                last[name] = k
+                out.append(("score", vehicle, lap, name, x, k, None))
         if dropped:
             out.append(("dropped", vehicle, None, None, None, None, dropped))
-        state.update((laps, *[hist[f] for f in features]))
+        state.update((laps, *[hist[f] for f in features], [last[c] for c in settings.components] if last else []))
         if out:
             yield pd.DataFrame(out, columns=["kind", "vehicle_id", "lap", "component", "instant_score",
                                              "wear_score", "dropped"])
 
-    state_schema = "laps array<int>, " + ", ".join(f"{f} array<double>" for f in features)
+    state_schema = "laps array<int>, " + ", ".join(f"{f} array<double>" for f in features) + ", last array<double>"
     return fn, state_schema
 
 
@@ -207,11 +219,12 @@ def write_stream(df: DataFrame, sink: str, checkpoint: str, *, name: str | None
 def snapshot_merger(spark: SparkSession, root: str, initial: Callable[[], DataFrame]):
     """A ``foreachBatch`` function that merges a batch of scored laps into the
     versioned snapshot. Version ``batch_id + 1`` is the table after that
-    batch, so replaying a batch after a failure finds it and does nothing."""
+    batch, so replaying a batch after a failure finds it and does nothing; a
+    write that broke off is done again."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if exists(spark, f"{snapshot.version_path(root, version)}/_SUCCESS"):
+        if version in snapshot.versions(spark, root):
             return
         current = snapshot.read_latest(spark, root, initial=None)
         if current is None:
