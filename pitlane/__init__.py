@@ -1 +1 @@
-"""Vehicle telemetry, component wear and failure-risk jobs on Spark."""
+"""Sensor readings, component wear and failure-risk jobs on Spark."""

@@ -58,7 +58,7 @@ def stratified_split(df: DataFrame, label: str, *, test_size: float = 0.2, seed:
     and rows are taken in draw order until the class quota is met. The draw
     is uniform, so cutting it into ``buckets`` ranges gives even groups: a
     small table of per-range counts finds the range where the quota is
-    reached, and only rows of that range are ordered one by one.
+    reached, and rows are ordered within their range only.
     """
     cols = df.columns
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
@@ -141,7 +141,7 @@ def make_classifier(config: TrainingConfig, n_features: int, label: str):
     if config.model_type == "mlp":
         return MultilayerPerceptronClassifier(
             featuresCol="__features", labelCol=label, layers=[n_features, *config.hidden_layers, 2],
-            maxIter=config.max_iter, stepSize=config.learning_rate, seed=config.seed, solver="l-bfgs")
+            maxIter=config.max_iter, seed=config.seed, solver="l-bfgs")
     raise ValueError(f"unknown model type {config.model_type!r}; use 'random_forest' or 'mlp'")
 
 
@@ -179,8 +179,9 @@ def train_classifier(laps: DataFrame, label: str, config: TrainingConfig = Train
                      features: Sequence[str] | None = None) -> TrainedModel:
     """Split, impute (and optionally scale), fit and evaluate one classifier."""
     features = list(features or feature_columns(laps))
-    data = laps.where(F.col(label).isNotNull()).withColumn(label, F.col(label).cast("double"))
-    split = stratified_split(data, label, test_size=config.test_size, seed=config.seed).cache()
+    # Rows are drawn by their content, so the split comes before any change to them.
+    split = stratified_split(laps.where(F.col(label).isNotNull()), label, test_size=config.test_size,
+                             seed=config.seed).withColumn(label, F.col(label).cast("double")).cache()
     vectors = None
     try:
         train = split.where(F.col("split") == "train")

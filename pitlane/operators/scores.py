@@ -25,11 +25,6 @@ def car_id(c: str | Column = "vehicle_id") -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def _payload(df: DataFrame, first: Sequence[str]) -> Column:
-    rest = [c for c in df.columns if c not in first and c != "vehicle_id"]
-    return F.struct(*[F.col(c) for c in first], *[F.col(c) for c in rest])
-
-
 def current_scores(scored: DataFrame) -> DataFrame:
     """One row per (car, lap): the row with the latest ``scored_at``.
 

@@ -217,7 +217,7 @@ SAMPLE_SIGNALS = (
 def expand_laps_to_samples(laps: DataFrame, *, samples_per_lap: int = 100, seed: int = 42,
                            base_time: str = "2025-06-06 00:00:00", session: tuple[str, str] = ("EVT-GEN", "R1"),
                            progress_col: str = "progress", component_col: str = "failure_component") -> DataFrame:
-    """Raw long telemetry for planned laps: ``samples_per_lap`` samples per lap at
+    """Raw long readings for planned laps: ``samples_per_lap`` samples per lap at
     ``base + 120 lap + 1.2 i`` seconds, each signal a lap-level draw plus
     per-sample jitter, one row per signal. Failure progress shifts speed (all
     components but brakes), RPM (engine), brake pressure (brakes), and the
@@ -237,29 +237,31 @@ def expand_laps_to_samples(laps: DataFrame, *, samples_per_lap: int = 100, seed:
     pp = F.col("__p")
     c = F.col("__c")
 
-    def jitter(name: str, sd: float) -> Column:
-        return F.col(f"__lap_{name}") + hash_normal(seed, 0.0, sd, *key, salt=f"sample:{name}")
+    def noise(name: str, sd: float) -> Column:
+        return hash_normal(seed, 0.0, sd, *key, salt=f"sample:{name}")
 
-    speed = jitter("speed", 2.0)
-    speed = (F.when(c == "engine", speed * (F.lit(1.0) - F.lit(0.4) * pp))
-             .when(c == "gearbox", speed * (F.lit(1.0) - F.lit(0.3) * pp))
-             .when(c == "tires", speed * (F.lit(1.0) - F.lit(0.2) * pp)).otherwise(speed))
+    def drift(**by_component: float) -> Column:
+        """1 plus the given change at full failure progress of each component."""
+        out = F.lit(1.0)
+        for name, change in by_component.items():
+            out = F.when(c == name, F.lit(1.0) + F.lit(change) * pp).otherwise(out)
+        return out
+
+    # Failures move the lap's own level; noise, floors and clamps come after.
+    speed = F.col("__lap_speed") * drift(engine=-0.4, gearbox=-0.3, tires=-0.2) + noise("speed", 2.0)
     speed = F.when(c == "engine", F.greatest(F.lit(20.0), speed)).otherwise(speed)
-    rpm = jitter("nmot", 100.0)
-    rpm = F.when(c == "engine", F.greatest(F.lit(1000.0), rpm * (F.lit(1.0) - F.lit(0.5) * pp))).otherwise(rpm)
-    # A failing gearbox lowers the lap's gear and makes its longitudinal
-    # acceleration erratic before the per-sample jitter is added.
+    rpm = F.col("__lap_nmot") * drift(engine=-0.5) + noise("nmot", 100.0)
+    rpm = F.when(c == "engine", F.greatest(F.lit(1000.0), rpm)).otherwise(rpm)
     lap_gear = F.col("__lap_gear") - F.when(c == "gearbox", F.lit(2.0) * pp).otherwise(F.lit(0.0))
-    lap_gear = F.least(F.lit(6.0), F.greatest(F.lit(1.0), lap_gear))
-    gear = F.least(F.lit(6.0), F.greatest(F.lit(1.0), lap_gear + hash_normal(seed, 0.0, 0.2, *key, salt="sample:gear")))
-    lap_accx = F.col("__lap_accx_can") * F.when(c == "gearbox", F.lit(1.0) + F.lit(2.0) * pp).otherwise(F.lit(1.0))
-    accx = lap_accx + hash_normal(seed, 0.0, 0.1, *key, salt="sample:accx_can")
-    brake_f = jitter("pbrake_f", 3.0)
-    brake_f = F.when(c == "brakes", F.greatest(F.lit(10.0), brake_f * (F.lit(1.0) - F.lit(0.6) * pp))).otherwise(brake_f)
+    gear = F.least(F.lit(6.0), F.greatest(F.lit(1.0), lap_gear + noise("gear", 0.2)))
+    accx = F.col("__lap_accx_can") * drift(gearbox=2.0) + noise("accx_can", 0.1)
+    brake_f = F.col("__lap_pbrake_f") * drift(brakes=-0.6) + noise("pbrake_f", 3.0)
+    brake_f = F.when(c == "brakes", F.greatest(F.lit(10.0), brake_f)).otherwise(brake_f)
     values = {
-        "speed": speed, "Steering_Angle": jitter("Steering_Angle", 2.0), "ath": jitter("ath", 0.5),
+        "speed": speed, "Steering_Angle": F.col("__lap_Steering_Angle") + noise("Steering_Angle", 2.0),
+        "ath": F.col("__lap_ath") + noise("ath", 0.5),
         "pbrake_f": brake_f,
-        "pbrake_r": F.lit(0.8) * brake_f, "nmot": rpm, "accx_can": accx, "accy_can": jitter("accy_can", 0.1),
+        "pbrake_r": F.lit(0.8) * brake_f, "nmot": rpm, "accx_can": accx, "accy_can": F.col("__lap_accy_can") + noise("accy_can", 0.1),
         "gear": gear,
     }
     # Zone-less wall-clock UTC times, so the text and the instant below do not
@@ -275,7 +277,7 @@ def expand_laps_to_samples(laps: DataFrame, *, samples_per_lap: int = 100, seed:
         F.col("lap"),
         F.lit(session[0]).alias("meta_event"),
         F.lit(session[1]).alias("meta_session"),
-        F.lit("kafka").alias("meta_source"),
+        F.lit("generated").alias("meta_source"),
         F.date_format("__t", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("meta_time"),
         F.col("vehicle_id").alias("original_vehicle_id"),
         F.lit(0).alias("outing"),

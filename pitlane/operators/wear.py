@@ -21,14 +21,14 @@ literals) or per vehicle (a grouped aggregate joined back on the vehicle).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.functions.columns import minmax_normalize, nan_to_null, wear_increment
 from pitlane.sources.tables import require_columns
-from pitlane.specs import COMPONENT_NAMES, COMPONENTS, ComponentSpec, WearSettings, scoring_features
+from pitlane.specs import COMPONENT_NAMES, COMPONENTS, WearSettings, scoring_features
 
 DEFAULT_CHUNK_LAPS = 256
 
@@ -63,22 +63,22 @@ def fleet_bounds(laps: DataFrame, features: Sequence[str]) -> dict[str, tuple[fl
     return {f: (row[f"{f}__min"], row[f"{f}__max"]) for f in features}
 
 
-def component_stress_columns(components: Sequence[ComponentSpec], bound_of,
+def component_stress_columns(components: Mapping[str, Mapping[str, float]], bound_of,
                              value_of=nan_to_null) -> list[tuple[str, Column]]:
     """``(component, instant_score)`` expressions; ``bound_of(feature)`` gives
     (lo, hi) and ``value_of(feature)`` the feature's value (by default the
     column of that name, NaN read as missing)."""
     out = []
-    for spec in components:
+    for name, weights in components.items():
         weighted = None
         total = 0.0
-        for feature, weight in spec.feature_weights:
+        for feature, weight in weights.items():
             lo, hi = bound_of(feature)
             term = F.lit(float(weight)) * minmax_normalize(value_of(feature), lo, hi)
             weighted = term if weighted is None else weighted + term
             total += weight
         score = F.lit(0.0) if total == 0 or weighted is None else weighted / F.lit(total)
-        out.append((spec.name, score))
+        out.append((name, score))
     return out
 
 
@@ -96,7 +96,7 @@ def _with_bounds(laps: DataFrame, features: Sequence[str], scope: str, vehicle_c
 
 
 def component_stress(laps: DataFrame, *, scope: str = "fleet", max_lap: int | None = None,
-                     components: Sequence[ComponentSpec] = COMPONENTS, vehicle_col: str = "vehicle_id",
+                     components: Mapping[str, Mapping[str, float]] = COMPONENTS, vehicle_col: str = "vehicle_id",
                      lap_col: str = "lap", bounds: dict[str, tuple[float, float]] | None = None,
                      keep: Sequence[str] = ()) -> DataFrame:
     """Four rows per lap row: (vehicle_id, lap, component, instant_score).
@@ -335,9 +335,8 @@ def wear_replay_history(laps: DataFrame, *, settings: WearSettings = WearSetting
     first_lap = F.col("rows")[0]["lap"]
 
     def instant(r, name):
-        spec = [c for c in components if c.name == name]
         return component_stress_columns(
-            spec, lambda f: (F.col(f"__array_min_{f}"), F.col(f"__array_max_{f}")), lambda f: r["v"][f])[0][1]
+            {name: components[name]}, lambda f: (F.col(f"__array_min_{f}"), F.col(f"__array_max_{f}")), lambda f: r["v"][f])[0][1]
 
     def score(name):
         def fstep(acc, r):
@@ -351,4 +350,4 @@ def wear_replay_history(laps: DataFrame, *, settings: WearSettings = WearSetting
                         instant(F.col("e"), name).alias("instant_score"),
                         F.aggregate(upto, F.lit(None).cast("double"), fstep).alias("wear_score"))
 
-    return views.select("vehicle_id", F.inline(F.array(*[score(c.name) for c in components])))
+    return views.select("vehicle_id", F.inline(F.array(*[score(name) for name in components])))

@@ -62,10 +62,29 @@ def train_or_load(spark: SparkSession, data_dir: str, config: TrainingConfig = D
     path = model_dir(spark, data_dir, f"dnf-{config.model_type}", {"label": label, **asdict(config)})
     if exists(spark, f"{path}/manifest/_SUCCESS"):
         return model_store.load_model(spark, path), path
-    laps = _labelled(spark, data_dir)
-    model = ml.train_classifier(laps, label, config, features=ml.feature_columns(laps))
+    return train_and_save(spark, _labelled(spark, data_dir), path, config, label), path
+
+
+def model_features(laps: DataFrame) -> list[str]:
+    """The 25 model features that the table has, or its numeric columns if it has none of them.
+
+    Tables from race ingest also hold results such as the final position, which would give the label away.
+    """
+    return [f for f in MODEL_FEATURES if f in laps.columns] or ml.feature_columns(laps)
+
+
+def train_and_save(spark: SparkSession, laps: DataFrame, path: str, config: TrainingConfig = DNF_FOREST,
+                   label: str = "dnf_flag") -> ml.TrainedModel:
+    """Fit the DNF classifier on a labelled per-lap table and save it at ``path``."""
+    model = ml.train_classifier(laps, label, config, features=model_features(laps))
     model_store.save_model(spark, model, path)
-    return model, path
+    return model
+
+
+def score_laps(model: ml.TrainedModel, laps: DataFrame) -> DataFrame:
+    """Append ``dnf_score``, 100 x P(DNF) rounded to two places; the table needs no labels."""
+    kept = laps.drop("dnf_score")
+    return ml.score_probability(model, kept, "__p").withColumn("dnf_score", ml.round_percent(F.col("__p"))).drop("__p")
 
 
 def train_components_or_load(spark: SparkSession, data_dir: str, config: TrainingConfig = COMPONENT_FOREST):
@@ -78,8 +97,15 @@ def train_components_or_load(spark: SparkSession, data_dir: str, config: Trainin
     if exists(spark, f"{path}/manifest/_SUCCESS"):
         return model_store.load_component_models(spark, path), model_store.read_manifest(
             spark, f"{path}/manifest"), path
-    laps = ml.component_labels(_labelled(spark, data_dir)).cache()
-    features = ml.feature_columns(laps, exclude=(*ml.NON_FEATURE_COLUMNS, *[f"{c}_label" for c in COMPONENT_NAMES]))
+    models = train_components(spark, _labelled(spark, data_dir), path, config)
+    return models, model_store.read_manifest(spark, f"{path}/manifest"), path
+
+
+def train_components(spark: SparkSession, table: DataFrame, path: str,
+                     config: TrainingConfig = COMPONENT_FOREST) -> dict[str, ml.TrainedModel | None]:
+    """Fit one classifier per component on a labelled per-lap table and save them at ``path``."""
+    features = model_features(table)
+    laps = ml.component_labels(table).cache()
     positives = laps.agg(*[F.sum(f"{c}_label").alias(c) for c in COMPONENT_NAMES]).collect()[0].asDict()
 
     def fit(comp: str):
@@ -95,7 +121,7 @@ def train_components_or_load(spark: SparkSession, data_dir: str, config: Trainin
     metrics = {c: (fitted[c].metrics if c in fitted else None) for c in COMPONENT_NAMES}
     laps.unpersist()
     model_store.save_component_models(spark, models, metrics, features, path)
-    return models, model_store.read_manifest(spark, f"{path}/manifest"), path
+    return models
 
 
 def _metrics_frame(spark: SparkSession, metrics: dict) -> DataFrame:
@@ -176,8 +202,7 @@ def _with_component_probs(spark: SparkSession, data_dir: str, laps: DataFrame) -
 def score_dnf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lap with its DNF score: 100 x P(DNF) rounded to two places."""
     model, _ = train_or_load(spark, data_dir, DNF_FOREST)
-    scored = ml.score_probability(model, _labelled(spark, data_dir), "__p")
-    return scored.select("vehicle_id", "lap", ml.round_percent(F.col("__p")).alias("dnf_score"))
+    return score_laps(model, _labelled(spark, data_dir)).select("vehicle_id", "lap", "dnf_score")
 
 
 def score_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,11 @@ from pitlane.sources import snapshot
 from pitlane.specs import WearSettings, scoring_features
 from pitlane.streaming import laps_stream
 
+# Files that one batch of predictions or snapshot rows takes. Their results do
+# not depend on how the input is cut; wear scores need laps in order, so their
+# streams take all that is there.
+FILES_PER_BATCH = 200
+
 SCORE_COLUMNS = ["vehicle_id", "lap", "component", "instant_score", "wear_score"]
 
 
@@ -52,7 +57,7 @@ def stream_wear_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """DNF and component predictions of each arriving lap (models loaded once)."""
     run_dir = scratch_path(spark, "stream-predictions")
-    timeline = model_jobs.timeline(spark, data_dir, _laps_stream(spark, data_dir))
+    timeline = model_jobs.timeline(spark, data_dir, _laps_stream(spark, data_dir, FILES_PER_BATCH))
     laps_stream.run_to_end(laps_stream.write_stream(timeline, f"{run_dir}/timeline", f"{run_dir}/checkpoint"))
     return spark.read.parquet(f"{run_dir}/timeline")
 
@@ -61,7 +66,7 @@ def stream_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the keyed latest-score table current from a stream of scored laps."""
     run_dir = scratch_path(spark, "stream-snapshot")
     path = table_path(data_dir, "scored_laps")
-    scored = laps_stream.stream_files(spark, path, spark.read.parquet(path).schema)
+    scored = laps_stream.stream_files(spark, path, spark.read.parquet(path).schema, files_per_batch=FILES_PER_BATCH)
     root = f"{run_dir}/snapshot"
 
     def initial() -> DataFrame:

@@ -55,7 +55,7 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_laps_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw long telemetry (100 samples per lap, nine signals) for every stored
+    """Raw long readings (100 samples per lap, nine signals) for every stored
     lap, drifting with the lap's failure progress."""
     laps = _laps(spark, data_dir)
     labelled = td.label_failure_horizon(laps.select("vehicle_id", "lap").distinct(), _stored_failures(laps))

@@ -96,13 +96,13 @@ def _wear_sql(bound_rows: str, bound_scope: str, filter_sql: str = "TRUE") -> st
 
     from pitlane.specs import COMPONENTS
     stress = []
-    for spec in COMPONENTS:
+    for name, weights in COMPONENTS.items():
         total = 0.0
         terms = []
-        for f, w in spec.feature_weights:
+        for f, w in weights.items():
             terms.append(f"CAST({w!r} AS DOUBLE) * {norm(f)}")
             total += w
-        stress.append(f"SELECT vehicle_id, lap, '{spec.name}' AS component, "
+        stress.append(f"SELECT vehicle_id, lap, '{name}' AS component, "
                       f"({' + '.join(terms)}) / CAST({total!r} AS DOUBLE) AS x, ord FROM normed")
     group = "GROUP BY vehicle_id" if bound_scope == "vehicle" else ""
     join = "USING (vehicle_id)" if bound_scope == "vehicle" else "ON TRUE"

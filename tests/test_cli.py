@@ -1,10 +1,15 @@
 """Command-line entry points, run in-process against the test session."""
 
 import json
+import os
+import subprocess
+import sys
 
 import pytest
 
 from pitlane import cli
+from pitlane.plans import model_jobs
+from pitlane.sources import model_store, snapshot
 
 
 def _last_json(capsys):
@@ -49,14 +54,23 @@ def test_ingest_and_upload_commands(spark, sf001, tmp_path, capsys):
 
 
 def test_train_infer_publish_commands(spark, sf001, tmp_path, capsys):
-    assert cli.main(["train", "--data", sf001]) == 0
-    trained = _last_json(capsys)
-    assert 0.0 <= trained["metrics"]["auc"] <= 1.0
-    out = str(tmp_path / "scores")
-    assert cli.main(["infer", "--data", sf001, "--output", out]) == 0
-    assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf001}/labelled_laps.parquet").count()
-    assert cli.main(["publish", "--data", sf001]) == 0
-    assert _last_json(capsys)["vehicles"] > 0
+    model, out, unlabelled, published = (str(tmp_path / n) for n in ("model", "scores", "unlabelled", "snapshot"))
+    laps = spark.read.parquet(f"{sf001}/labelled_laps.parquet")
+    assert cli.main(["train", "--dataset", f"{sf001}/labelled_laps.parquet", "--output", model]) == 0
+    assert 0.0 <= _last_json(capsys)["metrics"]["auc"] <= 1.0
+    laps.drop("dnf_flag", "STATUS", "failed_component", "failure_component", "failure_lap").write.parquet(unlabelled)
+    # Another process scores with what is on disk, not with the model in memory.
+    code = "import sys; from pitlane import cli; sys.exit(cli.main(sys.argv[1:]))"
+    spark_free = {k: v for k, v in os.environ.items() if not k.startswith(("PYSPARK_GATEWAY", "SPARK_"))}
+    subprocess.run([sys.executable, "-c", code, "infer", "--dataset", unlabelled, "--model", model, "--output", out],
+                   check=True, env=spark_free, cwd=os.path.dirname(os.path.dirname(cli.__file__)), timeout=300)
+    here = model_jobs.score_laps(model_store.load_model(spark, model), laps).select("vehicle_id", "lap", "dnf_score")
+    there = spark.read.parquet(out).select("vehicle_id", "lap", "dnf_score")
+    assert there.count() == laps.count() and here.exceptAll(there).count() == 0
+    for extra in ([], ["--model", model]):
+        assert cli.main(["publish", "--data", sf001, "--snapshot", published, *extra]) == 0
+        assert _last_json(capsys)["vehicles"] > 0
+    assert snapshot.versions(spark, published) == [1, 2]
 
 
 def test_score_wear_on_empty_input_writes_empty_table(spark, sf001, tmp_path, capsys):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pitlane.operators import ml, scores
 from pitlane.plans import model_jobs, publish_jobs
+from pitlane.specs import TrainingConfig
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
 
@@ -136,3 +137,26 @@ def test_training_with_one_class_still_scores(spark, sf001):
     assert model.metrics["auc"] is None
     scored = ml.score_probability(model, laps, "p")
     assert scored.where(F.col("p").isNull() | (F.col("p") < 0) | (F.col("p") > 100)).count() == 0
+
+
+def test_training_uses_the_reported_split(spark, sf001, monkeypatch):
+    from pitlane.operators import ml
+
+    seen = []
+    split = ml.stratified_split
+    monkeypatch.setattr(ml, "stratified_split", lambda *a, **k: seen.append(split(*a, **k)) or seen[-1])
+    laps = spark.read.parquet(f"{sf001}/labelled_laps.parquet")
+    ml.train_classifier(laps, "dnf_flag", TrainingConfig(num_trees=2, max_depth=2), features=["speed_mean"])
+    used = seen[0].select("vehicle_id", "lap", "dnf_flag", "split")
+    reported = model_jobs.stratified_split(spark, sf001)
+    assert used.exceptAll(reported).count() == 0 and reported.exceptAll(used).count() == 0
+
+
+def test_network_quality_and_component_scores(spark, sf001):
+    assert model_jobs.train_dnf_mlp(spark, sf001).collect()[0].auc >= 0.6
+    rows = model_jobs.score_components(spark, sf001).collect()
+    assert len(rows) == spark.read.parquet(f"{sf001}/labelled_laps.parquet").count()
+    for r in rows:
+        found = {c.removesuffix("_failure_prob"): r[c] for c in model_jobs.PROB_COLUMNS}
+        assert all(0 <= p <= 100 for p in found.values())
+        assert r.max_component_prob == max(found.values()) == found[r.predicted_component]

@@ -117,10 +117,10 @@ def _replay_by_hand(rows, s=0.6, r=0.002):
             for j, f in enumerate(feats):
                 vals = [x[2 + j] for x in prefix if x[2 + j] is not None]
                 lo[f], hi[f] = (min(vals), max(vals)) if vals else (0.0, 0.0)
-            for spec in COMPONENTS:
+            for component, weights in COMPONENTS.items():
                 def x_of(x):
                     acc, tot = None, 0.0
-                    for f, w in spec.feature_weights:
+                    for f, w in weights.items():
                         val = x[2 + feats.index(f)]
                         n = 0.0 if val is None or hi[f] <= lo[f] else max(0.0, min(1.0, (val - lo[f]) / (hi[f] - lo[f])))
                         acc = w * n if acc is None else acc + w * n
@@ -131,7 +131,7 @@ def _replay_by_hand(rows, s=0.6, r=0.002):
                     xi = x_of(x)
                     prev = xi if k is None else k
                     k = min(1.0, s * prev + (1 - s) * xi + min(0.5, r * (x[1] - first + 1)) * (1.0 + xi * 0.5))
-                out.append((v, row[1], spec.name, x_of(row), k))
+                out.append((v, row[1], component, x_of(row), k))
     return out
 
 

@@ -149,3 +149,21 @@ def test_prediction_stream_restart_neither_loses_nor_repeats(spark, sf001):
     assert out.count() == laps.count()
     batch = model_jobs.timeline(spark, sf001, laps)
     assert_same_rows(spark_rows(out.select(*batch.columns)), spark_rows(batch))
+
+
+def test_snapshot_stream_recovers_from_a_broken_write(spark, sf001, tmp_path):
+    """A version folder without its success marker neither stops the next write nor is read."""
+    from pitlane.sources import snapshot
+
+    root = str(tmp_path / "snap")
+    (tmp_path / "snap" / "version=00000001").mkdir(parents=True)
+    (tmp_path / "snap" / "version=00000001" / "part-00000.parquet").write_bytes(b"cut off")
+    path = f"{sf001}/scored_laps.parquet"
+    start = lambda: spark.read.parquet(f"{sf001}/score_snapshot.parquet").select(*snapshot.SNAPSHOT_COLUMNS)
+    for _ in range(2):
+        scored = laps_stream.stream_files(spark, path, spark.read.parquet(path).schema)
+        laps_stream.run_to_end(laps_stream.run_snapshot_stream(spark, scored, root, str(tmp_path / "ck"), start))
+    assert snapshot.versions(spark, root) == [1]
+    assert_same_rows(spark_rows(snapshot.read_latest(spark, root)), spark_rows(stream_jobs.stream_snapshot(spark, sf001)))
+    snapshot.publish(spark, start(), root)
+    assert snapshot.versions(spark, root) == [1, 2]

@@ -108,3 +108,19 @@ def test_gearbox_only_plan(spark):
     assert failing.where((F.col("failure_lap") < 1) | (F.col("failure_lap") > 14)).count() == 0
     share = failing.count() / plan.count()
     assert abs(share - 0.3) <= 3 / math.sqrt(plan.count())
+
+
+@pytest.mark.parametrize("component, signal, loss", [
+    ("engine", "speed", 0.4), ("engine", "nmot", 0.5), ("gearbox", "speed", 0.3), ("brakes", "pbrake_f", 0.6),
+    ("brakes", "pbrake_r", 0.6), ("tires", "speed", 0.2), ("gearbox", "nmot", 0.0)])
+def test_failures_move_the_level_of_samples_and_not_their_noise(spark, component, signal, loss):
+    """At a progress where no floor cuts into the noise."""
+    progress = 0.3
+    laps = spark.range(40).select(F.concat(F.lit("T-"), "id").alias("vehicle_id"), F.lit(3).alias("lap"))
+    per_lap = lambda df: {r.vehicle_id: r for r in td.expand_laps_to_samples(df).where(F.col("telemetry_name") == signal)
+                          .groupBy("vehicle_id").agg(F.avg("telemetry_value").alias("m"), F.stddev("telemetry_value").alias("sd")).collect()}
+    healthy = per_lap(laps)
+    failing = per_lap(laps.withColumns({"progress": F.lit(progress), "failure_component": F.lit(component)}))
+    for v, r in failing.items():
+        assert r.m == pytest.approx((1 - loss * progress) * healthy[v].m, abs=max(0.5, 0.2 * healthy[v].sd))
+        assert r.sd == pytest.approx(healthy[v].sd, rel=1e-6)
