@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pitlane.llm.repeats import MULTIPLIER, Repeats, covered, gram_hashes, repeated_spans, with_spans
+from pitlane.llm.repeats import MULTIPLIER, Repeats, covered, gram_hashes, repeated_spans, unpacked, with_spans
 from pitlane.session import ship_library
 
 MATCH_WORDS = 35
@@ -102,8 +102,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows = []
-            for text, spans in zip(b.column(1), b.column(2)):
-                words = split_words(text.as_py())
+            for text, spans in zip(unpacked(b.column(1)), b.column(2)):
+                words = split_words(text)
                 gone = covered(len(words), spans.as_py())
                 kept = [w for w, g in zip(words, gone.tolist()) if not g] if gone.any() else words
                 rows.append((len(words), int(gone.sum()), hashlib.sha256(b" ".join(kept)).hexdigest()))

@@ -108,6 +108,23 @@ def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(group[order[a]]), order[a:b]
 
 
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, packed): texts compressed for the way to the executor that needs them; null stays null."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(1).compress
+        for b in batches:
+            data = [None if t is None else pack(t) for t in b.column(1).cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(data, pa.binary())], ["doc_id", "packed"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, packed binary")
+
+
+def unpacked(column: pa.Array) -> Iterator[str | None]:
+    """The texts of a column of ``packed_texts``."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return (None if t is None else unpack(t).decode("utf-8") for t in column.to_pylist())
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches cut so that one holds about ``BYTES_AT_ONCE`` of text, or one text."""
     for b in batches:
@@ -172,13 +189,13 @@ def repeated_spans(docs: DataFrame, kind: Repeats, cut: Callable[[str, np.ndarra
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _chunks(batches):
             keys, ids, places, found = [], [], [], []
-            for doc, text, firsts in zip(b.column(0), b.column(1), b.column(2)):
-                key, first, count, _ = segments(kind.units(text.as_py()), kind)
+            for doc, text, firsts in zip(b.column(0), unpacked(b.column(1)), b.column(2)):
+                key, first, count, _ = segments(kind.units(text), kind)
                 at = np.searchsorted(first, np.unique(np.frombuffer(b"".join(firsts.as_py()), np.int32)))
                 keys.append(key[at])
                 places.append(first[at])
                 ids.append(np.full(len(at), doc.as_py()))
-                found += cut(text.as_py(), first[at], count[at])
+                found += cut(text, first[at], count[at])
             key = np.concatenate(keys)
             doc, place = np.concatenate(ids), np.concatenate(places)
             part = spread(key) % np.uint64(groups * SEGMENT_GROUPS)
@@ -198,17 +215,16 @@ def repeated_spans(docs: DataFrame, kind: Repeats, cut: Callable[[str, np.ndarra
         return pa.table({"doc_id": pa.array(found.keys(), pa.int64()),
                          "spans": pa.array([np.array(s, np.int32).tobytes() for s in found.values()], pa.binary())})
 
-    return (texts.join(candidates, "doc_id")
+    return (packed_texts(texts).join(candidates, "doc_id")
             .mapInArrow(pieces, "part long, docs binary, firsts binary, sizes binary, pieces binary")
             .groupBy("part").applyInArrow(resolved, spans_schema))
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """(doc_id, text, spans): every document with the list of its packed spans, null if it has none."""
+    """(doc_id, packed, spans): every packed text with the list of its packed spans, null if it has none."""
     lists = stored(spans.groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
                    .withColumnRenamed("doc_id", "d"), "repeated-spans")
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .join(lists, F.col("doc_id") == F.col("d"), "left").select("doc_id", "text", "spans"))
+    return packed_texts(docs).join(lists, F.col("doc_id") == F.col("d"), "left").select("doc_id", "packed", "spans")
 
 
 def covered(n_units: int, packed: list[bytes] | None) -> np.ndarray:

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pitlane.llm.repeats import Repeats, covered, repeated_spans, with_spans
+from pitlane.llm.repeats import Repeats, covered, repeated_spans, unpacked, with_spans
 from pitlane.session import ship_library
 
 MATCH_BYTES = 50
@@ -147,8 +147,8 @@ def remove_earlier_copies(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows = []
-            for text, spans in zip(b.column(1), b.column(2)):
-                data = np.frombuffer(encoded(text.as_py()), np.uint8)
+            for text, spans in zip(unpacked(b.column(1)), b.column(2)):
+                data = np.frombuffer(encoded(text), np.uint8)
                 gone = covered(len(data), spans.as_py())
                 n_spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 rows.append((len(data), int(gone.sum()), n_spans, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
