@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pitlane.functions.columns import nan_to_null
 from pitlane.operators import scores
 from pitlane.operators.wear import component_stress_columns
-from pitlane.session import exists, is_local_fs, local_path, ship_library
+from pitlane.session import is_local_fs, local_path, ship_library
 from pitlane.sources import snapshot
 from pitlane.specs import WearSettings, scoring_features
 
