@@ -5,6 +5,7 @@
     python -m pitlane score-wear --dataset PATH --output PATH [--smoothing 0.6] [--wear-rate 0.002]
     python -m pitlane train --dataset PATH --output MODEL [--model random_forest|mlp]
     python -m pitlane train-components --dataset PATH --output MODELS
+    python -m pitlane backtest --dataset PATH --output PATH
     python -m pitlane infer --dataset PATH --model MODEL --output PATH
     python -m pitlane publish --data DIR --snapshot PATH [--model MODEL]
 
@@ -44,6 +45,9 @@ def _parser() -> argparse.ArgumentParser:
     comps = sub.add_parser("train-components", help="train and save one classifier per component")
     comps.add_argument("--dataset", required=True, help="labelled per-lap features")
     comps.add_argument("--output", required=True, help="where to save the models")
+    back = sub.add_parser("backtest", help="how early the DNF model warns of failures in vehicles it never saw")
+    back.add_argument("--dataset", required=True, help="labelled per-lap features")
+    back.add_argument("--output", required=True, help="one row per vehicle")
     infer = sub.add_parser("infer", help="score the given per-lap table with the saved DNF model")
     infer.add_argument("--dataset", required=True, help="per-lap features; labels are not needed")
     infer.add_argument("--model", required=True, help="a saved model")
@@ -91,6 +95,13 @@ def main(argv: list[str] | None = None) -> int:
 
         models = model_jobs.train_components(spark, read_table(spark, args.dataset), args.output)
         print(json.dumps({"models": args.output, "trained": [name for name, model in models.items() if model]}))
+    elif args.command == "backtest":
+        from pitlane.plans import model_jobs
+        from pitlane.sources.tables import read_table, write_table
+
+        warnings, metrics = model_jobs.backtest_warnings(spark, read_table(spark, args.dataset))
+        write_table(warnings, args.output)
+        print(json.dumps({"written": args.output, "metrics": metrics}))
     elif args.command == "infer":
         from pitlane.plans import model_jobs
         from pitlane.sources import model_store

@@ -165,44 +165,52 @@ def probability_of_one(scored: DataFrame) -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
+def probability_metrics(rows: DataFrame) -> dict:
+    """Positive-class metrics and exact AUC of rows (label, probability)."""
+    m = classification_metrics(rows, "label", "probability").collect()[0].asDict()
+    return {**m, **exact_auc(rows, "label", "probability").collect()[0].asDict()}
+
+
 def evaluate(scored: DataFrame, label: str) -> dict:
     """Positive-class metrics and exact AUC of scored test rows."""
     rows = scored.select(F.col(label).cast("int").alias("label"), probability_of_one(scored).alias("probability"))
     rows = rows.cache()
-    m = classification_metrics(rows, "label", "probability").collect()[0].asDict()
-    a = exact_auc(rows, "label", "probability").collect()[0].asDict()
+    metrics = probability_metrics(rows)
     rows.unpersist()
-    return {**m, **a}
+    return metrics
+
+
+def fit_pipeline(train: DataFrame, label: str, config: TrainingConfig,
+                 features: Sequence[str]) -> tuple[PipelineModel, int]:
+    """Impute (and optionally scale) by the training rows and fit; also gives their number."""
+    stats, train_rows = fit_standardizer(train, features, with_count=True)
+    prep = preparation_stage(stats, config.scale)
+    assembler = VectorAssembler(inputCols=[f"__f_{f}" for f in features], outputCol="__features")
+    # The classifier scans its input several times; give it the
+    # assembled vectors once, cached, and compose the fitted stages.
+    # Declaring the label as two-valued keeps two classes (and two
+    # probabilities) even when the training rows hold only one of them.
+    binary = {"ml_attr": {"type": "nominal", "name": label, "vals": ["0", "1"]}}
+    vectors = assembler.transform(prep.transform(train)).select(
+        "__features", F.col(label).cast("double").alias(label, metadata=binary)).cache()
+    try:
+        fitted = make_classifier(config, len(features), label).fit(vectors)
+    finally:
+        vectors.unpersist()
+    return PipelineModel(stages=[prep, assembler, fitted]), train_rows
 
 
 def train_classifier(laps: DataFrame, label: str, config: TrainingConfig = TrainingConfig(), *,
                      features: Sequence[str] | None = None) -> TrainedModel:
     """Split, impute (and optionally scale), fit and evaluate one classifier."""
     features = list(features or feature_columns(laps))
-    # Rows are drawn by their content, so the split comes before any change to them.
     split = stratified_split(laps.where(F.col(label).isNotNull()), label, test_size=config.test_size,
-                             seed=config.seed).withColumn(label, F.col(label).cast("double")).cache()
-    vectors = None
+                             seed=config.seed).cache()
     try:
-        train = split.where(F.col("split") == "train")
-        test = split.where(F.col("split") == "test")
-        stats, train_rows = fit_standardizer(train, features, with_count=True)
-        prep = preparation_stage(stats, config.scale)
-        assembler = VectorAssembler(inputCols=[f"__f_{f}" for f in features], outputCol="__features")
-        # The classifier scans its input several times; give it the
-        # assembled vectors once, cached, and compose the fitted stages.
-        # Declaring the label as two-valued keeps two classes (and two
-        # probabilities) even when the training rows hold only one of them.
-        binary = {"ml_attr": {"type": "nominal", "name": label, "vals": ["0", "1"]}}
-        vectors = assembler.transform(prep.transform(train)).select(
-            "__features", F.col(label).alias(label, metadata=binary)).cache()
-        fitted = make_classifier(config, len(features), label).fit(vectors)
-        model = PipelineModel(stages=[prep, assembler, fitted])
-        metrics = evaluate(model.transform(test), label)
+        model, train_rows = fit_pipeline(split.where(F.col("split") == "train"), label, config, features)
+        metrics = evaluate(model.transform(split.where(F.col("split") == "test")), label)
         metrics.update(train_rows=train_rows, test_rows=metrics["rows"])
     finally:
-        if vectors is not None:
-            vectors.unpersist()
         split.unpersist()
     return TrainedModel(model, features, label, config, metrics)
 

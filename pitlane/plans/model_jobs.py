@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
@@ -17,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.functions.columns import riskiest_component, risk_band
-from pitlane.operators import ml
+from pitlane.operators import backtest, ml
 from pitlane.plans.common import read, table_path
-from pitlane.session import exists, is_local_fs, local_path, work_dir
+from pitlane.session import exists, is_local_fs, local_path, scratch_path, work_dir
 from pitlane.sources import model_store
 from pitlane.specs import COMPONENT_NAMES, MODEL_FEATURES, TrainingConfig
 
@@ -227,6 +228,27 @@ def prediction_timeline(spark: SparkSession, data_dir: str, max_lap: int = TIMEL
     return timeline(spark, data_dir, _labelled(spark, data_dir).where(F.col("lap") <= F.lit(max_lap)))
 
 
+def backtest_warnings(spark: SparkSession, laps: DataFrame,
+                      config: TrainingConfig = DNF_FOREST) -> tuple[DataFrame, dict]:
+    """Failure warnings per vehicle from models that never saw it, and the metrics over all laps so scored."""
+    dealt = backtest.with_folds(laps, seed=config.seed).cache()
+    scored = backtest.score_unseen_vehicles(dealt, "dnf_flag", config, model_features(laps))
+    path = scratch_path(spark, "backtest")
+    scored.select("vehicle_id", "fold", "lap", "dnf_flag", "failed_component", "failure_lap", "probability"
+                  ).write.parquet(path)
+    dealt.unpersist()
+    scored = spark.read.parquet(path)
+    metrics = ml.probability_metrics(scored.select(F.col("dnf_flag").alias("label"), "probability"))
+    return backtest.failure_warnings(scored), metrics
+
+
+def backtest_failure_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early the DNF forest warns of failures in cars it never saw; its metrics go to the log."""
+    warnings, metrics = backtest_warnings(spark, _labelled(spark, data_dir))
+    logging.getLogger(__name__).info("backtest over unseen vehicles: %s", json.dumps(metrics))
+    return warnings
+
+
 def top_feature_importances(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ten most important features of the DNF forest."""
     model, _ = train_or_load(spark, data_dir, DNF_FOREST)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pitlane.operators import ml, scores
+from pitlane.operators import backtest, ml, scores
 from pitlane.plans import model_jobs, publish_jobs
 from pitlane.specs import TrainingConfig
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
@@ -160,3 +160,42 @@ def test_network_quality_and_component_scores(spark, sf001):
         found = {c.removesuffix("_failure_prob"): r[c] for c in model_jobs.PROB_COLUMNS}
         assert all(0 <= p <= 100 for p in found.values())
         assert r.max_component_prob == max(found.values()) == found[r.predicted_component]
+
+
+def test_folds_hold_whole_vehicles_in_equal_numbers(spark):
+    for n in (0, 1, 4, 5, 103):
+        laps = spark.createDataFrame([(f"V{i}", lap) for i in range(n) for lap in (1, 2)], "vehicle_id string, lap int")
+        folds = {r.vehicle_id: r.fold for r in backtest.vehicle_folds(laps, buckets=8).collect()}
+        sizes = [list(folds.values()).count(k) for k in range(5)]
+        assert len(folds) == n and max(sizes) - min(sizes) <= 1
+        again = backtest.vehicle_folds(laps.union(laps).repartition(3), buckets=8).collect()
+        assert folds == {r.vehicle_id: r.fold for r in again}
+
+
+def test_warnings_per_vehicle(spark):
+    # Made-up laps: A fails on lap 5 and is warned of on lap 3, B fails unwarned, C is fine but warned of.
+    rows = [("A", 0, lap, int(lap >= 4), "engine" if lap >= 4 else "none", 5, 0.2 * lap) for lap in (1, 2, 3, 4, 4)]
+    rows += [("B", 1, 1, 1, "tires", 2, 0.5), ("C", 2, 7, 0, "none", None, 0.9)]
+    scored = spark.createDataFrame(rows, "vehicle_id string, fold int, lap int, dnf_flag int, failed_component string, "
+                                         "failure_lap int, probability double")
+    assert sorted(map(tuple, backtest.failure_warnings(scored).collect())) == [
+        ("A", 0, 4, "engine", 4, 5, 3, 2), ("B", 1, 1, "tires", 1, 2, None, None), ("C", 2, 1, "none", None, None, 7, None)]
+
+
+def test_backtest_warns_of_most_failures_in_unseen_vehicles(spark):
+    import os
+
+    laps = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "labelled_laps.parquet"))
+    warnings, metrics = model_jobs.backtest_warnings(spark, laps)
+    rows = warnings.collect()
+    failing = [r.warned_from is not None for r in rows if r.failing_from is not None]
+    others = [r.warned_from is not None for r in rows if r.failing_from is None]
+    assert len(rows) == laps.select("vehicle_id").distinct().count() and metrics["rows"] == laps.count()
+    assert sum(failing) >= 0.8 * len(failing) and sum(others) <= 0.25 * len(others) and metrics["auc"] >= 0.7
+
+
+def test_backtest_without_two_classes(spark, sf001):
+    laps = spark.read.parquet(f"{sf001}/labelled_laps.parquet")
+    for rows, p in ((laps.limit(0), None), (laps.withColumn("dnf_flag", F.lit(1)), 1.0)):
+        scored = backtest.score_unseen_vehicles(backtest.with_folds(rows), "dnf_flag", TrainingConfig(num_trees=2), ["speed_mean"])
+        assert {r.probability for r in scored.collect()} == ({p} if p else set())
