@@ -46,9 +46,20 @@ def word_units(text: str | None) -> np.ndarray:
 WORDS = Repeats(word_units, MATCH_WORDS, 8)
 
 
-def factor_blocks(found: list[bytes], docs: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(document, first word, end) of the factors of at least ``MATCH_WORDS`` words."""
-    split = [p.split() for p in found]
+def factor_blocks(distinct: list[bytes], which: np.ndarray, docs: np.ndarray,
+                  places: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(document, first word, end) of the factors of at least ``MATCH_WORDS`` words.
+
+    A segment with several copies is one factor as a whole; only those with one copy are parsed.
+    """
+    split = [p.split() for p in distinct]
+    copied = np.bincount(which, minlength=len(distinct)) > 1
+    for p, doc, place in zip(*(x[copied[which]].tolist() for x in (which, docs, places))):
+        yield doc, place, place + len(split[p])
+    copy = np.zeros(len(distinct), np.int64)
+    copy[which] = np.arange(len(which))
+    docs, places = docs[copy], places[copy]
+
     index: dict[bytes, int] = {}
     words = np.array([index.setdefault(w, len(index)) for p in split for w in p], np.int64)
     ends = np.cumsum([len(p) for p in split])
@@ -67,7 +78,7 @@ def factor_blocks(found: list[bytes], docs: np.ndarray, places: np.ndarray) -> I
     tail = np.append(head[1:], len(order)) - 1
     following[tail] = order[head]
     other[order] = following
-    elsewhere = np.nonzero(other != np.arange(n))[0]
+    elsewhere = np.nonzero((other != np.arange(n)) & ~np.repeat(copied, ends - starts)[:n])[0]
 
     bound = np.repeat(ends, ends - starts).tolist()
     text, twin = words.tolist(), other.tolist()

@@ -8,7 +8,9 @@ share one, and a run of them is a segment. The work then takes three steps:
 2. Documents cut out the segments of the anchors that are left.
 3. Segments are gathered by anchor, and a resolver decides which of their windows are repeats.
 
-What is gathered in one place depends on the number of groups, which grows with the text.
+What is gathered in one place depends on the number of groups, which grows with the text. Equal segments are put
+together before they are sent and again where they arrive, so a passage that very many documents share is there
+once, with a document number and a place for each copy.
 """
 
 from __future__ import annotations
@@ -142,12 +144,13 @@ def _row(schema: list[str], *values) -> pa.RecordBatch:
 
 
 def repeated_spans(docs: DataFrame, kind: Repeats, cut: Callable[[str, np.ndarray, np.ndarray], list[bytes]],
-                   resolve: Callable[[list[bytes], np.ndarray, np.ndarray], Iterator[tuple[int, int, int]]]) -> DataFrame:
+                   resolve: Callable[[list[bytes], np.ndarray, np.ndarray, np.ndarray],
+                                     Iterator[tuple[int, int, int]]]) -> DataFrame:
     """(doc_id, spans) where ``spans`` packs (first, end) units, one row or more for each document with repeats.
 
     ``docs`` has doc_id and text. ``cut`` returns the segments that start at the given windows and hold the given
-    numbers of them. ``resolve`` gets segments, their documents and their places, and yields (document, first
-    unit, end) of repeats.
+    numbers of them. ``resolve`` gets the distinct segments and, for each copy, the segment's number, the document
+    and the place. It yields (document, first unit, end) of repeats.
     """
     ship_library(docs.sparkSession)
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -184,7 +187,7 @@ def repeated_spans(docs: DataFrame, kind: Repeats, cut: Callable[[str, np.ndarra
                   .groupBy("part").applyInArrow(shared, "doc_id long, firsts binary")
                   .groupBy("doc_id").agg(F.collect_list("firsts").alias("firsts")))
 
-    piece_fields = ["part", "docs", "firsts", "sizes", "pieces"]
+    piece_fields = ["part", "docs", "firsts", "which", "sizes", "pieces"]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _chunks(batches):
@@ -200,23 +203,29 @@ def repeated_spans(docs: DataFrame, kind: Repeats, cut: Callable[[str, np.ndarra
             doc, place = np.concatenate(ids), np.concatenate(places)
             part = spread(key) % np.uint64(groups * SEGMENT_GROUPS)
             for g, rows in _by_group(part.astype(np.int64)):
-                mine = [found[i] for i in rows]
-                yield _row(piece_fields, g, _pack(doc[rows]), _pack(place[rows]),
-                           _pack(np.array([len(p) for p in mine], np.int32)),
-                           zstandard.ZstdCompressor(3).compress(b"".join(mine)))
+                distinct: dict[bytes, int] = {}
+                which = np.array([distinct.setdefault(found[i], len(distinct)) for i in rows], np.int32)
+                yield _row(piece_fields, g, _pack(doc[rows]), _pack(place[rows]), _pack(which),
+                           _pack(np.array([len(p) for p in distinct], np.int32)),
+                           zstandard.ZstdCompressor(3).compress(b"".join(distinct)))
 
     def resolved(t: pa.Table) -> pa.Table:
-        doc, place, size = (_unpack(t[c], k) for c, k in (("docs", np.int64), ("firsts", np.int64), ("sizes", np.int32)))
-        data = b"".join(zstandard.ZstdDecompressor().decompress(x.as_py()) for x in t["pieces"])
-        ends = np.cumsum(size, dtype=np.int64)
+        unpack = zstandard.ZstdDecompressor().decompress
+        distinct: dict[bytes, int] = {}
+        which = []
+        for sizes, pieces, numbers in zip(t["sizes"], t["pieces"], t["which"]):
+            size, data = np.frombuffer(unpack(sizes.as_py()), np.int32), unpack(pieces.as_py())
+            here = [distinct.setdefault(data[e - s:e], len(distinct)) for s, e in zip(size.tolist(), np.cumsum(size).tolist())]
+            which.append(np.array(here)[np.frombuffer(unpack(numbers.as_py()), np.int32)])
+        doc, place = _unpack(t["docs"], np.int64), _unpack(t["firsts"], np.int64)
         found: dict[int, list[tuple[int, int]]] = {}
-        for d, first, end in resolve([data[e - s:e] for s, e in zip(size.tolist(), ends.tolist())], doc, place):
+        for d, first, end in resolve(list(distinct), np.concatenate(which), doc, place):
             found.setdefault(int(d), []).append((first, end))
         return pa.table({"doc_id": pa.array(found.keys(), pa.int64()),
                          "spans": pa.array([np.array(s, np.int32).tobytes() for s in found.values()], pa.binary())})
 
     return (packed_texts(texts).join(candidates, "doc_id")
-            .mapInArrow(pieces, "part long, docs binary, firsts binary, sizes binary, pieces binary")
+            .mapInArrow(pieces, "part long, docs binary, firsts binary, which binary, sizes binary, pieces binary")
             .groupBy("part").applyInArrow(resolved, spans_schema))
 
 

@@ -97,11 +97,9 @@ def prefix_borders(letters: np.ndarray, order: np.ndarray, length: int) -> np.nd
     return border[:n]
 
 
-def earlier_copies(found: list[bytes], docs: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int, int]]:
+def earlier_copies(distinct: list[bytes], which: np.ndarray, docs: np.ndarray,
+                   places: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """(document, first byte, end) of the bytes under windows that also start in a document with a smaller id."""
-    index: dict[bytes, int] = {}
-    which = np.array([index.setdefault(p, len(index)) for p in found])
-    distinct = list(index)
     owner = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(owner, which, docs)
 
