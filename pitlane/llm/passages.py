@@ -43,22 +43,33 @@ def word_units(text: str | None) -> np.ndarray:
     return (sums[ends] - sums[starts]) * np.cumprod(back)[starts]
 
 
-WORDS = Repeats(word_units, MATCH_WORDS, 8)
+def first_two(which: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """True for two copies of each segment, enough to show that it is repeated."""
+    order = np.argsort(which, kind="stable")
+    sent = np.ones(len(which), bool)
+    sent[order[2:][which[order[2:]] == which[order[:-2]]]] = False
+    return sent
 
 
-def factor_blocks(distinct: list[bytes], which: np.ndarray, docs: np.ndarray,
+WORDS = Repeats(word_units, MATCH_WORDS, 8, first_two)
+
+
+def factor_blocks(distinct: list[bytes], alone: np.ndarray, which: np.ndarray, docs: np.ndarray,
                   places: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """(document, first word, end) of the factors of at least ``MATCH_WORDS`` words.
 
-    A segment with several copies is one factor as a whole; only those with one copy are parsed.
+    A segment with several copies is one factor as a whole. The others are parsed, against all that share an anchor.
     """
-    split = [p.split() for p in distinct]
     copied = np.bincount(which, minlength=len(distinct)) > 1
     for p, doc, place in zip(*(x[copied[which]].tolist() for x in (which, docs, places))):
-        yield doc, place, place + len(split[p])
+        yield doc, place, place + distinct[p].count(b" ")
+    blocks = np.nonzero(~(copied & alone))[0]
+    if not len(blocks):
+        return
     copy = np.zeros(len(distinct), np.int64)
     copy[which] = np.arange(len(which))
-    docs, places = docs[copy], places[copy]
+    copied, docs, places = copied[blocks], docs[copy[blocks]], places[copy[blocks]]
+    split = [distinct[p].split() for p in blocks.tolist()]
 
     index: dict[bytes, int] = {}
     words = np.array([index.setdefault(w, len(index)) for p in split for w in p], np.int64)

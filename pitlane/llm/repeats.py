@@ -8,9 +8,9 @@ share one, and a run of them is a segment. The work then takes three steps:
 2. Documents cut out the segments of the anchors that are left.
 3. Segments are gathered by anchor, and a resolver decides which of their windows are repeats.
 
-What is gathered in one place depends on the number of groups, which grows with the text. Equal segments are put
-together before they are sent and again where they arrive, so a passage that very many documents share is there
-once, with a document number and a place for each copy.
+What is gathered in one place depends on the number of groups, which grows with the text. A passage that very many
+documents share doesn't fill its group either: each batch of texts sends an anchor once, and of equal segments only
+the copies that can matter to other batches. What it can settle by itself it passes on as it is.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ class Repeats:
     units: Callable[[str | None], np.ndarray]  # one number per unit
     window: int
     gram: int
+    open_copies: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    """Which copies to send, from the segment and document of each copy in a batch; all others are repeats as a whole."""
 
     @property
     def most(self) -> int:
@@ -105,7 +107,7 @@ def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """(group, rows) with rows in their order."""
     order = np.argsort(group, kind="stable")
-    cuts = np.nonzero(np.diff(group[order], prepend=-1))[0]
+    cuts = np.nonzero(np.diff(group[order], prepend=group[order[:1]] - 1))[0]
     for a, b in zip(cuts, [*cuts[1:], len(order)]):
         yield int(group[order[a]]), order[a:b]
 
@@ -139,18 +141,31 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = end
 
 
+def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key, whether it occurs more than once, and whether this is the one place that stands for all."""
+    order = np.argsort(keys)
+    same = np.diff(keys[order]) == 0
+    twice, one = np.zeros(len(keys), bool), np.ones(len(keys), bool)
+    twice[order[1:][same]] = twice[order[:-1][same]] = True
+    one[order[1:][same]] = False
+    return twice, one
+
+
 def _row(schema: list[str], *values) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([v]) for v in values], schema)
+    """A batch of one row: the number of a group and packed arrays."""
+    kinds = [pa.int64(), *[pa.binary()] * (len(schema) - 1)]
+    return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], schema)
 
 
 def repeated_spans(docs: DataFrame, kind: Repeats, cut: Callable[[str, np.ndarray, np.ndarray], list[bytes]],
-                   resolve: Callable[[list[bytes], np.ndarray, np.ndarray, np.ndarray],
+                   resolve: Callable[[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray],
                                      Iterator[tuple[int, int, int]]]) -> DataFrame:
     """(doc_id, spans) where ``spans`` packs (first, end) units, one row or more for each document with repeats.
 
     ``docs`` has doc_id and text. ``cut`` returns the segments that start at the given windows and hold the given
-    numbers of them. ``resolve`` gets the distinct segments and, for each copy, the segment's number, the document
-    and the place. It yields (document, first unit, end) of repeats.
+    numbers of them. ``resolve`` gets the distinct segments, whether each is the only one with its anchor (so that no
+    other holds any of its windows) and, for each copy, the segment's number, the document and the place. It yields
+    (document, first unit, end) of repeats.
     """
     ship_library(docs.sparkSession)
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -160,72 +175,104 @@ def repeated_spans(docs: DataFrame, kind: Repeats, cut: Callable[[str, np.ndarra
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _chunks(batches):
             found = [segments(kind.units(t.as_py()), kind) for t in b.column(1)]
-            # A segment whose gram recurs may repeat itself, so it counts twice.
-            times = 1 + np.concatenate([f[3] for f in found])
-            key = np.repeat(np.concatenate([f[0] for f in found]), times)
-            doc = np.repeat(np.repeat(b.column(0).to_numpy(zero_copy_only=False), [len(f[0]) for f in found]), times)
-            first = np.repeat(np.concatenate([f[1] for f in found]), times).astype(np.int32)
+            key, first, _, recurs = (np.concatenate(f) for f in zip(*found))
+            ids = b.column(0).to_numpy(zero_copy_only=False)
+            doc, first = np.repeat(ids, [len(f[0]) for f in found]), first.astype(np.int32)
+            twice, one = _repeated(key)
+            # Segments with a partner in this batch; one whose gram recurs may repeat itself.
+            known = twice | recurs
+            yield _row(anchor_fields, groups + int(ids[0]) % groups, None, _pack(doc[known]), _pack(first[known]))
+            # The others are for the groups to find; below zero, a place only stands there as a partner.
+            key, doc, first = key[one], doc[one], np.where(known, ~first, first)[one]
             for g, rows in _by_group((key % np.uint64(groups)).astype(np.int64)):
                 # Within a group 32 bits tell anchors apart; a chance match only costs a look at the text.
                 yield _row(anchor_fields, g, _pack((key[rows] >> np.uint64(32)).astype(np.uint32)),
                            _pack(doc[rows]), _pack(first[rows]))
 
     def shared(t: pa.Table) -> pa.Table:
-        key, doc, first = _unpack(t["anchors"], np.uint32), _unpack(t["docs"], np.int64), _unpack(t["firsts"], np.int32)
-        order = np.argsort(key, kind="stable")
-        same = np.diff(key[order]) == 0
-        twice = np.zeros(len(order), bool)
-        twice[1:] |= same
-        twice[:-1] |= same
-        kept = order[twice]
-        out = [(int(doc[kept[rows[0]]]), first[kept[rows]].tobytes()) for _, rows in _by_group(doc[kept])]
-        return pa.table({"doc_id": pa.array([o[0] for o in out], pa.int64()),
-                         "firsts": pa.array([o[1] for o in out], pa.binary())})
+        doc, first = _unpack(t["docs"], np.int64), _unpack(t["firsts"], np.int32)
+        if t["anchors"].null_count:
+            order = np.argsort(doc, kind="stable")
+            doc, first = doc[order], first[order]
+            starts = np.nonzero(np.diff(doc, prepend=doc[:1] - 1))[0]
+        else:
+            # One row for each place, as a document's places are spread over more groups the larger the input is.
+            found = _repeated(_unpack(t["anchors"], np.uint32))[0] & (first >= 0)
+            doc, first = doc[found], first[found]
+            starts = np.arange(len(doc))
+        offsets = (np.append(starts, len(doc)) * first.itemsize).astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(first)])
+        return pa.table({"doc_id": doc[starts], "firsts": packed})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null and doc_id is not null")
     candidates = (texts.mapInArrow(anchors, "part long, anchors binary, docs binary, firsts binary")
                   .groupBy("part").applyInArrow(shared, "doc_id long, firsts binary")
                   .groupBy("doc_id").agg(F.collect_list("firsts").alias("firsts")))
 
-    piece_fields = ["part", "docs", "firsts", "which", "sizes", "pieces"]
+    piece_fields = ["part", "docs", "firsts", "ends", "which", "anchors", "sizes", "pieces"]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _chunks(batches):
-            keys, ids, places, found = [], [], [], []
+            keys, ids, places, lengths, found = [], [], [], [], []
             for doc, text, firsts in zip(b.column(0), unpacked(b.column(1)), b.column(2)):
                 key, first, count, _ = segments(kind.units(text), kind)
                 at = np.searchsorted(first, np.unique(np.frombuffer(b"".join(firsts.as_py()), np.int32)))
+                at = at[at < len(first)]  # another row with this id may have a longer text
                 keys.append(key[at])
                 places.append(first[at])
+                lengths.append(count[at] + kind.window - 1)
                 ids.append(np.full(len(at), doc.as_py()))
                 found += cut(text, first[at], count[at])
-            key = np.concatenate(keys)
-            doc, place = np.concatenate(ids), np.concatenate(places)
+            key, doc, place = np.concatenate(keys), np.concatenate(ids), np.concatenate(places)
+            settled = np.zeros(len(key), bool)
             part = spread(key) % np.uint64(groups * SEGMENT_GROUPS)
             for g, rows in _by_group(part.astype(np.int64)):
                 distinct: dict[bytes, int] = {}
-                which = np.array([distinct.setdefault(found[i], len(distinct)) for i in rows], np.int32)
-                yield _row(piece_fields, g, _pack(doc[rows]), _pack(place[rows]), _pack(which),
+                which = np.array([distinct.setdefault(found[i], len(distinct)) for i in rows.tolist()], np.int32)
+                anchor = np.zeros(len(distinct), np.uint32)
+                anchor[which] = key[rows] >> np.uint64(32)
+                sent = kind.open_copies(which, doc[rows])
+                settled[rows[~sent]] = True
+                rows = rows[sent]
+                yield _row(piece_fields, g, _pack(doc[rows]), _pack(place[rows]), None, _pack(which[sent]), _pack(anchor),
                            _pack(np.array([len(p) for p in distinct], np.int32)),
                            zstandard.ZstdCompressor(3).compress(b"".join(distinct)))
-
-    def resolved(t: pa.Table) -> pa.Table:
+            if settled.any():
+                doc, place, end = doc[settled], place[settled], (place + np.concatenate(lengths))[settled]
+                # Neighbours overlap or touch, so a copied document becomes one span.
+                new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (place[1:] > end[:-1]) | (place[1:] < place[:-1])])
+                last = np.append(new[1:], True)
+                yield _row(piece_fields, groups * SEGMENT_GROUPS + int(doc[0]) % groups, _pack(doc[new]), _pack(place[new]),
+                           _pack(end[last]), None, None, None, None)
+
+    def repeats(t: pa.Table) -> Iterator[tuple[int, int, int]]:
+        doc, place = _unpack(t["docs"], np.int64), _unpack(t["firsts"], np.int64)
+        if not t["ends"].null_count:
+            yield from zip(doc.tolist(), place.tolist(), _unpack(t["ends"], np.int64).tolist())
+            return
         unpack = zstandard.ZstdDecompressor().decompress
         distinct: dict[bytes, int] = {}
-        which = []
-        for sizes, pieces, numbers in zip(t["sizes"], t["pieces"], t["which"]):
+        which, numbers = [], []
+        for sizes, pieces, copies in zip(t["sizes"], t["pieces"], t["which"]):
             size, data = np.frombuffer(unpack(sizes.as_py()), np.int32), unpack(pieces.as_py())
-            here = [distinct.setdefault(data[e - s:e], len(distinct)) for s, e in zip(size.tolist(), np.cumsum(size).tolist())]
-            which.append(np.array(here)[np.frombuffer(unpack(numbers.as_py()), np.int32)])
-        doc, place = _unpack(t["docs"], np.int64), _unpack(t["firsts"], np.int64)
+            here = np.array([distinct.setdefault(data[e - s:e], len(distinct))
+                             for s, e in zip(size.tolist(), np.cumsum(size).tolist())])
+            numbers.append(here)
+            which.append(here[np.frombuffer(unpack(copies.as_py()), np.int32)])
+        anchor = np.zeros(len(distinct), np.uint32)
+        anchor[np.concatenate(numbers)] = _unpack(t["anchors"], np.uint32)
+        yield from resolve(list(distinct), ~_repeated(anchor)[0], np.concatenate(which), doc, place)
+
+    def resolved(t: pa.Table) -> pa.Table:
         found: dict[int, list[tuple[int, int]]] = {}
-        for d, first, end in resolve(list(distinct), np.concatenate(which), doc, place):
+        for d, first, end in repeats(t):
             found.setdefault(int(d), []).append((first, end))
         return pa.table({"doc_id": pa.array(found.keys(), pa.int64()),
                          "spans": pa.array([np.array(s, np.int32).tobytes() for s in found.values()], pa.binary())})
 
     return (packed_texts(texts).join(candidates, "doc_id")
-            .mapInArrow(pieces, "part long, docs binary, firsts binary, which binary, sizes binary, pieces binary")
+            .mapInArrow(pieces, "part long, docs binary, firsts binary, ends binary, which binary, "
+                        "anchors binary, sizes binary, pieces binary")
             .groupBy("part").applyInArrow(resolved, spans_schema))
 
 

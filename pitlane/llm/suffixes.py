@@ -30,7 +30,14 @@ def byte_units(text: str | None) -> np.ndarray:
     return np.frombuffer(encoded(text), np.uint8)
 
 
-BYTES = Repeats(byte_units, MATCH_BYTES, 24)
+def first_owners(which: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """True for the copies in the document with the smallest id; every later document loses its copy."""
+    least = np.full(which.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, which, docs)
+    return docs == least[which]
+
+
+BYTES = Repeats(byte_units, MATCH_BYTES, 24, first_owners)
 
 
 def suffix_array(letters: np.ndarray) -> np.ndarray:
@@ -97,32 +104,39 @@ def prefix_borders(letters: np.ndarray, order: np.ndarray, length: int) -> np.nd
     return border[:n]
 
 
-def earlier_copies(distinct: list[bytes], which: np.ndarray, docs: np.ndarray,
-                   places: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(document, first byte, end) of the bytes under windows that also start in a document with a smaller id."""
-    owner = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(owner, which, docs)
-
-    data = np.frombuffer(b"\xff".join(distinct) + b"\xff", np.uint8)  # no UTF-8 text has byte 255
+def _owned_before(pieces: list[bytes], owner: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(piece, first byte, end) of the bytes under windows that a piece with a smaller owner holds too."""
+    data = np.frombuffer(b"\xff".join(pieces) + b"\xff", np.uint8)  # no UTF-8 text has byte 255
     letters = np.where(data == 255, 0, data + 1).astype(np.uint8)
     order = suffix_array(letters)
     group = np.cumsum(prefix_borders(letters, order, MATCH_BYTES)) - 1
-    sizes = np.array([len(p) + 1 for p in distinct])
+    sizes = np.array([len(p) + 1 for p in pieces])
     starts = np.cumsum(sizes) - sizes
-    piece = np.repeat(np.arange(len(distinct)), sizes)
+    piece = np.repeat(np.arange(len(pieces)), sizes)
     least = np.full(group[-1] + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, group, owner[piece[order]])
     earliest = np.empty(len(letters), np.int64)
     earliest[order] = least[group]
 
-    # The first owner of a piece loses what others had before; every later document loses all of it.
-    runs: dict[int, list[tuple[int, int]]] = {}
     lost = earliest < owner[piece]
     lost[starts[:, None] + sizes[:, None] - 1 - np.arange(MATCH_BYTES)] = False
     edge = np.diff(np.concatenate([[0], lost, [0]]).astype(np.int8))
     for a, b in zip(np.nonzero(edge == 1)[0].tolist(), np.nonzero(edge == -1)[0].tolist()):
         p = int(piece[a])
-        runs.setdefault(p, []).append((a - int(starts[p]), b - int(starts[p]) + MATCH_BYTES - 1))
+        yield p, a - int(starts[p]), b - int(starts[p]) + MATCH_BYTES - 1
+
+
+def earlier_copies(distinct: list[bytes], alone: np.ndarray, which: np.ndarray, docs: np.ndarray,
+                   places: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(document, first byte, end) of the bytes under windows that also start in a document with a smaller id."""
+    owner = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(owner, which, docs)
+    # The first owner of a piece loses what others had before; every later document loses all of it.
+    runs: dict[int, list[tuple[int, int]]] = {}
+    if not alone.all():
+        several = np.nonzero(~alone)[0]
+        for p, a, b in _owned_before([distinct[p] for p in several.tolist()], owner[several]):
+            runs.setdefault(int(several[p]), []).append((a, b))
     for p, doc, place, first in zip(which.tolist(), docs.tolist(), places.tolist(), owner[which].tolist()):
         if doc > first:
             yield doc, place, place + len(distinct[p])
