@@ -19,6 +19,9 @@ from pitlane.llm.text import stored
 
 # Runs of 16 or more characters that keys, tokens, addresses and checksums are written with.
 CANDIDATE = r"[A-Za-z0-9_+/=.@:~-]{16,}"
+# A name and its sign at the start of such a run, as in KEY=value; a value or the slashes of an address follow it.
+NAME = r"^[A-Za-z_][A-Za-z0-9_.-]*[=:]+(?=[^=:])(?!//)"
+ASSIGNED = r"[=:]\s*[\"'`]?\z"
 SECRET_WORDS = r"(?i)(secret|token|passw|pwd|api.?key|access.?key|private|credential|auth|bearer)"
 HARMLESS_WORDS = r"(?i)(commit|sha\d*|md5|checksum|digest|hash|revision|uuid|guid|version|order|invoice|isbn|id\b|http|mail)"
 TEST_PATHS = r"(?i)(test|example|sample|mock|fixture|doc)"
@@ -34,10 +37,21 @@ def _without(c: Column, pattern: str) -> Column:
     return F.length(F.regexp_replace(c, pattern, ""))
 
 
+def _name(found: Column, before: Column) -> Column:
+    """The part of a match that names its value. After a sign of its own, as in ``key = "a:b"``, a match is all value."""
+    return F.when(before.rlike(ASSIGNED), "").otherwise(F.regexp_extract(found, NAME, 0))
+
+
+def _tail(piece: Column) -> Column:
+    return F.right(piece, F.lit(CONTEXT_CHARS))
+
+
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     path_col: str | None = "source") -> DataFrame:
     """One row per candidate: doc_id, place (counted in the text), candidate, before (the text just ahead) and path.
 
+    In ``KEY=value`` only the value is the candidate; the name and its sign belong to the text ahead.
+
     The pieces between candidates are what the same pattern splits the text into, so a text is read once and its
     pieces never grow with the number of candidates. Null texts have none.
     """
@@ -45,9 +59,11 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = docs.where(F.col(text_col).rlike(CANDIDATE)).select(
         F.col(id_col).alias("doc_id"), path.alias("path"),
         F.regexp_extract_all(text_col, F.lit(CANDIDATE), 0).alias("found"),
-        F.transform(F.split(text_col, CANDIDATE), lambda p: F.right(p, F.lit(CONTEXT_CHARS))).alias("before"))
+        F.transform(F.split(text_col, CANDIDATE), _tail).alias("before"))
     each = found.select("doc_id", "path", F.posexplode(F.arrays_zip("found", "before")).alias("place", "x"))
-    return (each.select("doc_id", "place", F.col("x.found").alias("candidate"), F.col("x.before").alias("before"), "path")
+    named = each.withColumn("name", _name(F.col("x.found"), F.col("x.before")))
+    return (named.select("doc_id", "place", F.expr("substring(x.found, length(name) + 1)").alias("candidate"),
+                         F.concat("x.before", "name").alias("before"), "path")
             .where(F.col("candidate").rlike("[0-9]")))
 
 
@@ -66,7 +82,7 @@ def describe_candidates(found: DataFrame) -> DataFrame:
         (1 - _without(c, "[0-9a-fA-F]") / size).alias("hex_share"),
         (1 - _without(c, "[^A-Za-z0-9]") / size).alias("mark_share"), (spoken / size).alias("word_share"),
         flag(before.rlike(SECRET_WORDS)).alias("secret_word"), flag(before.rlike(HARMLESS_WORDS)).alias("harmless_word"),
-        flag(before.rlike(r"[=:]\s*[\"']?$")).alias("assigned"), flag(F.col("path").rlike(TEST_PATHS)).alias("test_path"))
+        flag(before.rlike(ASSIGNED)).alias("assigned"), flag(F.col("path").rlike(TEST_PATHS)).alias("test_path"))
 
 
 def label_by_form(found: DataFrame) -> DataFrame:
@@ -123,9 +139,10 @@ def redact_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFr
         F.col("doc_id").alias("secret_doc"), "place").distinct(), "secrets")
     places = secrets.groupBy("secret_doc").agg(F.sort_array(F.collect_list("place")).alias("places"))
     pieces, found = F.split("text", CANDIDATE, -1), F.regexp_extract_all("text", F.lit(CANDIDATE), 0)
-    hidden = F.transform(found, lambda c, i: F.when(F.array_contains("places", i), REDACTED).otherwise(c))
-    rebuilt = F.array_join(F.transform(F.arrays_zip(pieces.alias("p"), hidden.alias("h")),
-                                       lambda x: F.concat(x["p"], F.coalesce(x["h"], F.lit("")))), "")
+    hidden = lambda x: F.concat(_name(x["f"], _tail(x["p"])), F.lit(REDACTED))
+    rebuilt = F.array_join(F.transform(
+        F.arrays_zip(pieces.alias("p"), found.alias("f")),
+        lambda x, i: F.concat(x["p"], F.when(F.array_contains("places", i), hidden(x)).otherwise(F.coalesce(x["f"], F.lit(""))))), "")
     joined = docs.join(places, F.col("doc_id").eqNullSafe(F.col("secret_doc")), "left")
     text = F.when(F.col("places").isNull(), F.col("text")).otherwise(rebuilt)
     return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
