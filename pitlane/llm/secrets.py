@@ -1,6 +1,7 @@
 """Secret scanning: pattern candidates, and a random forest that removes false findings.
 
-Candidates are long unbroken runs of key characters that hold a digit. Each gets its length, how often the kind
+Candidates are values assigned to a name that speaks of secrets, logins inside addresses, and long unbroken runs of
+key characters that hold a digit or follow a word about secrets. Each gets its length, how often the kind
 of character changes along it, its mix of characters, how much of it the corpus's own words cover, the file path
 or source it came from and the words before it. A random forest trained on labelled findings decides which are
 secrets. Everything runs as column expressions and MLlib stages.
@@ -17,11 +18,31 @@ from pyspark.sql import functions as F
 
 from pitlane.llm.text import stored
 
-# Runs of 16 or more characters that keys, tokens, addresses and checksums are written with.
-CANDIDATE = r"[A-Za-z0-9_+/=.@:~-]{16,}"
+# A name that speaks of passwords or other secrets, with its sign, as far as the value or its quotation mark.
+PASSWORD = r"(?i:passw|pass(?:phrase|code)|pwd|_pass(?![a-z]))"
+SECRET_NAME = (r"(?=[AaBbCcPpSsTt][AaCcEeOoPpRrUuWw])(?i:secret(?!ar)|pass(?:w|phrase|code|(?![a-z]))|pwd|token(?!i[sz])|api.?key|access.?key|private|credential"
+               r"|auth(?!or(?!i[sz])|en)|bearer)")
+SIGN = (r"[A-Za-z0-9_.-]{0,40}+[\\\"'`\])]{0,4}[ \t]{0,20}(?:=>|:=|={1,3}|:(?!:|//))[ \t]{0,20}"
+        r"(?i:(?:bearer|basic|token|digest)[ \t]+)?")
+# Quoted values reach to their closing mark. Others end at white space, at the next name=, and before closing marks.
+VALUE = (r"(?:\\\"[^\"\\\n]++|\"(?:[^\"\\\n]|\\.)++(?=\")|'(?:[^'\\\n]|\\.)++(?=')|`[^`\n]++(?=`)"
+         r"|[\"'`]?(?:(?![\"'`,;.)}\]]{0,5}(?:\s|\z)|[\"'`][^A-Za-z0-9]|</?[A-Za-z]|[&,;][A-Za-z_][A-Za-z0-9_.-]{0,40}=)\S)++)")
+# The user and password, or the key, between the slashes of an address and its @.
+LOGIN = r"://(?:[^\s/?#@:\"<>]{0,200}:[^\s/?\"<>]{1,2000}|[^\s/?#@:\"<>]{1,2000})(?=@)"
+# Other runs of 16 or more characters that keys, tokens, addresses and checksums are written with.
+RUN = "[A-Za-z0-9_+/=.@:~-]"
+CANDIDATE = (f"{SECRET_NAME}{SIGN}{VALUE}|{LOGIN}"
+             f"|(?={RUN}{{16}})(?:(?!{SECRET_NAME}{SIGN}{VALUE}|{LOGIN}){RUN}){{16,}}+")
+SECRET_START = rf"^(?:{SECRET_NAME}{SIGN}(?:\\?[\"'`])?|://(?:[^\s/?#@:\"<>]*:)?)"
 # A name and its sign at the start of such a run, as in KEY=value; a value or the slashes of an address follow it.
 NAME = r"^[A-Za-z_][A-Za-z0-9_.-]*[=:]+(?=[^=:])(?!//)"
 ASSIGNED = r"[=:]\s*[\"'`]?\z"
+TO_SECRET, TO_PASSWORD = (rf"{name}{SIGN}(?:\\?[\"'`])?\z" for name in (SECRET_NAME, PASSWORD))
+IN_LOGIN, AS_LOGIN = r"://[^\s/?#@:\"<>]*:\z", r"://\z"
+# Names about a secret rather than of one, and values that stand for one: switches, references and calls.
+ABOUT_SECRET = r"(?i)(?:url|uri|type|name|count|limit|length|size|path|file|expir[a-z]*|ttl|id)[\"'`\])]*\s*[=:]+>?\s*[\"'`]?\z"
+NO_VALUE = (r"^(?:(?i:true|false|null|none|nil|undefined|yes|no|required|optional)|[*.]+|[xX]+|<[^>]*>?|\$?\{.*|\$[A-Z_]+|[$%]\(.*"
+            r"|[a-z_]+\.[A-Za-z0-9_.]+[(\[].*|get[A-Za-z_]*\(.*)$")
 SECRET_WORDS = r"(?i)(secret|token|passw|pwd|api.?key|access.?key|private|credential|auth|bearer)"
 HARMLESS_WORDS = r"(?i)(commit|sha\d*|md5|checksum|digest|hash|revision|uuid|guid|version|order|invoice|isbn|id\b|http|mail)"
 TEST_PATHS = r"(?i)(test|example|sample|mock|fixture|doc)"
@@ -38,8 +59,9 @@ def _without(c: Column, pattern: str) -> Column:
 
 
 def _name(found: Column, before: Column) -> Column:
-    """The part of a match that names its value. After a sign of its own, as in ``key = "a:b"``, a match is all value."""
-    return F.when(before.rlike(ASSIGNED), "").otherwise(F.regexp_extract(found, NAME, 0))
+    """The part of a match that names its value. After a sign of its own, as in ``key = "a:b"``, a run is all value."""
+    secret = F.regexp_extract(found, SECRET_START, 0)
+    return F.when(secret != "", secret).when(before.rlike(ASSIGNED), "").otherwise(F.regexp_extract(found, NAME, 0))
 
 
 def _tail(piece: Column) -> Column:
@@ -64,7 +86,11 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = each.withColumn("name", _name(F.col("x.found"), F.col("x.before")))
     return (named.select("doc_id", "place", F.expr("substring(x.found, length(name) + 1)").alias("candidate"),
                          F.concat("x.before", "name").alias("before"), "path")
-            .where(F.col("candidate").rlike("[0-9]")))
+            .where(F.col("candidate").rlike("[0-9]") | _speaks_of_secrets(F.col("before"))))
+
+
+def _speaks_of_secrets(before: Column) -> Column:
+    return before.rlike(SECRET_WORDS) | before.rlike(TO_SECRET) | before.rlike(IN_LOGIN) | before.rlike(AS_LOGIN)
 
 
 def describe_candidates(found: DataFrame) -> DataFrame:
@@ -81,21 +107,34 @@ def describe_candidates(found: DataFrame) -> DataFrame:
         (1 - _without(c, "[0-9]") / size).alias("digit_share"), (1 - _without(c, "[A-Z]") / size).alias("upper_share"),
         (1 - _without(c, "[0-9a-fA-F]") / size).alias("hex_share"),
         (1 - _without(c, "[^A-Za-z0-9]") / size).alias("mark_share"), (spoken / size).alias("word_share"),
-        flag(before.rlike(SECRET_WORDS)).alias("secret_word"), flag(before.rlike(HARMLESS_WORDS)).alias("harmless_word"),
+        flag(_speaks_of_secrets(before)).alias("secret_word"), flag(before.rlike(HARMLESS_WORDS)).alias("harmless_word"),
         flag(before.rlike(ASSIGNED)).alias("assigned"), flag(F.col("path").rlike(TEST_PATHS)).alias("test_path"))
 
 
-def label_by_form(found: DataFrame) -> DataFrame:
-    """Labelled findings for a corpus that has none: candidates whose form or context settles what they are.
+def label_of_form() -> Column:
+    """1 for candidates whose form or context shows a secret, 0 for harmless ones, null where neither settles it.
 
-    Keys assigned to a name that speaks of secrets are 1. Plain numbers, addresses, checksums named as such and
-    web links are 0. Candidates that neither rule settles stay out.
+    Passwords inside addresses and values assigned to a name that speaks of secrets are 1, whatever their length and
+    characters. Plain numbers, mail and web addresses, checksums named as such and references to a secret kept
+    elsewhere are 0. A lone word after a colon, as in ``the secret: patience``, is settled only for passwords.
     """
     c, before = F.col("candidate"), F.coalesce("before", F.lit(""))
-    harmless = (c.rlike(r"^[0-9.:/-]+$") | c.rlike(r"@[A-Za-z0-9-]+\.") | c.rlike("://")
-                | before.rlike(HARMLESS_WORDS) & ~before.rlike(SECRET_WORDS))
-    secret = ~harmless & before.rlike(SECRET_WORDS)
-    return found.withColumn("label", F.when(harmless, 0.0).when(secret, 1.0)).where("label is not null")
+    named = before.rlike(TO_SECRET) & ~before.rlike(ABOUT_SECRET)
+    lone_word = c.rlike(r"^\p{L}\p{Ll}*$") & before.rlike(r":[ \t]+\z")
+    long = (F.length(c) >= 16) & c.rlike("[0-9]")
+    return (F.when(before.rlike(IN_LOGIN), 1.0)
+            .when(before.rlike(AS_LOGIN), F.when(long, 1.0).when(c.rlike("^[a-z]+$"), 0.0))
+            .when(before.rlike(TO_SECRET) & c.rlike(NO_VALUE), 0.0)
+            .when(named & before.rlike(TO_PASSWORD), 1.0)
+            .when(c.rlike(r"^[0-9.:/-]+$") | c.rlike(r"@[A-Za-z0-9-]+\.") | c.rlike("://"), 0.0)
+            .when(named & ~lone_word, 1.0)
+            .when(before.rlike(HARMLESS_WORDS) & ~before.rlike(SECRET_WORDS), 0.0)
+            .when(before.rlike(SECRET_WORDS) & long, 1.0))
+
+
+def label_by_form(found: DataFrame) -> DataFrame:
+    """Labelled findings for a corpus that has none: the candidates that ``label_of_form`` settles."""
+    return found.withColumn("label", label_of_form()).where("label is not null")
 
 
 def train_secret_filter(labelled: DataFrame, max_findings: int = TRAINING_FINDINGS, seed: int = 5) -> PipelineModel:
@@ -125,12 +164,17 @@ def judge_candidates(found: DataFrame, model: PipelineModel | None) -> DataFrame
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """Every candidate of ``docs`` with its probability and verdict.
 
-    ``labelled`` holds reviewed findings; without it, those candidates are used whose form settles their label.
+    ``labelled`` holds reviewed findings. Without it, candidates whose form settles their label keep that label, and the
+    forest learns from them to judge the others.
     """
     found = stored(find_candidates(docs), "secret-candidates")
     examples = label_by_form(found) if labelled is None else labelled
     kinds = examples.select("label").distinct().count()
-    return judge_candidates(found, train_secret_filter(examples) if kinds == 2 else None)
+    judged = judge_candidates(found, train_secret_filter(examples) if kinds == 2 else None)
+    if labelled is not None:
+        return judged
+    return (judged.withColumn("probability", F.coalesce(label_of_form(), "probability"))
+            .withColumn("is_secret", F.col("probability") >= MIN_PROBABILITY))
 
 
 def redact_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
