@@ -31,17 +31,19 @@ STEM_LETTERS = 4
 MIN_TOXIC_DOCS = 3
 MIN_LOG_ODDS = 2.5
 EDIT_LETTERS = 5  # words of at least this length may be misspelled by one edit
+STEM_EDIT_LETTERS = 6  # and so may beginnings of this length, before their last letter
 CONTEXT_WORDS = 40
 TOXIC_SCORE = 0.7
 REMEMBERED_WORDS = 200_000
 
 
 class FuzzyTrie:
-    """Finds the lexicon entry a word matches: a whole word within one edit, or an entry ending in ``*`` as its beginning."""
+    """Finds the lexicon entry a word matches: a whole word within one edit, or an entry ending in ``*`` as its beginning or all of it."""
 
     def __init__(self, weights: dict[str, float]):
         self.nodes: list[dict[str, int]] = [{}]
-        self.ends: dict[int, tuple[float, bool, int]] = {}
+        self.ends: dict[int, tuple[float, int]] = {}
+        self.stems: dict[int, tuple[float, int]] = {}
         for term, weight in weights.items():
             stem, node = term.endswith("*"), 0
             for letter in term.rstrip("*"):
@@ -49,45 +51,45 @@ class FuzzyTrie:
                     self.nodes[node][letter] = len(self.nodes)
                     self.nodes.append({})
                 node = self.nodes[node][letter]
-            edits = 1 if not stem and len(term) >= EDIT_LETTERS else 0
-            best = self.ends.get(node)
-            if best is None or weight > best[0]:
-                self.ends[node] = (weight, stem, edits)
+            edits = int(len(term) > STEM_EDIT_LETTERS if stem else len(term) >= EDIT_LETTERS)
+            (self.stems if stem else self.ends)[node] = (weight, edits)
         self.start = self._skip({(0, 0)})
-        self.steps: dict[tuple[frozenset, str], frozenset] = {}
+        self.steps: dict[tuple[frozenset, str], tuple[frozenset, list[tuple[bool, float]]]] = {}
         self.known: dict[str, tuple[float, bool] | None] = {}
 
     def _skip(self, states: set[tuple[int, int]]) -> frozenset:
         """Add the states reached when the word lacks the next letter of a term."""
         return frozenset(states | {(child, 1) for node, e in states if e == 0 for child in self.nodes[node].values()})
 
-    def _step(self, states: frozenset, letter: str) -> frozenset:
-        moved = set()
+    def _step(self, states: frozenset, letter: str) -> tuple[frozenset, list[tuple[bool, float]]]:
+        """The states after a letter, and the beginnings that end with it."""
+        moved, begun = set(), []
         for node, edits in states:
             if letter in self.nodes[node]:
-                moved.add((self.nodes[node][letter], edits))
+                child = self.nodes[node][letter]
+                moved.add((child, edits))
+                if child in self.stems and edits <= self.stems[child][1]:
+                    begun.append((edits == 0, self.stems[child][0]))
             if edits == 0:
                 moved.add((node, 1))
                 moved.update((child, 1) for child in self.nodes[node].values())
-        return self._skip(moved)
+        return self._skip(moved), begun
 
     def find(self, word: str) -> tuple[float, bool] | None:
         """(weight, exact) of the entry that fits best, or None."""
         if word in self.known:
             return self.known[word]
         states, found = self.start, []
-        for i, letter in enumerate(word):
+        for letter in word:
             key = (states, letter)
             if key not in self.steps:
                 self.steps[key] = self._step(states, letter)
-            states = self.steps[key]
+            states, begun = self.steps[key]
+            found += begun
             if not states:
                 break
-            if i + 1 < len(word):
-                found += [(True, self.ends[n][0]) for n, e in states if e == 0 and n in self.ends and self.ends[n][1]]
         else:
-            found += [(e == 0, self.ends[n][0]) for n, e in states
-                      if n in self.ends and not self.ends[n][1] and e <= self.ends[n][2]]
+            found += [(e == 0, self.ends[n][0]) for n, e in states if n in self.ends and e <= self.ends[n][1]]
         best = max(found, default=None)
         if len(self.known) >= REMEMBERED_WORDS:
             self.known.clear()
@@ -151,7 +153,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms = set()
             for w in set(WORD.findall((text.as_py() or "").lower())):
                 terms.add(w)
-                terms.update(w[:n] + "*" for n in range(STEM_LETTERS, min(len(w), 12)))
+                terms.update(w[:n] + "*" for n in range(STEM_LETTERS, min(len(w), 12) + 1))
             docs.update(terms)
             if label.as_py():
                 toxic.update(terms)
@@ -161,17 +163,33 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def choose_lexicon(counts: list[tuple[str, int, int]], n_docs: int, n_toxic: int) -> dict[str, float]:
-    """Terms with the strongest evidence, weighted by log odds; of related beginnings and words only the best stays."""
+    """Terms with the strongest evidence, weighted by log odds.
+
+    A term stays out if a chosen beginning matches it. A beginning also needs evidence besides the chosen terms that
+    start with it, or it would only repeat them.
+    """
+    def log_odds(docs: int, toxic: int) -> float:
+        return math.log((toxic + 0.5) / (n_toxic + 1)) - math.log((docs - toxic + 0.5) / (n_docs - n_toxic + 1))
+
     scored = []
     for term, docs, toxic in counts:
-        odds = math.log((toxic + 0.5) / (n_toxic + 1)) - math.log((docs - toxic + 0.5) / (n_docs - n_toxic + 1))
         # A whole word explains a text better than the beginnings it shares with nothing else.
-        scored.append((toxic * odds * (1 if term.endswith("*") else 1.1), len(term), term, odds))
+        evidence = toxic * log_odds(docs, toxic) * (1 if term.endswith("*") else 1.1)
+        scored.append((evidence, len(term), term, docs, toxic))
     chosen: dict[str, float] = {}
-    for _, _, term, odds in sorted(scored, reverse=True):
+    clean_known, toxic_known = Counter(), Counter()
+    for _, _, term, docs, toxic in sorted(scored, reverse=True):
         bare = term.rstrip("*")
-        if len(chosen) < LEXICON_SIZE and not any(bare.startswith(c.rstrip("*")) or c.startswith(bare) for c in chosen):
-            chosen[term] = odds
+        starts = [bare[:n] for n in range(1, len(bare) + 1)]
+        if len(chosen) >= LEXICON_SIZE or any(s + "*" in chosen for s in starts):
+            continue
+        if term.endswith("*"):
+            more, clean = toxic - toxic_known[bare], max(0, docs - toxic - clean_known[bare])
+            if more < MIN_TOXIC_DOCS or log_odds(more + clean, more) < MIN_LOG_ODDS:
+                continue
+        chosen[term] = log_odds(docs, toxic)
+        clean_known.update(dict.fromkeys(starts, docs - toxic))
+        toxic_known.update(dict.fromkeys(starts, toxic))
     return chosen
 
 
