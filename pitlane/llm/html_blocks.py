@@ -26,9 +26,14 @@ TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9]*)"
                  r"((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)[^>]*>", re.S)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME_PART = re.compile(r"[a-z]+")
-UNSEEN = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "title", "math", "object"}
+UNSEEN = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "title", "annotation", "object"}
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
-             "span strike strong sub sup time tt u var wbr img br".split())
+             "span strike strong sub sup time tt u var wbr img br math".split())
+# Parts of formulas stand in the line like inline tags, but their texts are kept apart: 1/2 must not become 12.
+FORMULA = set("maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+              "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
+INLINE |= FORMULA
+IN_HEAD = {"html", "head", "base", "link", "meta"}  # besides tags whose text is never shown
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 # A new tag of the first kind ends an open one of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -55,7 +60,7 @@ def page_blocks(html: str | None) -> list[Block]:
     stack: list[tuple[str, tuple[str, ...]]] = []
     blocks: list[Block] = []
     pieces: list[tuple[str, bool]] = []
-    at, unseen = 0, ""
+    at, unseen, in_head = 0, "", False
 
     def close() -> None:
         text = " ".join(unescape("".join(p for p, _ in pieces)).split())
@@ -65,8 +70,18 @@ def page_blocks(html: str | None) -> list[Block]:
             blocks.append(Block(path, text, links / sum(len(p) for p, _ in pieces)))
         pieces.clear()
 
+    def leave_head() -> None:
+        """A head without an end tag ends at the first text or tag that cannot stand in it."""
+        nonlocal in_head
+        in_head = False
+        depth = next((i for i, (tag, _) in enumerate(stack) if tag == "head"), None)
+        if depth is not None:
+            del stack[depth:]
+
     for m in TAG.finditer(html):
         if m.start() > at and not unseen:
+            if in_head and not html[at:m.start()].isspace():
+                leave_head()
             pieces.append((html[at:m.start()], any(tag == "a" for tag, _ in stack)))
         at = m.end()
         if not m[2]:
@@ -78,8 +93,10 @@ def page_blocks(html: str | None) -> list[Block]:
         if tag in UNSEEN:
             unseen = "" if m[1] or m[3].endswith("/") else tag
             continue
+        if in_head and not m[1] and tag not in IN_HEAD:
+            leave_head()
         if tag in INLINE:
-            if tag == "br":
+            if tag == "br" or tag in FORMULA:
                 pieces.append((" ", False))
         else:
             close()
@@ -97,10 +114,13 @@ def page_blocks(html: str | None) -> list[Block]:
             for n in NAMES.findall(m[3]) if m[3] else ():
                 names += ["." + x for x in NAME_PART.findall("".join(n).lower())]
             stack.append((tag, tuple(names)))
+            in_head = in_head or tag == "head"
     if not unseen:
+        if in_head and html[at:].strip():
+            leave_head()
         pieces.append((html[at:], False))
     close()
-    return [b for b in blocks if "head" not in b.path]
+    return blocks
 
 
 @lru_cache(100_000)
