@@ -26,10 +26,10 @@ from pitlane.session import ship_library
 WORD = re.compile(r"[^\W_]+")
 QUOTED = re.compile(r'"[^"\n]{1,400}"|“[^”\n]{1,400}”|«[^»\n]{1,400}»|„[^“\n]{1,400}“')
 TRAINING_DOCS = 6000
-LEXICON_SIZE = 150
 STEM_LETTERS = 4
 MIN_TOXIC_DOCS = 3
 MIN_LOG_ODDS = 2.5
+MIN_SURPRISE = 24.0  # likelihood ratio statistic against an even spread over all documents: one in a million by chance
 EDIT_LETTERS = 5  # words of at least this length may be misspelled by one edit
 STEM_EDIT_LETTERS = 6  # and so may beginnings of this length, before their last letter
 CONTEXT_WORDS = 40
@@ -181,7 +181,7 @@ def choose_lexicon(counts: list[tuple[str, int, int]], n_docs: int, n_toxic: int
     for _, _, term, docs, toxic in sorted(scored, reverse=True):
         bare = term.rstrip("*")
         starts = [bare[:n] for n in range(1, len(bare) + 1)]
-        if len(chosen) >= LEXICON_SIZE or any(s + "*" in chosen for s in starts):
+        if any(s + "*" in chosen for s in starts):
             continue
         if term.endswith("*"):
             more, clean = toxic - toxic_known[bare], max(0, docs - toxic - clean_known[bare])
@@ -208,15 +208,21 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
                    max_docs: int = TRAINING_DOCS) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, toxic) and the texts of ``docs``.
 
-    At most ``max_docs`` labelled documents are used, those with the smallest hash of their id; ``usable``
-    limits which. Documents without a label or text are left out. Without labels every score is even.
+    At most ``max_docs`` labelled documents are used, half of them toxic if there are as many, those with the smallest
+    hash of their id; scores still follow the share of toxic labels. ``usable`` limits which. Documents without a label or text are left out. Without labels every score is even.
     """
     spark = docs.sparkSession
     ship_library(spark)
     labelled = labels.where("toxic is not null and doc_id is not null")
     labelled = labelled.where(usable) if usable is not None else labelled
-    picked = (labelled.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs))
+    labelled = labelled.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    all_docs, all_toxic = labelled.agg(F.count("*"), F.count_if(F.col("toxic") != 0)).first()
+    all_clean = all_docs - all_toxic
+    take_toxic = min(all_toxic, max(max_docs // 2, max_docs - all_clean))
+    take_clean = min(all_clean, max_docs - take_toxic)
+    order = F.xxhash64("doc_id"), "doc_id"
+    picked = (labelled.where("toxic <> 0").orderBy(*order).limit(take_toxic)
+              .union(labelled.where("toxic = 0").orderBy(*order).limit(take_clean)))
     sample = stored(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked), "doc_id")
                     .select("text", "toxic"), "toxicity-sample")
     n_docs, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -224,11 +230,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
         return ToxicityModel({}, [0.0] * 5, 0.0)
     counts = (sample.mapInArrow(_term_counts, "term string, docs long, toxic long").groupBy("term")
               .agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
-              .where(F.col("toxic") >= max(MIN_TOXIC_DOCS, n_toxic // 50)))
+              .where(F.col("toxic") >= MIN_TOXIC_DOCS))
     odds = (F.log((F.col("toxic") + 0.5) / (n_toxic + 1))
             - F.log((F.col("docs") - F.col("toxic") + 0.5) / (n_docs - n_toxic + 1)))
-    best = counts.where(odds >= MIN_LOG_ODDS).orderBy((odds * F.col("toxic")).desc(), "term").limit(20 * LEXICON_SIZE)
-    lexicon = choose_lexicon([tuple(r) for r in best.collect()], n_docs, n_toxic)
+    share, clean = (n_toxic + 0.5) / (n_docs + 1), F.col("docs") - F.col("toxic")
+    surprise = 2 * (F.col("toxic") * F.log(F.col("toxic") / (F.col("docs") * share))
+                    + F.when(clean > 0, clean * F.log(clean / (F.col("docs") * (1 - share)))).otherwise(0.0))
+    telling = counts.where((odds >= MIN_LOG_ODDS) & (surprise >= MIN_SURPRISE))
+    lexicon = choose_lexicon([tuple(r) for r in telling.collect()], n_docs, n_toxic)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = FuzzyTrie(lexicon)
@@ -239,6 +248,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
 
     rows = sample.mapInArrow(features, "x array<double>, toxic int").collect()
     weights, bias = _fit_logistic(np.array([r.x for r in rows]), np.array([r.toxic for r in rows], float))
+    if take_toxic and take_clean:
+        bias += math.log(all_toxic / all_clean) - math.log(take_toxic / take_clean)
     return ToxicityModel(lexicon, weights, bias)
 
 
