@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm import (decontamination, html_blocks, language, mixing, passages, quality, secrets, simhash, suffixes,
-                         toxicity)
+from pitlane.llm import (alignment, decontamination, html_blocks, language, mixing, passages, quality, secrets,
+                         simhash, suffixes, toxicity)
 from pitlane.llm.text import table
 
 
@@ -69,3 +73,15 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_blocks.extract_main_text(table(spark, data_dir, "pages"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token groups and links between a byte-level and a piece tokenizer for every document.
+
+    ``tokenizer_dir`` holds both tokenizers' files and defaults to the environment variable TOKENIZER_DIR.
+    """
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    found = alignment.align_tokenizers(
+        table(spark, data_dir, "documents"), (folder / "byte_bpe_50k.json").read_bytes(),
+        (folder / "piece_bpe_32k.model").read_bytes(), lambda groups: groups and hashlib.sha256(groups.encode()).hexdigest())
+    return found.withColumnRenamed("groups", "groups_sha256")
