@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm import (alignment, decontamination, html_blocks, language, mixing, passages, quality, secrets,
+from pitlane.llm import (alignment, decontamination, html_blocks, language, minhash, mixing, passages, quality, secrets,
                          simhash, suffixes, toxicity)
 from pitlane.llm.text import table
 
@@ -85,3 +85,8 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str |
         table(spark, data_dir, "documents"), (folder / "byte_bpe_50k.json").read_bytes(),
         (folder / "piece_bpe_32k.model").read_bytes(), lambda groups: groups and hashlib.sha256(groups.encode()).hexdigest())
     return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document, by the share of word shingles that two documents have in common."""
+    return minhash.near_duplicates(table(spark, data_dir, "documents"))
