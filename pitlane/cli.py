@@ -10,7 +10,7 @@
     python -m pitlane publish --data DIR --snapshot PATH [--model MODEL]
 
 ``--data`` is a folder with one Parquet table per name (``labelled_laps``,
-``telemetry_raw``, ...); ``--dataset`` is one per-lap table, Parquet or CSV.
+``telemetry_raw``, ...), where ``ingest`` also takes CSV feeds; ``--dataset`` is one per-lap table, Parquet or CSV.
 """
 
 from __future__ import annotations
@@ -64,12 +64,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session("pitlane-" + args.command)
     if args.command == "ingest":
         from pitlane.plans import ingest_jobs
-        from pitlane.sources.tables import write_table
 
-        # Partitioned by event, so readers of one race prune the others.
-        write_table(ingest_jobs.lap_features(spark, args.data, lap_source=args.lap_source), args.output,
-                    partition_by=["meta_event"])
-        print(json.dumps({"written": args.output}))
+        counts = ingest_jobs.ingest_race(spark, args.data, args.output, lap_source=args.lap_source)
+        print(json.dumps({"written": args.output, **counts}))
     elif args.command == "ingest-upload":
         from pitlane.plans import ingest_jobs
         from pitlane.sources.tables import write_table

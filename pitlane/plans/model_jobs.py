@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pitlane.functions.columns import riskiest_component, risk_band
 from pitlane.operators import backtest, ml
 from pitlane.plans.common import read, table_path
-from pitlane.session import exists, is_local_fs, local_path, scratch_path, work_dir
+from pitlane.session import exists, hadoop_path, scratch_path, work_dir
 from pitlane.sources import model_store
 from pitlane.specs import COMPONENT_NAMES, MODEL_FEATURES, TrainingConfig
 
@@ -40,11 +39,9 @@ def _fingerprint(spark: SparkSession, path: str, settings: dict) -> str:
     files = sorted(spark.read.parquet(path).inputFiles())
     parts = [json.dumps(settings, sort_keys=True)]
     for f in files:
-        if is_local_fs(f):
-            st = os.stat(local_path(f))
-            parts.append(f"{f}:{st.st_size}:{st.st_mtime_ns}")
-        else:
-            parts.append(f)
+        found, fs = hadoop_path(spark, f)
+        status = fs.getFileStatus(found)
+        parts.append(f"{f}:{status.getLen()}:{status.getModificationTime()}")
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:20]
 
 

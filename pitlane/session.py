@@ -31,6 +31,19 @@ def build_session(app_name: str = "pitlane", master: str | None = None, conf: di
     return spark
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session of the same application with the same settings.
+
+    For jobs that use ``Observation``: once a session has one, MLlib models can no longer be applied in it, as Spark
+    then fails to serialize the session.
+    """
+    other = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and spark.conf.isModifiable(key):
+            other.conf.set(key, value)
+    return other
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, models and written tables.
 
@@ -69,27 +82,21 @@ def is_local_fs(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """Hadoop's path and its file system, which a path without a scheme takes from the session as Spark does."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through Hadoop's file system API."""
-    if is_local_fs(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    found, fs = hadoop_path(spark, path)
+    return fs.exists(found)
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; an absent folder has none."""
-    if is_local_fs(path):
-        p = local_path(path)
-        return sorted(os.listdir(p)) if os.path.isdir(p) else []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+    found, fs = hadoop_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(found)) if fs.exists(found) else []
 
 
 _SHIPPED: set[str] = set()

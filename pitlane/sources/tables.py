@@ -1,8 +1,7 @@
-"""Reading and writing the feeds and derived tables.
+"""Reading and writing derived tables.
 
-Parquet is the storage format of every derived table. CSV is accepted for the
-raw feeds (results and weather come ``;``-separated, the rest ``,``) and as an
-export format chosen by a ``.csv`` suffix.
+Parquet is the storage format of every derived table; CSV is an export format
+chosen by a ``.csv`` suffix. The raw feeds of a race are read by ``feeds``.
 """
 
 from __future__ import annotations
@@ -14,15 +13,6 @@ from pyspark.sql import functions as F
 
 from pitlane.functions.columns import parse_event_time
 
-# Field separator of each raw feed when it arrives as CSV.
-FEED_SEPARATORS = {
-    "telemetry": ",",
-    "lap_start": ",",
-    "lap_end": ",",
-    "results": ";",
-    "weather": ";",
-}
-
 # Microsecond timestamps in CSV output, so a round trip keeps every digit.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -55,20 +45,6 @@ def read_table(spark: SparkSession, path: str, *, sep: str = ",", columns: Itera
     return df
 
 
-def read_feed(spark: SparkSession, path: str, feed: str, *, columns: Iterable[str] | None = None,
-              dtypes: dict[str, str] | None = None) -> DataFrame:
-    """Read one raw feed, cast any given columns, and fail on an empty feed."""
-    if feed not in FEED_SEPARATORS:
-        raise ValueError(f"unknown feed {feed!r}; expected one of {sorted(FEED_SEPARATORS)}")
-    df = read_table(spark, path, sep=FEED_SEPARATORS[feed], columns=columns)
-    for name, dtype in (dtypes or {}).items():
-        if name in df.columns:
-            df = df.withColumn(name, F.col(name).cast(dtype))
-    if df.isEmpty():
-        raise ValueError(f"feed {feed!r} at {path} has no rows")
-    return df
-
-
 def detect_time_column(df: DataFrame, preferred: str | None = "meta_time", *, long_format: bool = True) -> str | None:
     """Pick the time column from the header: the preferred name, then
     ``timestamp``, then ``meta_time``; long input falls back to the first name
@@ -93,14 +69,16 @@ def as_timestamp(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, F.col(column).cast("timestamp"))
 
 
-def write_table(df: DataFrame, path: str, *, fmt: str | None = None, partition_by: Iterable[str] | None = None) -> str:
+def write_table(df: DataFrame, path: str, *, fmt: str | None = None, partition_by: Iterable[str] | None = None,
+                keep_others: bool = False) -> str:
     """Overwrite a table. The format is ``fmt``, else chosen by the suffix:
-    CSV with a header for ``.csv``, Parquet otherwise."""
+    CSV with a header for ``.csv``, Parquet otherwise. With ``keep_others``
+    only the partitions that ``df`` has rows for are replaced."""
     if fmt is None:
         fmt = "csv" if path.rstrip("/").endswith(".csv") else "parquet"
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":

@@ -27,20 +27,6 @@ def test_unknown_format_is_an_error(spark, odd, tmp_path):
         tables.write_table(df, str(tmp_path / "x"), fmt="feather")
 
 
-def test_feed_separators_and_empty_feed(spark, tmp_path):
-    results = tmp_path / "results.csv"
-    # Made-up results rows in the ';'-separated export layout.
-    results.write_text("NUMBER;STATUS;LAPS\n 7;DNF;12\n8.0;Classified;20\n")
-    df = tables.read_feed(spark, str(results), "results", dtypes={"LAPS": "int"})
-    assert sorted(r.STATUS for r in df.collect()) == ["Classified", "DNF"]
-    empty = tmp_path / "weather.csv"
-    empty.write_text("timestamp;AIR_TEMP\n")
-    with pytest.raises(ValueError):
-        tables.read_feed(spark, str(empty), "weather")
-    with pytest.raises(ValueError):
-        tables.read_feed(spark, str(results), "pit_stops")
-
-
 def test_time_column_detection(spark):
     df = spark.createDataFrame([("V", 1, "2025-06-06T10:00:01Z")], "vehicle_id string, lap int, Logged_Time string")
     assert tables.detect_time_column(df, "meta_time") == "Logged_Time"
