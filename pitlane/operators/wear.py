@@ -297,57 +297,50 @@ def relative_lap(laps: DataFrame, *, vehicle_col: str = "vehicle_id", lap_col: s
     )
 
 
+def running_bounds(laps: DataFrame, features: Sequence[str], *, chunk_laps: int = DEFAULT_CHUNK_LAPS) -> DataFrame:
+    """``laps`` (vehicle_id, lap, features) with ``bounds``: each feature's min and max over the vehicle's laps so far.
+
+    The running values of a car are taken over its chunks of laps first and then inside each chunk, so that no
+    task gets more of a car than its chunks' bounds.
+    """
+    chunk = F.floor(F.col("lap") / chunk_laps)
+    before = Window.partitionBy("v").orderBy("c").rowsBetween(Window.unboundedPreceding, -1)
+    limits = [(fn, f, f"{kind}_{f}") for f in features for kind, fn in (("lo", F.min), ("hi", F.max))]
+    chunks = (laps.groupBy(F.col("vehicle_id").alias("v"), chunk.alias("c")).agg(*[fn(f).alias(name) for fn, f, name in limits])
+              .select("v", "c", *[fn(name).over(before).alias(name) for fn, _, name in limits]))
+    so_far = Window.partitionBy("vehicle_id", "c").orderBy("lap").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    pick = {"lo": F.least, "hi": F.greatest}
+    return laps.join(chunks, F.col("vehicle_id").eqNullSafe(F.col("v")) & (chunk == F.col("c"))).select(
+        *laps.columns,
+        F.struct(*[F.coalesce(pick[name[:2]](fn(f).over(so_far), F.col(name)), F.lit(0.0)).alias(name)
+                   for fn, f, name in limits]).alias("bounds"))
+
+
 def wear_replay_history(laps: DataFrame, *, settings: WearSettings = WearSettings(),
-                        vehicle_col: str = "vehicle_id", lap_col: str = "lap") -> DataFrame:
+                        vehicle_col: str = "vehicle_id", lap_col: str = "lap",
+                        chunk_laps: int = DEFAULT_CHUNK_LAPS) -> DataFrame:
     """Scores a live viewer saw: the row at lap n scored over its vehicle's rows
     with lap <= n, with bounds from those rows.
 
-    The bounds of every view come from one running window (all rows up to the
-    viewed lap). Every view then re-folds its whole prefix, so the work per
-    vehicle grows with the square of its laps, while memory holds one
-    vehicle's seven scoring features and bounds per lap. The incremental form
-    is the streaming replay job.
+    Bounds only widen, so a car's laps fall into stretches of equal bounds.
+    Each stretch scores the laps up to its last one once, with its bounds, and
+    keeps the scores of its own laps. Stretches are scored like cars, in
+    chunks of laps, so no array holds a whole car. New extremes grow rare as a
+    car goes on: a car with many laps has few stretches for its length.
     """
     components = settings.components
     features = scoring_features(components)
     require_columns(laps, [vehicle_col, lap_col, *features], "per-lap table")
-    s = float(settings.smoothing)
-    one_minus_s = 1.0 - s
-    rate = float(settings.wear_rate)
     clean = laps.where(F.col(lap_col).isNotNull()).select(
         F.col(vehicle_col).alias("vehicle_id"), F.col(lap_col).cast("int").alias("lap"),
         *[nan_to_null(f).alias(f) for f in features])
-    so_far = Window.partitionBy("vehicle_id").orderBy("lap").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    bounds = F.struct(*[F.coalesce(F.min(f).over(so_far), F.lit(0.0)).alias(f"lo_{f}") for f in features],
-                      *[F.coalesce(F.max(f).over(so_far), F.lit(0.0)).alias(f"hi_{f}") for f in features])
-    row = F.struct(F.col("lap"), F.struct(*features).alias("v"), F.col("__b").alias("b"))
-    per_vehicle = (
-        clean.withColumn("__b", bounds)
-        .groupBy("vehicle_id")
-        .agg(F.array_sort(F.collect_list(row)).alias("rows"))
-    )
-    views = per_vehicle.select("vehicle_id", "rows", F.posexplode("rows").alias("i", "e"))
-    views = views.select(
-        "vehicle_id", "rows", "i", "e",
-        *[F.col("e")["b"][f"lo_{f}"].alias(f"__array_min_{f}") for f in features],
-        *[F.col("e")["b"][f"hi_{f}"].alias(f"__array_max_{f}") for f in features],
-    )
-    first_lap = F.col("rows")[0]["lap"]
-
-    def instant(r, name):
-        return component_stress_columns(
-            {name: components[name]}, lambda f: (F.col(f"__array_min_{f}"), F.col(f"__array_max_{f}")), lambda f: r["v"][f])[0][1]
-
-    def score(name):
-        def fstep(acc, r):
-            x = instant(r, name)
-            prev = F.coalesce(acc, x)
-            w = wear_increment(r["lap"] - first_lap + F.lit(1), x, rate)
-            return F.least(F.lit(1.0), F.lit(s) * prev + F.lit(one_minus_s) * x + w)
-
-        upto = F.slice(F.col("rows"), F.lit(1), F.col("i") + F.lit(1))
-        return F.struct(F.col("e")["lap"].alias("lap"), F.lit(name).alias("component"),
-                        instant(F.col("e"), name).alias("instant_score"),
-                        F.aggregate(upto, F.lit(None).cast("double"), fstep).alias("wear_score"))
-
-    return views.select("vehicle_id", F.inline(F.array(*[score(name) for name in components])))
+    stretches = (running_bounds(clean, features, chunk_laps=chunk_laps).groupBy(F.col("vehicle_id").alias("v"), "bounds")
+                 .agg(F.min("lap").alias("start"), F.max("lap").alias("end")))
+    views = clean.join(stretches, F.col("vehicle_id").eqNullSafe(F.col("v")) & (F.col("lap") <= F.col("end")))
+    stress = component_stress_columns(components, lambda f: (F.col(f"bounds.lo_{f}"), F.col(f"bounds.hi_{f}")))
+    scored = wear_recurrence(views.select(
+        F.struct("v", "start").alias("vehicle_id"), "lap", F.struct(*features).alias("__order"),
+        F.inline(F.array(*[F.struct(F.lit(name).alias("component"), x.alias("instant_score")) for name, x in stress]))),
+        settings, chunk_laps=chunk_laps)
+    return scored.where(F.col("lap") >= F.col("vehicle_id.start")).select(
+        F.col("vehicle_id.v").alias("vehicle_id"), *SCORE_COLUMNS[1:])

@@ -145,3 +145,21 @@ def test_replay_history_matches_definition(spark, odd):
     want = _replay_by_hand(rows)
     got = spark_rows(wear.wear_replay_history(laps))
     assert_same_rows(got, want, tol=1e-9)
+
+
+def test_replay_history_of_a_long_car_in_chunks(spark):
+    """A car with 2,000 laps, repeated laps and missing values against the definition, for cut-offs all along."""
+    import random
+
+    from pitlane.specs import scoring_features
+    from tests.compare import assert_same_rows, spark_rows
+
+    rng = random.Random(8)
+    value = lambda: None if rng.random() < 0.05 else round(rng.gauss(0, 1), 3)
+    rows = [("long", lap, *[value() for _ in scoring_features()]) for lap in range(3, 2003) for _ in range(1 + (lap % 97 == 0))]
+    laps = spark.createDataFrame(rows, "vehicle_id string, lap int, " + ", ".join(f"{f} double" for f in scoring_features()))
+    got = wear.wear_replay_history(laps).cache()
+    assert got.count() == 4 * len(rows)
+    for cut in (3, 10, 98, 300, 1100, 2002):
+        seen = wear.wear_scores(laps, scope="vehicle", max_lap=cut).where(F.col("lap") == cut)
+        assert_same_rows(spark_rows(got.where(F.col("lap") == cut)), spark_rows(seen))
