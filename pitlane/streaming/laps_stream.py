@@ -2,7 +2,7 @@
 
 Laps arrive as files. Each job keeps its progress in a checkpoint folder, so
 a restart resumes where it stopped and the sink neither loses nor repeats
-rows. Per-vehicle state lives in ``applyInPandasWithState``: micro-batch rows
+rows. State is kept per vehicle: micro-batch rows
 of one vehicle are sorted by lap, and a lap at or below the last lap already
 processed for its vehicle is dropped and counted (a rerun in batch corrects
 for late data).
@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pitlane.functions.columns import nan_to_null
@@ -26,6 +27,8 @@ from pitlane.session import is_local_fs, local_path, ship_library
 from pitlane.sources import snapshot
 from pitlane.specs import WearSettings, scoring_features
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SCORE_OUTPUT = ("kind string, vehicle_id string, lap int, component string, instant_score double, "
                 "wear_score double, dropped long")
 
@@ -123,78 +126,82 @@ def wear_score_stream(laps: DataFrame, bounds: dict[str, tuple[float, float]],
         fn, SCORE_OUTPUT, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
-def replay_state_function(settings: WearSettings):
-    """State per vehicle: its kept laps, their seven scoring features and the last wear scores.
+class WearReplay(StatefulProcessor):
+    """Live-viewer scores of each arriving lap of a vehicle.
 
-    A lap inside the bounds so far takes one step from the last scores; only
-    one that moves a bound scores the earlier laps again.
+    A vehicle's laps with their seven scoring features are a list in the state store, and a batch appends its new
+    laps to it. A lap inside the bounds so far takes one step from the last scores; only one that moves a bound
+    reads the list and scores the earlier laps again.
     """
-    features = list(scoring_features(settings.components))
-    s = float(settings.smoothing)
-    one_minus_s = 1.0 - s
-    rate = float(settings.wear_rate)
 
-    def instant(values: dict, lo: dict, hi: dict, weights) -> float:
-        weighted = None
+    def __init__(self, settings: WearSettings):
+        self.settings = settings
+        self.features = list(scoring_features(settings.components))
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        values = ", ".join(f"{f} double" for f in self.features)
+        self.stored = handle.getListState("laps", f"lap int, {values}")
+        numbers = [f"{kind}_{f} double" for kind in ("lo", "hi") for f in self.features] + [
+            f"k_{name} double" for name in self.settings.components]
+        self.current = handle.getValueState("current", ", ".join(["first_lap int", "last_lap int", *numbers]))
+
+    def instant(self, values: dict, lo: dict, hi: dict, weights) -> float:
         total = 0.0
         for f, w in weights.items():
             v = values[f]
-            if _is_missing(v) or hi[f] <= lo[f]:
-                norm = 0.0
-            else:
-                norm = max(0.0, min(1.0, (v - lo[f]) / (hi[f] - lo[f])))
-            term = float(w) * norm
-            weighted = term if weighted is None else weighted + term
-            total += w
-        return 0.0 if total == 0 or weighted is None else weighted / total
-
-    def fn(key, pdfs, state):
-        vehicle = key[0]
-        if state.exists:
-            laps, *cols, last = state.get
-            laps, last = list(laps), dict(zip(settings.components, last))
-            hist = {f: list(c) for f, c in zip(features, cols)}
-        else:
-            laps, hist, last = [], {f: [] for f in features}, {}
-        rows = _score_rows(pdfs, features)
-        out, dropped = [], 0
-        lo, hi = {}, {}
-        for f in features:
-            vals = [v for v in hist[f] if v is not None]
-            lo[f], hi[f] = (min(vals), max(vals)) if vals else (math.inf, -math.inf)
-        for row in rows.itertuples(index=False):
+            if v is not None and hi[f] > lo[f]:
+                total += w * max(0.0, min(1.0, (v - lo[f]) / (hi[f] - lo[f])))
+        return total / sum(weights.values())
+
+    def step(self, k: float | None, x: float, rel_lap: int) -> float:
+        s = self.settings.smoothing
+        w = min(0.5, self.settings.wear_rate * rel_lap) * (1.0 + x * 0.5)
+        return min(1.0, s * (x if k is None else k) + (1.0 - s) * x + w)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        n, components = len(self.features), self.settings.components
+        first_lap, last_lap, lo, hi, ks = None, None, {}, {}, {}
+        if self.current.exists():
+            first_lap, last_lap, *numbers = self.current.get()
+            # A feature that had no value yet has no bounds.
+            lo, hi = ({f: v for f, v in zip(self.features, part) if v is not None} for part in (numbers[:n], numbers[n:2 * n]))
+            ks = dict(zip(components, numbers[2 * n:]))
+        earlier, new, out, dropped = None, [], [], 0
+        for row in _score_rows(rows, self.features).itertuples(index=False):
             lap = int(row.lap)
-            if laps and lap <= laps[-1]:
+            if last_lap is not None and lap <= last_lap:
                 dropped += 1
                 continue
-            laps.append(lap)
-            moved = not last
-            for f in features:
-                v = getattr(row, f)
-                v = None if _is_missing(v) else float(v)
-                hist[f].append(v)
-                if v is not None and not lo[f] <= v <= hi[f]:
-                    lo[f], hi[f], moved = min(lo[f], v), max(hi[f], v), True
-            for name, weights in settings.components.items():
-                k = None if moved else last[name]
-                x = 0.0
-                for i in range(0 if moved else len(laps) - 1, len(laps)):
-                    lap_i = laps[i]
-                    x = instant({f: hist[f][i] for f in features}, lo, hi, weights)
-                    prev = x if k is None else k
-                    w = min(0.5, rate * (lap_i - laps[0] + 1)) * (1.0 + x * 0.5)
-                    k = min(1.0, s * prev + one_minus_s * x + w)
-                last[name] = k
-                out.append(("score", vehicle, lap, name, x, k, None))
+            first_lap, last_lap = lap if first_lap is None else first_lap, lap
+            values = {f: None if _is_missing(v := getattr(row, f)) else float(v) for f in self.features}
+            moved = {f: v for f, v in values.items() if v is not None and not (f in lo and lo[f] <= v <= hi[f])}
+            for f, v in moved.items():
+                lo[f], hi[f] = min(lo.get(f, v), v), max(hi.get(f, v), v)
+            if moved:
+                if earlier is None:
+                    earlier = [(r[0], dict(zip(self.features, r[1:]))) for r in self.stored.get()] if self.stored.exists() else []
+                ks = dict.fromkeys(components)
+                for lap_then, then in [*earlier, *new]:
+                    ks = self.scores(ks, then, lo, hi, lap_then - first_lap + 1)[1]
+            new.append((lap, values))
+            xs, ks = self.scores(ks, values, lo, hi, lap - first_lap + 1)
+            out += [("score", key[0], lap, name, xs[name], ks[name], None) for name in components]
+        if new:
+            self.stored.appendList([(lap, *[values[f] for f in self.features]) for lap, values in new])
+            self.current.update((first_lap, last_lap, *[b.get(f) for b in (lo, hi) for f in self.features], *ks.values()))
         if dropped:
-            out.append(("dropped", vehicle, None, None, None, None, dropped))
-        state.update((laps, *[hist[f] for f in features], [last[c] for c in settings.components] if last else []))
+            out.append(("dropped", key[0], None, None, None, None, dropped))
         if out:
-            yield pd.DataFrame(out, columns=["kind", "vehicle_id", "lap", "component", "instant_score",
-                                             "wear_score", "dropped"])
+            yield pd.DataFrame(out, columns=["kind", "vehicle_id", "lap", "component", "instant_score", "wear_score", "dropped"])
 
-    state_schema = "laps array<int>, " + ", ".join(f"{f} array<double>" for f in features) + ", last array<double>"
-    return fn, state_schema
+    def scores(self, ks: dict, values: dict, lo: dict, hi: dict, rel_lap: int) -> tuple[dict, dict]:
+        """Stress and wear of each component after one more lap."""
+        lo, hi = ({f: b.get(f, 0.0) for f in self.features} for b in (lo, hi))
+        xs = {name: self.instant(values, lo, hi, weights) for name, weights in self.settings.components.items()}
+        return xs, {name: self.step(ks.get(name), x, rel_lap) for name, x in xs.items()}
+
+    def close(self) -> None:
+        pass
 
 
 def wear_replay_stream(laps: DataFrame, settings: WearSettings = WearSettings()) -> DataFrame:
@@ -202,10 +209,10 @@ def wear_replay_stream(laps: DataFrame, settings: WearSettings = WearSettings())
     features = list(scoring_features(settings.components))
     x = laps.where(F.col("lap").isNotNull()).select(
         "vehicle_id", F.col("lap").cast("int").alias("lap"), *[nan_to_null(f).cast("double").alias(f) for f in features])
-    fn, state_schema = replay_state_function(settings)
     ship_library(laps.sparkSession)
-    return x.groupBy("vehicle_id").applyInPandasWithState(
-        fn, SCORE_OUTPUT, state_schema, "append", GroupStateTimeout.NoTimeout)
+    # Lists in the state need this store; streams that began with another keep the one their checkpoint names.
+    laps.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    return x.groupBy("vehicle_id").transformWithStateInPandas(WearReplay(settings), SCORE_OUTPUT, "append", "none")
 
 
 def write_stream(df: DataFrame, sink: str, checkpoint: str, *, name: str | None = None):
