@@ -12,6 +12,7 @@ from pitlane.plans import model_jobs
 from pitlane.plans.common import read, table_path
 from pitlane.session import scratch_path
 from pitlane.sources import snapshot
+from pitlane.sources.tables import write_table
 from pitlane.specs import WearSettings, scoring_features
 from pitlane.streaming import laps_stream
 
@@ -20,6 +21,9 @@ from pitlane.streaming import laps_stream
 # streams take all that is there.
 FILES_PER_BATCH = 200
 
+# Laps of each vehicle that are scored in batch before a stream goes on.
+STORED_LAPS = 20
+
 SCORE_COLUMNS = ["vehicle_id", "lap", "component", "instant_score", "wear_score"]
 
 
@@ -28,10 +32,11 @@ def _laps_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None
     return laps_stream.stream_files(spark, path, spark.read.parquet(path).schema, files_per_batch=files_per_batch)
 
 
-def run_wear_scores(spark: SparkSession, data_dir: str, run_dir: str, settings: WearSettings = WearSettings()) -> str:
-    """Stream laps through frozen-bound wear scoring into ``run_dir/scores``."""
+def run_wear_scores(spark: SparkSession, data_dir: str, run_dir: str, settings: WearSettings = WearSettings(),
+                    scored: DataFrame | None = None) -> str:
+    """Stream laps through frozen-bound wear scoring into ``run_dir/scores``, from the stored scores ``scored`` on."""
     bounds = wear.fleet_bounds(read(spark, data_dir, "labelled_laps"), scoring_features(settings.components))
-    out = laps_stream.wear_score_stream(_laps_stream(spark, data_dir), bounds, settings)
+    out = laps_stream.wear_score_stream(_laps_stream(spark, data_dir), bounds, settings, scored)
     laps_stream.run_to_end(laps_stream.write_stream(out, f"{run_dir}/scores", f"{run_dir}/checkpoint"))
     return f"{run_dir}/scores"
 
@@ -42,6 +47,21 @@ def stream_wear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(sink).where(F.col("kind") == "score").select(*SCORE_COLUMNS)
 
 
+def continue_wear_scores(spark: SparkSession, data_dir: str, stored_laps: int = STORED_LAPS) -> DataFrame:
+    """Wear scores of which a batch job stored the first laps and a stream adds the later ones.
+
+    The stream starts from where the stored scores stand, so it scores no stored lap again.
+    """
+    run_dir = scratch_path(spark, "continue-wear")
+    laps = read(spark, data_dir, "labelled_laps")
+    bounds = wear.fleet_bounds(laps, scoring_features(WearSettings().components))
+    first = laps.where(F.col("lap") <= stored_laps).dropDuplicates(["vehicle_id", "lap"])
+    write_table(wear.wear_scores(first, bounds=bounds), f"{run_dir}/stored")
+    scored = spark.read.parquet(f"{run_dir}/stored")
+    added = spark.read.parquet(run_wear_scores(spark, data_dir, run_dir, scored=scored))
+    return scored.select(*SCORE_COLUMNS).union(added.where(F.col("kind") == "score").select(*SCORE_COLUMNS))
+
+
 def run_wear_replay(spark: SparkSession, data_dir: str, run_dir: str, settings: WearSettings = WearSettings()) -> str:
     out = laps_stream.wear_replay_stream(_laps_stream(spark, data_dir), settings)
     laps_stream.run_to_end(laps_stream.write_stream(out, f"{run_dir}/scores", f"{run_dir}/checkpoint"))

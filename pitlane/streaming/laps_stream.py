@@ -18,7 +18,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pitlane.functions.columns import nan_to_null
 from pitlane.operators import scores
@@ -70,60 +69,79 @@ def _score_rows(pdfs, order_cols: Sequence[str]) -> pd.DataFrame:
     return rows.sort_values(["lap", *order_cols], kind="mergesort", na_position="first").reset_index(drop=True)
 
 
-def wear_state_function(settings: WearSettings):
-    """State per vehicle: first lap, last lap and the four wear scores."""
-    names = list(settings.components)
-    s = float(settings.smoothing)
-    one_minus_s = 1.0 - s
-    rate = float(settings.wear_rate)
-
-    def fn(key, pdfs, state):
-        vehicle = key[0]
-        if state.exists:
-            first_lap, last_lap, *ks = state.get
-            ks = list(ks)
-        else:
-            first_lap, last_lap, ks = None, None, [None] * len(names)
-        rows = _score_rows(pdfs, [f"x_{n}" for n in names])
+class WearScores(StatefulProcessor):
+    """Wear of each arriving lap of a vehicle. The state is its first lap, last lap and four wear scores."""
+
+    def __init__(self, settings: WearSettings):
+        self.settings = settings
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.current = handle.getValueState("current", starting_schema(self.settings))
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        first_lap, last_lap, *ks = initialState.drop(columns="vehicle_id").iloc[0]
+        self.current.update((int(first_lap), int(last_lap), *map(float, ks)))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        names, s = list(self.settings.components), float(self.settings.smoothing)
+        first_lap, last_lap, *ks = self.current.get() if self.current.exists() else (None, None, *[None] * len(names))
         out, dropped = [], 0
-        for row in rows.itertuples(index=False):
+        for row in _score_rows(rows, [f"x_{n}" for n in names]).itertuples(index=False):
             lap = int(row.lap)
             if last_lap is not None and lap <= last_lap:
                 dropped += 1
                 continue
-            if first_lap is None:
-                first_lap = lap
-            rel = lap - first_lap + 1
+            first_lap, last_lap = lap if first_lap is None else first_lap, lap
             for i, n in enumerate(names):
                 x = float(getattr(row, f"x_{n}"))
-                prev = x if ks[i] is None else ks[i]
-                w = min(0.5, rate * rel) * (1.0 + x * 0.5)
-                ks[i] = min(1.0, s * prev + one_minus_s * x + w)
-                out.append(("score", vehicle, lap, n, x, ks[i], None))
-            last_lap = lap
+                w = min(0.5, self.settings.wear_rate * (lap - first_lap + 1)) * (1.0 + x * 0.5)
+                ks[i] = min(1.0, s * (x if ks[i] is None else ks[i]) + (1.0 - s) * x + w)
+                out.append(("score", key[0], lap, n, x, ks[i], None))
         if dropped:
-            out.append(("dropped", vehicle, None, None, None, None, dropped))
-        state.update((first_lap, last_lap, *ks))
+            out.append(("dropped", key[0], None, None, None, None, dropped))
+        if last_lap is not None:
+            self.current.update((first_lap, last_lap, *ks))
         if out:
-            yield pd.DataFrame(out, columns=["kind", "vehicle_id", "lap", "component", "instant_score",
-                                             "wear_score", "dropped"])
+            yield pd.DataFrame(out, columns=["kind", "vehicle_id", "lap", "component", "instant_score", "wear_score", "dropped"])
+
+    def close(self) -> None:
+        pass
 
-    state_schema = "first_lap int, last_lap int, " + ", ".join(f"k_{n} double" for n in names)
-    return fn, state_schema
+
+def starting_schema(settings: WearSettings) -> str:
+    return ", ".join(["first_lap int", "last_lap int", *[f"k_{n} double" for n in settings.components]])
+
+
+def starting_state(scored: DataFrame, settings: WearSettings = WearSettings()) -> DataFrame:
+    """Where the stored wear scores of each vehicle stand: first lap, last lap and the last score of each component.
+
+    ``scored`` has one row for each vehicle, lap and component.
+    """
+    last = [F.max_by("wear_score", F.when(F.col("component") == n, F.col("lap"))).alias(f"k_{n}") for n in settings.components]
+    return scored.groupBy("vehicle_id").agg(F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), *last)
 
 
 def wear_score_stream(laps: DataFrame, bounds: dict[str, tuple[float, float]],
-                      settings: WearSettings = WearSettings()) -> DataFrame:
+                      settings: WearSettings = WearSettings(), scored: DataFrame | None = None) -> DataFrame:
     """Scores of arriving laps with frozen bounds, one row per (lap, component),
-    plus a ``dropped`` row per vehicle and batch that skipped late laps."""
+    plus a ``dropped`` row per vehicle and batch that skipped late laps.
+
+    With ``scored``, wear scores that a batch job stored with the same bounds,
+    a new stream goes on after them and needs only the laps since then."""
     stress = component_stress_columns(settings.components,
                                       lambda f: (F.lit(float(bounds[f][0])), F.lit(float(bounds[f][1]))))
     x = laps.where(F.col("lap").isNotNull()).select(
         "vehicle_id", F.col("lap").cast("int").alias("lap"), *[c.alias(f"x_{n}") for n, c in stress])
-    fn, state_schema = wear_state_function(settings)
-    ship_library(laps.sparkSession)
-    return x.groupBy("vehicle_id").applyInPandasWithState(
-        fn, SCORE_OUTPUT, state_schema, "append", GroupStateTimeout.NoTimeout)
+    start = None if scored is None else starting_state(scored, settings).groupBy("vehicle_id")
+    return _stateful(x, WearScores(settings), start)
+
+
+def _stateful(rows: DataFrame, processor: StatefulProcessor, start=None) -> DataFrame:
+    """Run a processor for each vehicle."""
+    ship_library(rows.sparkSession)
+    # The processors' state needs this store; streams that began with another keep the one their checkpoint names.
+    rows.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    return rows.groupBy("vehicle_id").transformWithStateInPandas(processor, SCORE_OUTPUT, "append", "none", start)
 
 
 class WearReplay(StatefulProcessor):
@@ -209,10 +227,7 @@ def wear_replay_stream(laps: DataFrame, settings: WearSettings = WearSettings())
     features = list(scoring_features(settings.components))
     x = laps.where(F.col("lap").isNotNull()).select(
         "vehicle_id", F.col("lap").cast("int").alias("lap"), *[nan_to_null(f).cast("double").alias(f) for f in features])
-    ship_library(laps.sparkSession)
-    # Lists in the state need this store; streams that began with another keep the one their checkpoint names.
-    laps.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    return x.groupBy("vehicle_id").transformWithStateInPandas(WearReplay(settings), SCORE_OUTPUT, "append", "none")
+    return _stateful(x, WearReplay(settings))
 
 
 def write_stream(df: DataFrame, sink: str, checkpoint: str, *, name: str | None = None):

@@ -41,6 +41,14 @@ def test_stream_wear_scores_equal_batch(spark, request, folder):
     assert_same_rows(got, want)
 
 
+@pytest.mark.parametrize("stored_laps", [0, 12, 1000])
+def test_stream_goes_on_from_stored_scores(spark, odd, stored_laps):
+    """Stored and streamed scores together equal those of one batch, wherever the stream takes over."""
+    got = spark_rows(stream_jobs.continue_wear_scores(spark, odd, stored_laps))
+    laps = spark.read.parquet(f"{odd}/labelled_laps.parquet")
+    assert_same_rows(got, spark_rows(wear.wear_scores(laps.dropDuplicates(["vehicle_id", "lap"]))))
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_stream_wear_replay_equals_history(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
