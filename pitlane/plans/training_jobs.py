@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.operators import training_data as td
+from pitlane.plans import ingest_jobs
 from pitlane.plans.common import read
+from pitlane.sources.tables import fit_to_row_count, union_tables
+
+# Rows of a sized training set for each stored lap.
+TRAINING_GROWTH = 1.25
 
 
 def _laps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +67,34 @@ def expand_laps_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return td.expand_laps_to_samples(labelled)
 
 
+def combined_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-lap features from every origin as one table: stored labelled laps, ingested races and uploads.
+
+    Columns that an origin lacks are null for its rows; types that differ are widened.
+    """
+    origins = {"stored": _laps(spark, data_dir), "race": ingest_jobs.lap_features(spark, data_dir),
+               "upload": ingest_jobs.upload_lap_features(spark, data_dir)}
+    return union_tables([laps.withColumn("origin", F.lit(name)) for name, laps in origins.items()])
+
+
+def sized_training_set(spark: SparkSession, data_dir: str, growth: float = TRAINING_GROWTH) -> DataFrame:
+    """The stored laps and generated ones, together exactly ``growth`` times as many as are stored.
+
+    Generated laps belong to new vehicles, named after stored ones, and come in the order of vehicle and lap. A
+    growth below one keeps the first stored laps in that order.
+    """
+    laps = _laps(spark, data_dir)
+    vehicles = laps.select(F.concat(F.lit("NEW-"), "vehicle_id").alias("vehicle_id")).distinct()
+    return fit_to_row_count(laps, td.build_training_set(vehicles, columns=laps.columns), round(growth * laps.count()),
+                            ["vehicle_id", "lap"])
+
+
+COMBINED_LAPS_SQL = f"""
+SELECT *, 'stored' AS origin FROM labelled_laps
+UNION ALL BY NAME SELECT *, 'race' AS origin FROM ({ingest_jobs.LAP_FEATURES_SQL})
+UNION ALL BY NAME SELECT *, 'upload' AS origin FROM ({ingest_jobs.UPLOAD_LAP_FEATURES_SQL})
+"""
+
 # Reference SQL (DuckDB dialect) for the deterministic label and drift jobs.
 _FAILURES_SQL = """
 f AS (SELECT DISTINCT vehicle_id, failure_component AS comp, failure_lap AS flap FROM labelled_laps

@@ -7,11 +7,13 @@ chosen by a ``.csv`` suffix. The raw feeds of a race are read by ``feeds``.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.functions.columns import parse_event_time
+from pitlane.session import scratch_path
 
 # Microsecond timestamps in CSV output, so a round trip keeps every digit.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -88,15 +90,54 @@ def write_table(df: DataFrame, path: str, *, fmt: str | None = None, partition_b
     return path
 
 
+# Numbers from narrow to wide; a column that is whole in one table and a double in another becomes a double.
+NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "double")
+TIME_TYPES = ("date", "timestamp")
+
+
+def common_type(types: Iterable[str]) -> str:
+    """The narrowest type that holds the values of all: the widest number or time, else text."""
+    types = {"double" if t == "float" or t.startswith("decimal") else t for t in types}
+    for family in (NUMBER_TYPES, TIME_TYPES):
+        if types <= set(family):
+            return max(types, key=family.index)
+    return types.pop() if len(types) == 1 else "string"
+
+
 def union_tables(frames: Iterable[DataFrame]) -> DataFrame:
-    """Union-all by column name; a column missing from one table is null there."""
+    """Union-all by column name. A column missing from one table is null there; one whose types differ gets their common type."""
     frames = list(frames)
     if not frames:
         raise ValueError("nothing to union")
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out
+    types: dict[str, list[str]] = {}
+    for df in frames:
+        for name, dtype in df.dtypes:
+            types.setdefault(name, []).append(dtype)
+    wanted = {name: common_type(found) for name, found in types.items() if len(set(found)) > 1}
+    cast = [df.select(*[F.col(f"`{c}`").cast(wanted[c]).alias(c) if c in wanted else F.col(f"`{c}`") for c in df.columns])
+            for df in frames]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), cast)
+
+
+def first_rows(df: DataFrame, n: int, order_by: Iterable[str]) -> DataFrame:
+    """Exactly the first ``n`` rows by ``order_by`` (all if there are fewer), ties in the order of a hash of the row.
+
+    The rows are sorted by range and written to the working folder. The counts of the ranges tell which one holds the
+    last row wanted, so no task gets more than one range.
+    """
+    order = [*[F.col(c) for c in order_by], F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])]
+    path = scratch_path(df.sparkSession, "ordered-rows")
+    (df.repartitionByRange(*order).sortWithinPartitions(*order)
+     .select("*", F.spark_partition_id().alias("__range"), F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("__line"))
+     .write.parquet(path))
+    rows, left, last = df.sparkSession.read.parquet(path), n, -1
+    for part, size in sorted(tuple(r) for r in rows.groupBy("__range").count().collect()):
+        last = part
+        if size >= left:
+            break
+        left -= size
+    wanted = (F.col("__range") < last) | ((F.col("__range") == last) & (F.col("__line") < left))
+    return rows.where(wanted).drop("__range", "__line")
 
 
 def fit_to_row_count(df: DataFrame, filler: DataFrame, target_rows: int, order_by: Iterable[str]) -> DataFrame:
@@ -104,11 +145,11 @@ def fit_to_row_count(df: DataFrame, filler: DataFrame, target_rows: int, order_b
     ``order_by`` when it has more, else all of ``df`` plus the first filler
     rows by the same order. Used to size generated sets; it fails when even
     the filler cannot reach the target."""
-    order = [F.col(c) for c in order_by]
-    n = df.count()
-    if n >= target_rows:
-        return df.orderBy(*order).limit(target_rows)
-    need = target_rows - n
-    if filler.count() < need:
+    order_by = list(order_by)
+    need = target_rows - df.count()
+    if need <= 0:
+        return first_rows(df, target_rows, order_by)
+    added = first_rows(filler, need, order_by)
+    if added.count() < need:
         raise ValueError(f"filler has fewer than the {need} rows needed to reach {target_rows}")
-    return df.unionByName(filler.orderBy(*order).limit(need), allowMissingColumns=True)
+    return union_tables([df, added])

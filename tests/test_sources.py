@@ -62,3 +62,19 @@ def test_conform_markers_fails_naming_columns(spark):
         laps.conformed_markers(starts, ends)
     msg = str(err.value)
     assert "timestamp" in msg and "vehicle_id" in msg
+
+
+def test_union_widens_types_that_differ(spark):
+    a = spark.createDataFrame([(1, "x", 2)], "lap int, id string, n int")
+    b = spark.createDataFrame([(2.5, 7, 3)], "lap double, id int, more bigint")
+    got = tables.union_tables([a, b])
+    assert got.dtypes == [("lap", "double"), ("id", "string"), ("n", "int"), ("more", "bigint")]
+    assert [tuple(r) for r in got.collect()] == [(1.0, "x", 2, None), (2.5, "7", None, 3)]
+
+
+def test_first_rows_with_ties_and_copies(spark):
+    df = spark.range(1000).selectExpr("cast(id % 3 as int) as k", "cast(id % 50 as int) as v").repartition(7)
+    for n in (0, 1, 333, 334, 700, 1000, 2000):
+        got = tables.first_rows(df, n, ["k"]).groupBy("k").count().orderBy("k").collect()
+        want = [min(334, n), min(333, max(0, n - 334)), min(333, max(0, n - 667))]
+        assert [r["count"] for r in got] == [w for w in want if w]

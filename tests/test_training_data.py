@@ -124,3 +124,25 @@ def test_failures_move_the_level_of_samples_and_not_their_noise(spark, component
     for v, r in failing.items():
         assert r.m == pytest.approx((1 - loss * progress) * healthy[v].m, abs=max(0.5, 0.2 * healthy[v].sd))
         assert r.sd == pytest.approx(healthy[v].sd, rel=1e-6)
+
+
+def test_combined_laps_match_sql(spark, odd):
+
+    got = training_jobs.combined_laps(spark, odd)
+    assert_same_rows(spark_rows(got), duck_rows(duck(odd), training_jobs.COMBINED_LAPS_SQL))
+    assert dict(got.dtypes)["samples_per_lap"] == "bigint"
+
+
+@pytest.mark.parametrize("growth", [0.4, 1.0, 1.25])
+def test_sized_training_set_has_the_exact_first_rows(spark, odd, growth):
+
+    stored = spark.read.parquet(f"{odd}/labelled_laps.parquet")
+    n = round(growth * stored.count())
+    got = training_jobs.sized_training_set(spark, odd, growth).select("vehicle_id", "lap")
+    assert got.count() == n
+    kept = got.where("vehicle_id not like 'NEW-%'")
+    assert_same_rows(spark_rows(kept), spark_rows(stored.select("vehicle_id", "lap").orderBy("vehicle_id", "lap").limit(n)))
+    new = sorted(spark_rows(got.where("vehicle_id like 'NEW-%'")))
+    every = sorted(spark_rows(training_jobs.td.build_training_set(
+        stored.selectExpr("concat('NEW-', vehicle_id) as vehicle_id").distinct(), columns=stored.columns).select("vehicle_id", "lap")))
+    assert new == every[:len(new)]
