@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import numpy as np
 import pytest
 
 from pitlane.llm import alignment
@@ -72,4 +73,5 @@ def test_ranks_equal_a_plain_search():
     for _ in range(300):
         longer = sorted(rng.sample(range(500), rng.randint(1, 200)))
         shorter = sorted(rng.sample(range(longer[-1] + 1), rng.randint(1, min(20, longer[-1] + 1))))
-        assert alignment.ranks(shorter, longer) == [sum(x < v for x in longer) for v in shorter]
+        found = alignment.ranks(np.array(shorter), np.array(longer), np.zeros(len(shorter), int))
+        assert found.tolist() == [sum(x < v for x in longer) for v in shorter]
