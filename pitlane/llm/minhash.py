@@ -4,10 +4,15 @@ A document is the set of its word shingles. One hash of each shingle gives both
 value of each bin is the signature. Empty bins borrow from others, tried in an order that is the same for every
 document (optimal densification), so short texts compare as well as long ones. Bands of bins are bucket keys.
 
-In a bucket each document is compared with the bucket's smallest node only: a star has as many edges as members.
-Members that a star leaves apart from the bucket's largest component meet more and more of the other members, until
-all are joined or nothing is left to compare. So a bucket of near copies costs a few comparisons for each member, and
-no link is lost. Every link is confirmed on the full shingle sets.
+Two bounds rule out most pairs before their sets are fetched. The shingles of a document that no other candidate has
+can't be common to any pair. And a bitmap that holds the parity of a set's shingles in each of its bits differs from
+another's in at most as many bits as the sets differ in shingles.
+
+In a bucket each document is compared with one centre only, the one with the fewest shingles of its own, since that
+is closest to what the others have in common. Such a star has as many edges as members. Members that it leaves apart
+from the bucket's largest component meet more and more of the others, until all are joined or nothing is left to
+compare. So a bucket of near copies costs a few comparisons for each member, and no link is lost. Every link is
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.llm.components import connected_components
@@ -31,8 +36,10 @@ SIMILARITY = 80  # least share of the union that is common, in percent
 BAND_BINS = 4
 BANDS = 32  # two sets at the limit miss each other in all bands once in twenty million pairs
 BINS = BAND_BINS * BANDS
-# Members that each member outside of its bucket's largest component meets at first; four times as many each round.
-FIRST_PARTNERS = 8
+# Members that each member outside of its bucket's largest component meets at first, and how many times as many in each next round.
+FIRST_PARTNERS, MORE_PARTNERS = 8, 16
+
+PARITY_WORDS = 16  # of 64 bits
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -104,17 +111,25 @@ def sketches(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
             .mapInArrow(run, "doc_id long, n_shingles long, node long, keys array<long>"))
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each of ``PARITY_WORDS`` * 64 classes of hashes: whether it holds an odd number of them."""
+    bits = PARITY_WORDS * 64
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def full_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(node, shingles): the whole set of every text with words."""
+    """(node, shingles, parity): the whole set of every text with words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for at in range(0, b.num_rows, 500):
                 sets = [s for t in b.column(0)[at:at + 500] if len(s := shingle_set(t.as_py(), shingle_words))]
                 yield pa.RecordBatch.from_arrays([pa.array(map(_node, sets), pa.int64()),
-                                                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                                                 ["node", "shingles"])
+                                                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                                                  pa.array([parities(s) for s in sets], pa.list_(pa.int64()))],
+                                                 ["node", "shingles", "parity"])
 
-    return docs.select("text").mapInArrow(run, "node long, shingles array<long>")
+    return docs.select("text").mapInArrow(run, "node long, shingles array<long>, parity array<long>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -125,38 +140,63 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return (pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= similarity * union).select("a", "b"))
 
 
-def _links(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Confirmed links that join all nodes which similar pairs of bucket members join. ``members``: key, node, n."""
-    sized = lambda a, b: 100 * F.least(a, b) >= similarity * F.greatest(a, b)
-    centre = members.groupBy(F.col("key").alias("k")).agg(F.min(F.struct("node", "n")).alias("centre"))
-    stars = (members.join(centre, F.col("key") == F.col("k")).where(F.col("node") > F.col("centre.node"))
-             .where(sized(F.col("n"), F.col("centre.n")))
-             .select(F.col("node").alias("a"), F.col("centre.node").alias("b")).distinct())
+def _in_others(sets: DataFrame) -> DataFrame:
+    """(x, n, shared) of each node: the size of its set, and how many of its shingles other nodes have too."""
+    once = (sets.select(F.col("node").alias("x"), F.explode("shingles").alias("shingle"))
+            .groupBy("shingle").agg(F.count("*").alias("nodes"), F.min("x").alias("x")).where("nodes = 1")
+            .groupBy("x").agg(F.count("*").alias("own")))
+    sizes = sets.select("node", F.size("shingles").alias("n")).join(once, F.col("node") == F.col("x"), "left")
+    return sizes.select(F.col("node").alias("x"), "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"))
+
+
+def _links(members: DataFrame, nodes: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Confirmed links that join all nodes which similar pairs of bucket members join.
+
+    ``members`` has key, node, n and shared, one row for each bucket of a node; ``nodes`` has all keys of each node.
+    """
+    def possible(a: str, b: str) -> Column:
+        common = F.least(F.col(f"{a}shared"), F.col(f"{b}shared"))
+        return 100 * common >= similarity * (F.col(f"{a}n") + F.col(f"{b}n") - common)
+
+    def close(a: str, b: str) -> Column:
+        both = F.col(f"{a}n") + F.col(f"{b}n")
+        differ = sum(F.bit_count(F.col(f"{a}parity")[i].bitwiseXOR(F.col(f"{b}parity")[i])) for i in range(PARITY_WORDS))
+        return 100 * (both - differ) >= similarity * (both + differ)
+
+    marks = stored(sets.select("node", "parity").join(nodes.select("node", "keys"), "node").withColumnRenamed("node", "x"),
+                   "minhash-marks")
+    centre = members.groupBy(F.col("key").alias("k")).agg(
+        F.min(F.struct((F.col("n") - F.col("shared")).alias("own"), "node", "n", "shared")).alias("centre"))
+    stars = (members.join(centre, F.col("key") == F.col("k"))
+             .where((F.col("node") != F.col("centre.node")) & possible("", "centre."))
+             .select(F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b")).distinct())
     links = stored(_similar(stars, sets, similarity), "minhash-links")
     partners = FIRST_PARTNERS
     while True:
         components = connected_components(links).withColumnRenamed("node", "x")
         placed = members.join(components, F.col("node") == F.col("x"), "left").select(
-            "key", "node", "n", F.coalesce("component", "node").alias("component"))
+            *members.columns, F.coalesce("component", "node").alias("component"))
         shares = placed.groupBy("key", "component").agg(F.count("*").alias("share"))
         buckets = (shares.groupBy(F.col("key").alias("k")).agg(
             F.sum("share").alias("size"), F.max(F.struct("share", "component")).alias("largest"))
             .where(F.col("size") > F.col("largest.share")))
-        open_members = stored(placed.join(buckets, F.col("key") == F.col("k"))
-                              .select("key", "node", "n", "component", "size",
-                                      (F.col("component") != F.col("largest.component")).alias("apart")), "minhash-open")
+        open_members = stored(placed.join(buckets, F.col("key") == F.col("k")).select(
+            *placed.columns, "size", (F.col("component") != F.col("largest.component")).alias("apart")), "minhash-open")
         largest = open_members.agg(F.max("size")).first()[0]
         if not largest:
             return links
         # A share of each bucket that depends on the member only, so that it grows from round to round.
         chosen = F.pmod(F.xxhash64("key", "node"), F.col("size")) < partners
-        apart = open_members.where("apart").select("key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c"))
-        pairs = (apart.join(open_members.where(chosen).select("key", F.col("node").alias("b"), "n", "component"), "key")
-                 .where((F.col("c") != F.col("component")) & sized(F.col("n_a"), F.col("n"))).select("a", "b").distinct())
+        marked = open_members.where(F.col("apart") | chosen).join(marks, F.col("node") == F.col("x"))
+        apart = marked.where("apart").select("key", F.struct("*").alias("one"))
+        pairs = (apart.join(marked.where(chosen), "key")
+                 .where((F.col("one.component") != F.col("component")) & possible("one.", "") & close("one.", ""))
+                 .where(F.array_intersect("one.keys", "keys")[0] == F.col("key"))  # once, however many buckets they share
+                 .select(F.greatest("one.node", "node").alias("a"), F.least("one.node", "node").alias("b")).distinct())
         links = links.union(stored(_similar(pairs, sets, similarity), "minhash-links"))
         if partners >= largest:
             return links
-        partners *= 4
+        partners *= MORE_PARTNERS
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -168,17 +208,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     """
     marks = stored(sketches(docs, shingle_words), "minhash-sketches")
     nodes = stored(marks.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"))
+        F.min("doc_id").alias("first"), F.first("keys").alias("keys"))
         .where("first is not null"), "minhash-nodes")
-    keyed = nodes.select("node", "n", F.explode("keys").alias("key"))
-    shared = keyed.groupBy(F.col("key").alias("k")).agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(keyed.join(shared, F.col("key") == F.col("k")).select("key", "node", "n"), "minhash-members")
+    keyed = nodes.select("node", F.explode("keys").alias("key"))
+    several = keyed.groupBy(F.col("key").alias("k")).agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(keyed.join(several, F.col("key") == F.col("k")).select("key", "node"), "minhash-members")
 
     wanted = members.select("node").distinct()
     texts = nodes.join(wanted, "node", "left_semi").select(F.col("first").alias("d"))
     sets = stored(full_sets(docs.join(texts, F.col("doc_id") == F.col("d"), "left_semi").select("text"), shingle_words)
                   .join(wanted, "node", "left_semi").dropDuplicates(["node"]), "minhash-sets")
-    joined = connected_components(_links(members, sets, similarity)).withColumnRenamed("node", "x")
+    linkable = _in_others(sets).where(100 * F.col("shared") >= similarity * F.col("n"))
+    members = stored(members.join(linkable, F.col("node") == F.col("x")).drop("x"), "minhash-linkable")
+    joined = connected_components(_links(members, nodes, sets, similarity)).withColumnRenamed("node", "x")
     classes = nodes.join(joined, F.col("node") == F.col("x"), "left").select(
         F.col("node").alias("x"), "first", F.coalesce("component", "node").alias("component"))
     least = classes.groupBy(F.col("component").alias("c")).agg(F.min("first").alias("component_id"))
