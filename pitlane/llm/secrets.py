@@ -99,7 +99,7 @@ def describe_candidates(found: DataFrame) -> DataFrame:
     size = F.length(c)
     kinds = F.translate(F.lower(c), "abcdefghijklmnopqrstuvwxyz0123456789", "a" * 26 + "0" * 10)
     # Letters that belong to runs a reader could say: a vowel between consonants, three letters or more.
-    spoken = size - _without(c, r"(?i)(?:[b-df-hj-np-tv-z]{1,3}[aeiou]{1,2}){2,}[a-z]?|[a-z]{6,}")
+    spoken = size - _without(c, r"(?i)(?:[b-df-hj-np-tv-z]{1,3}[aeiou]{1,2}){2,}+[a-z]?|[a-z]{6,}")
     flag = lambda x: F.coalesce(x, F.lit(False)).cast("double")
     return found.select(
         "*", size.cast("double").alias("length"),
