@@ -71,7 +71,7 @@ from pitlane.plans import ingest_jobs
 INGEST_CASES = [
     (ingest_jobs.assign_laps, ingest_jobs.ASSIGN_LAPS_SQL),
     (ingest_jobs.lap_features, ingest_jobs.LAP_FEATURES_SQL),
-    (ingest_jobs.telemetry_profile, ingest_jobs.TELEMETRY_PROFILE_SQL),
+    (ingest_jobs.feed_profile, ingest_jobs.FEED_PROFILE_SQL),
     (ingest_jobs.upload_lap_features, ingest_jobs.UPLOAD_LAP_FEATURES_SQL),
     (ingest_jobs.vehicle_lookup, ingest_jobs.VEHICLE_LOOKUP_SQL),
     (ingest_jobs.unmatched_results, ingest_jobs.UNMATCHED_RESULTS_SQL),
