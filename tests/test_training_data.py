@@ -127,7 +127,6 @@ def test_failures_move_the_level_of_samples_and_not_their_noise(spark, component
 
 
 def test_combined_laps_match_sql(spark, odd):
-
     got = training_jobs.combined_laps(spark, odd)
     assert_same_rows(spark_rows(got), duck_rows(duck(odd), training_jobs.COMBINED_LAPS_SQL))
     assert dict(got.dtypes)["samples_per_lap"] == "bigint"
@@ -135,7 +134,6 @@ def test_combined_laps_match_sql(spark, odd):
 
 @pytest.mark.parametrize("growth", [0.4, 1.0, 1.25])
 def test_sized_training_set_has_the_exact_first_rows(spark, odd, growth):
-
     stored = spark.read.parquet(f"{odd}/labelled_laps.parquet")
     n = round(growth * stored.count())
     got = training_jobs.sized_training_set(spark, odd, growth).select("vehicle_id", "lap")
