@@ -17,6 +17,7 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_HOST_RATE = 0.6
+MAX_LIKENESS = 1 / 3  # the prior never counts less than two documents
 
 
 def repeated_words(tokens: Column) -> Column:
@@ -67,19 +68,23 @@ def document_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def host_verdicts(measures: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """One row per host: host, n_docs, n_failed, fail_rate (shrunk) and host_failed.
 
-    The beta prior has the mean and variance of the hosts' failure rates (method of moments). Where the rates
-    hardly differ, or there is one host, the variance says nothing and the prior counts as ``n_docs`` of an
-    average host. Documents without a host are judged as one host.
+    The beta prior comes from the hosts by the method of moments. Their rates differ by chance too, most of all those of
+    hosts with few documents, so the spread that chance explains is taken off first. What remains gives the likeness of
+    documents of one host: 0 if hosts do not differ, and then each has the rate of all. Documents without a host are
+    judged as one host.
     """
     hosts = measures.groupBy("host").agg(F.count("*").alias("n_docs"),
                                          F.sum(F.col("base_failed").cast("long")).alias("n_failed"))
-    rate = F.col("n_failed") / F.col("n_docs")
-    fleet = hosts.agg((F.sum("n_failed") / F.sum("n_docs")).alias("mean"), F.var_pop(rate).alias("spread"),
-                      F.avg("n_docs").alias("usual_docs"))
-    odds = F.col("mean") * (1 - F.col("mean"))
-    weight = F.when((F.col("spread") > 0) & (odds > F.col("spread")), odds / F.col("spread") - 1)
-    prior = fleet.select("mean", F.least(F.coalesce(weight, F.col("usual_docs")), F.col("usual_docs")).alias("weight"))
-    shrunk = (F.col("n_failed") + F.col("mean") * F.col("weight")) / (F.col("n_docs") + F.col("weight"))
+    n, failed = F.col("n_docs").cast("double"), F.col("n_failed").cast("double")
+    fleet = hosts.agg((F.sum(failed) / F.sum(n)).alias("mean"), F.sum(n).alias("docs"), F.count("*").alias("hosts"),
+                      (F.sum(n * n) / F.sum(n)).alias("usual"), F.sum(failed * failed / n).alias("squares"))
+    chance = F.col("hosts") - 1
+    seen = F.try_divide(F.col("squares") - F.col("docs") * F.col("mean") ** 2, F.col("mean") * (1 - F.col("mean")))
+    likeness = F.try_divide(seen - chance, F.col("docs") - F.col("usual") - chance)
+    prior = fleet.select("mean", F.greatest(F.lit(0.0), F.least(F.lit(MAX_LIKENESS), F.coalesce(likeness, F.lit(0.0))))
+                         .alias("likeness"))
+    other = 1 - F.col("likeness")
+    shrunk = (failed * F.col("likeness") + F.col("mean") * other) / (n * F.col("likeness") + other)
     # The prior is one row, joined to the few numbers of each host.
     return (hosts.join(F.broadcast(prior)).select("host", "n_docs", "n_failed", shrunk.alias("fail_rate"))
             .withColumn("host_failed", F.col("fail_rate") > max_rate))
