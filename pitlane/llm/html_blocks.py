@@ -43,21 +43,90 @@ PATH_SLOTS, WORD_SLOTS, SHAPE = 160, 48, 5
 INPUTS = PATH_SLOTS + WORD_SLOTS + SHAPE
 HIDDEN = 20
 PAGES_AT_ONCE = 128
+BLOCKS_AT_ONCE = 20_000  # pages read together, padded to the longest, have no more unless one page alone does
+
+
+@lru_cache(100_000)
+def _slot(name: str, slots: int) -> int:
+    return crc32(name.encode("utf-8", "surrogatepass")) % slots
+
+
+class Path:
+    """The names above a block, as a chain of tags: a tag deep inside a page shares all but its own link with its parent.
+
+    ``slots`` has a bit for each hashed name of the chain and ``last`` is its last tag.
+    """
+
+    __slots__ = ("above", "names", "slots", "last")
+
+    def __init__(self, above: Path | None = None, names: tuple[str, ...] = ()) -> None:
+        self.above, self.names = above, names
+        self.slots, self.last = (above.slots, above.last) if above else (0, "")
+        for n in names:
+            self.slots |= 1 << _slot(n, PATH_SLOTS)
+            self.last = self.last if n[0] == "." else n
+
+    def __iter__(self) -> Iterator[str]:
+        """The names from the innermost outwards."""
+        at = self
+        while at:
+            yield from reversed(at.names)
+            at = at.above
 
 
 @dataclass
 class Block:
     """A run of text without a block tag inside: the names above it, its text and how much of it is links."""
 
-    path: tuple[str, ...]
+    path: Path
     text: str
     linked: float
 
 
+class OpenTags:
+    """The tags open at a place of a page. Each step takes the same time however many are open."""
+
+    def __init__(self) -> None:
+        self.tags: list[tuple[str, Path]] = []
+        self.places: dict[str, list[int]] = {}
+        self.blocks: list[int] = []  # places of tags that are not inline
+        self.top = Path()
+
+    def open(self, tag: str, names: tuple[str, ...]) -> None:
+        self.places.setdefault(tag, []).append(len(self.tags))
+        if tag not in INLINE:
+            self.blocks.append(len(self.tags))
+            self.top = Path(self.top, names)
+        self.tags.append((tag, self.top))
+
+    def cut(self, depth: int) -> None:
+        """Close all tags from this place on."""
+        while len(self.tags) > depth:
+            tag, _ = self.tags.pop()
+            self.places[tag].pop()
+            if tag not in INLINE:
+                self.blocks.pop()
+        self.top = self.tags[-1][1] if self.tags else Path()
+
+    def end(self, tag: str) -> None:
+        """Close the last open tag of this kind. An inline end tag does not reach past the block it is in."""
+        places = self.places.get(tag)
+        if places and (tag not in INLINE or not self.blocks or places[-1] > self.blocks[-1]):
+            self.cut(places[-1])
+
+    def make_room(self, tag: str) -> None:
+        """Inline tags and paragraphs left open end where a new block begins."""
+        depth = len(self.tags)
+        while depth and (self.tags[depth - 1][0] in INLINE or self.tags[depth - 1][0] == "p"
+                         or self.tags[depth - 1][0] in ENDS.get(tag, ())):
+            depth -= 1
+        self.cut(depth)
+
+
 def page_blocks(html: str | None) -> list[Block]:
     """The text blocks of a page in page order, with character references decoded and white space joined."""
     html = html or ""
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    opened = OpenTags()
     blocks: list[Block] = []
     pieces: list[tuple[str, bool]] = []
     at, unseen, in_head = 0, "", False
@@ -66,23 +135,21 @@ def page_blocks(html: str | None) -> list[Block]:
         text = " ".join(unescape("".join(p for p, _ in pieces)).split())
         if text:
             links = sum(len(p) for p, inside in pieces if inside)
-            path = tuple(n for tag, names in stack if tag not in INLINE for n in names)
-            blocks.append(Block(path, text, links / sum(len(p) for p, _ in pieces)))
+            blocks.append(Block(opened.top, text, links / sum(len(p) for p, _ in pieces)))
         pieces.clear()
 
     def leave_head() -> None:
         """A head without an end tag ends at the first text or tag that cannot stand in it."""
         nonlocal in_head
         in_head = False
-        depth = next((i for i, (tag, _) in enumerate(stack) if tag == "head"), None)
-        if depth is not None:
-            del stack[depth:]
+        if places := opened.places.get("head"):
+            opened.cut(places[0])
 
     for m in TAG.finditer(html):
         if m.start() > at and not unseen:
             if in_head and not html[at:m.start()].isspace():
                 leave_head()
-            pieces.append((html[at:m.start()], any(tag == "a" for tag, _ in stack)))
+            pieces.append((html[at:m.start()], bool(opened.places.get("a"))))
         at = m.end()
         if not m[2]:
             continue
@@ -101,19 +168,14 @@ def page_blocks(html: str | None) -> list[Block]:
         else:
             close()
         if m[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            # An inline end tag does not reach past the block it is in.
-            if depth is not None and (tag not in INLINE or all(t in INLINE for t, _ in stack[depth:])):
-                del stack[depth:]
+            opened.end(tag)
         elif tag not in EMPTY:
             if tag not in INLINE:
-                # Inline tags and paragraphs left open end where a new block begins.
-                while stack and (stack[-1][0] in INLINE or stack[-1][0] == "p" or stack[-1][0] in ENDS.get(tag, ())):
-                    stack.pop()
+                opened.make_room(tag)
             names = [tag]
             for n in NAMES.findall(m[3]) if m[3] else ():
                 names += ["." + x for x in NAME_PART.findall("".join(n).lower())]
-            stack.append((tag, tuple(names)))
+            opened.open(tag, tuple(names))
             in_head = in_head or tag == "head"
     if not unseen:
         if in_head and html[at:].strip():
@@ -123,18 +185,12 @@ def page_blocks(html: str | None) -> list[Block]:
     return blocks
 
 
-@lru_cache(100_000)
-def _slot(name: str, slots: int) -> int:
-    return crc32(name.encode("utf-8", "surrogatepass")) % slots
-
-
 def describe(blocks: list[Block]) -> np.ndarray:
     """One input vector per block: hashed path names, shares of hashed words, and its shape."""
     x = np.zeros((len(blocks), INPUTS), np.float32)
     for i, b in enumerate(blocks):
-        x[i, [_slot(n, PATH_SLOTS) for n in b.path]] = 1
-        if b.path:
-            x[i, _slot("=" + [n for n in b.path if n[0] != "."][-1], PATH_SLOTS)] = 1
+        above = b.path.slots | (1 << _slot("=" + b.path.last, PATH_SLOTS) if b.path.last else 0)
+        x[i, :PATH_SLOTS] = np.unpackbits(np.frombuffer(above.to_bytes(PATH_SLOTS // 8, "little"), np.uint8), bitorder="little")
         words = b.text.lower().split()
         found = np.bincount([_slot(w, WORD_SLOTS) for w in words], minlength=WORD_SLOTS)
         x[i, PATH_SLOTS:PATH_SLOTS + WORD_SLOTS] = found / len(words)
@@ -161,36 +217,40 @@ class BlockLabeller:
             w[side + "0"] = np.repeat([0.0, 1.0, 0.0, 0.0], HIDDEN)
         return cls(w | {"out": rng.normal(0, 0.2, 2 * HIDDEN), "out0": np.zeros(1)})
 
-    def _read(self, x: np.ndarray, real: np.ndarray, side: str) -> tuple[np.ndarray, list]:
-        """States after each step of sequences (time, page, input); padding leaves a state as it was."""
+    def _read(self, x: np.ndarray, real: np.ndarray, side: str, steps: list | None = None) -> np.ndarray:
+        """States after each step of sequences (time, page, input); padding leaves a state as it was.
+
+        What training needs of each step is added to ``steps``.
+        """
         given = x @ self.weights[side + "x"] + self.weights[side + "0"]
         h = c = np.zeros((x.shape[1], HIDDEN))
-        states, steps = np.zeros((*x.shape[:2], HIDDEN)), []
+        states = np.zeros((*x.shape[:2], HIDDEN))
         for t in range(len(x)) if side == "f" else range(len(x) - 1, -1, -1):
             gates = given[t] + h @ self.weights[side + "h"]
             i, f, o = (_sigmoid(gates[:, k * HIDDEN:(k + 1) * HIDDEN]) for k in range(3))
             g, m = np.tanh(gates[:, 3 * HIDDEN:]), real[t][:, None]
             new = f * c + i * g
-            steps.append((t, h, c, i, f, o, g, np.tanh(new), m))
+            if steps is not None:
+                steps.append((t, h, c, i, f, o, g, np.tanh(new), m))
             h, c = np.where(m, o * np.tanh(new), h), np.where(m, new, c)
             states[t] = h
-        return states, steps
+        return states
 
     def label(self, x: np.ndarray, real: np.ndarray) -> np.ndarray:
-        both = np.concatenate([self._read(x, real, s)[0] for s in "fb"], axis=2)
+        both = np.concatenate([self._read(x, real, s) for s in "fb"], axis=2)
         return _sigmoid(both @ self.weights["out"] + self.weights["out0"])
 
     def slopes(self, x: np.ndarray, real: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean log loss, by back-propagation through time."""
-        read = {s: self._read(x, real, s) for s in "fb"}
-        both = np.concatenate([read[s][0] for s in "fb"], axis=2)
+        steps: dict[str, list] = {"f": [], "b": []}
+        both = np.concatenate([self._read(x, real, s, steps[s]) for s in "fb"], axis=2)
         miss = np.where(real, _sigmoid(both @ self.weights["out"] + self.weights["out0"]) - y, 0) / real.sum()
         out = {"out": np.einsum("tp,tph->h", miss, both), "out0": np.array([miss.sum()])}
         for k, side in enumerate("fb"):
             from_out = miss[..., None] * self.weights["out"][k * HIDDEN:(k + 1) * HIDDEN]
             gates, wh = np.zeros((*x.shape[:2], 4 * HIDDEN)), np.zeros((HIDDEN, 4 * HIDDEN))
             dh = dc = np.zeros((x.shape[1], HIDDEN))
-            for t, h, c, i, f, o, g, squashed, m in reversed(read[side][1]):
+            for t, h, c, i, f, o, g, squashed, m in reversed(steps[side]):
                 dh = dh + from_out[t]
                 inner = dc + dh * o * (1 - squashed ** 2)
                 d = np.concatenate([inner * g * i * (1 - i), inner * c * f * (1 - f), dh * squashed * o * (1 - o),
@@ -218,10 +278,13 @@ AROUND = [
     ("header", "welcome site official", "div p h1"), ("div .header .top", "welcome site", "div p"),
     ("footer", "copyright © rights reserved privacy terms", "footer p div"), ("div .footer", "copyright © privacy terms", "p div"),
     ("aside", "related popular latest more", "h3 p li"), ("div .sidebar", "related popular archive tags", "h3 p li"),
+    ("div .widget", "recent popular archive tags about", "h3 p li"), ("div .rail .secondary", "more trending most read", "h3 p li"),
     ("div .ad", "advertisement sponsored buy offer", "div p"), ("div .ads .banner .sponsor", "advertisement shop sale", "div p"),
     ("div .cookie .notice .consent", "cookies accept consent settings", "p div button"), ("div .alert .banner", "notice update subscribe", "p"),
+    ("div .gdpr .privacy", "we use cookies privacy accept", "p div button"), ("div .modal .popup .overlay", "sign up continue accept close", "p div button"),
     ("form", "email name subscribe send password", "label div button p"), ("div .newsletter .signup form", "email subscribe", "p div"),
     ("section .comments div .comment", "says reply ago wrote", "p div"), ("div .comments .respond ul li", "reply posted says", "p li"),
+    ("div .disqus .thread", "says reply wrote agree", "p div"), ("div .discussion .replies", "reply said ago posted", "p div li"),
     ("div .share .social", "share tweet follow print", "li div p"), ("div .breadcrumb", "home archive", "li div"),
 ]
 
@@ -243,18 +306,18 @@ def practice_page(rng: np.random.Generator) -> tuple[list[Block], list[int]]:
             text = prose(int(rng.integers(1, 40 if "p" in tags and written else 4)))
             text = text if written else f"{pick(cues.split())} {text}" if rng.random() < 0.6 else pick(cues.split())
             path = (*above, *names.split(), *(() if names.split()[-1] == tag else (tag,)))
-            out.append((Block(path, text, float(linked)), 0))
+            out.append((Block(Path(None, path), text, float(linked)), 0))
         return out
 
     outside = ("html", "body", *pick([(), (), ("div",), ("div", ".wrapper"), ("div", ".container", "div", ".row")]))
     article = (*outside, *pick(ARTICLES).split())
     rows = [r for _ in range(int(rng.integers(0, 5))) for r in part(outside)]
     if rng.random() < 0.85:
-        rows.append((Block((*article, "h1"), prose(int(rng.integers(2, 14))), 0.0), 1))
+        rows.append((Block(Path(None, (*article, "h1")), prose(int(rng.integers(2, 14))), 0.0), 1))
     for _ in range(int(rng.integers(1, 22))):
         tag = pick(["p"] * 12 + ["h2", "li", "blockquote", "pre"])
         above = (*article, "ul") if tag == "li" else article
-        rows.append((Block((*above, tag), prose(int(np.exp(rng.uniform(0, 5)))), float(rng.random() < 0.03)), 1))
+        rows.append((Block(Path(None, (*above, tag)), prose(int(np.exp(rng.uniform(0, 5)))), float(rng.random() < 0.03)), 1))
         if rng.random() < 0.04:
             rows += part(article)
     rows += [r for _ in range(int(rng.integers(0, 5))) for r in part(outside)]
@@ -289,8 +352,11 @@ def main_texts(pages: list[str | None], net: BlockLabeller) -> list[str]:
     cut = [page_blocks(p) for p in pages]
     out = [""] * len(pages)
     order = sorted((k for k in range(len(pages)) if cut[k]), key=lambda k: len(cut[k]))
-    for at in range(0, len(order), PAGES_AT_ONCE):
-        group = order[at:at + PAGES_AT_ONCE]
+    while order:
+        # The longest page left decides how many others it is padded with.
+        n = max(1, min(PAGES_AT_ONCE, BLOCKS_AT_ONCE // len(cut[order[-1]])))
+        group = order[-n:]
+        del order[-n:]
         score = net.label(*_padded([describe(cut[k]) for k in group]))
         for column, k in enumerate(group):
             out[k] = "\n\n".join(b.text for b, s in zip(cut[k], score[:, column]) if s >= 0.5)
