@@ -95,14 +95,18 @@ def learn_languages(docs: DataFrame, usable: Column | None = None, docs_per_lang
                     grams_per_language: int = GRAMS_PER_LANGUAGE) -> LanguageFilters:
     """Learn every language named in ``docs`` (doc_id, text, lang).
 
-    Each language is learned from at most ``docs_per_language`` documents, those with the smallest hash of their
-    id. An n-gram belongs to a language where it is at least half as frequent as in the language that uses it most.
+    Each language is described by its ``grams_per_language`` most frequent n-grams, and learned from at most ``docs_per_language`` documents, those with the smallest hash of their
+    id; only documents whose hash can be among those are ranked. An n-gram belongs to a language where it is at least half as frequent as in the language that uses it most.
     """
     ship_library(docs.sparkSession)
     known = docs.where("text is not null and lang is not null")
     known = known.where(usable) if usable is not None else known
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = stored(known.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
+    # One row a language, as in the filters themselves. Twice the wanted number is below the limit on average.
+    limits = known.groupBy(F.col("lang").alias("of")).agg((2.0 * docs_per_language / F.count("*") - 0.5).alias("limit"))
+    low = known.select("doc_id", "lang").join(F.broadcast(limits), F.col("lang") == F.col("of")).where(
+        F.xxhash64("doc_id") / F.lit(2.0 ** 64) <= F.col("limit"))
+    picked = stored(low.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
                     .where(F.col("place") <= docs_per_language).select("doc_id").distinct(), "language-sample")
     counts = (known.join(picked, "doc_id").select("text", "lang")
               .mapInArrow(_gram_counts, "lang string, gram long, n long")
