@@ -104,6 +104,10 @@ def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, kind)
 
 
+def _group_of(number: int, groups: int) -> int:
+    return int(spread(np.array([number], np.int64).view(np.uint64))[0] % np.uint64(groups))
+
+
 def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """(group, rows) with rows in their order."""
     order = np.argsort(group, kind="stable")
@@ -181,7 +185,7 @@ def repeated_spans(docs: DataFrame, kind: Repeats, cut: Callable[[str, np.ndarra
             twice, one = _repeated(key)
             # Segments with a partner in this batch; one whose gram recurs may repeat itself.
             known = twice | recurs
-            yield _row(anchor_fields, groups + int(ids[0]) % groups, None, _pack(doc[known]), _pack(first[known]))
+            yield _row(anchor_fields, groups + _group_of(ids[0], groups), None, _pack(doc[known]), _pack(first[known]))
             # The others are for the groups to find; below zero, a place only stands there as a partner.
             key, doc, first = key[one], doc[one], np.where(known, ~first, first)[one]
             for g, rows in _by_group((key % np.uint64(groups)).astype(np.int64)):
@@ -242,7 +246,7 @@ def repeated_spans(docs: DataFrame, kind: Repeats, cut: Callable[[str, np.ndarra
                 # Neighbours overlap or touch, so a copied document becomes one span.
                 new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (place[1:] > end[:-1]) | (place[1:] < place[:-1])])
                 last = np.append(new[1:], True)
-                yield _row(piece_fields, groups * SEGMENT_GROUPS + int(doc[0]) % groups, _pack(doc[new]), _pack(place[new]),
+                yield _row(piece_fields, groups * SEGMENT_GROUPS + _group_of(doc[0], groups), _pack(doc[new]), _pack(place[new]),
                            _pack(end[last]), None, None, None, None)
 
     def repeats(t: pa.Table) -> Iterator[tuple[int, int, int]]:

@@ -167,9 +167,9 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     copies = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("id")).distinct(), "copies")
     repeated = stored(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("id"))
                       .agg(F.count("*").alias("n")).where("n > 1").select("id"), "repeated-ids")
-    kept = docs.join(copies, F.col("doc_id") == F.col("id"), "left_anti")
+    kept = docs.join(copies, docs["doc_id"] == copies["id"], "left_anti")
     if repeated.isEmpty():
         return kept
-    same = F.col("doc_id") == F.col("id")
+    same = docs["doc_id"] == repeated["id"]
     return kept.join(repeated, same, "left_anti").union(
         kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
