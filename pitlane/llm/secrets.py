@@ -189,14 +189,15 @@ def practice_findings(spark: SparkSession, findings: int = TRAINING_FINDINGS) ->
     mixed = F.translate(F.base64(F.unhex(digest)), "=\r\n", "")
     digits = F.translate(digest, "abcdef", "")
     password = F.concat(F.when(number("case", F.lit(2)) == 0, F.initcap(word("p"))).otherwise(word("p")), cut(digits, "n", 1, 4))
-    joined = F.concat(word("a"), pick("join", F.lit(["_", ".", "-", "(", ""])), F.initcap(word("b")))
+    first = F.when(number("class", F.lit(3)) == 0, F.initcap(word("a"))).otherwise(word("a"))
+    joined = F.concat(first, pick("join", F.lit(["_", ".", "-", "(", ""])), F.initcap(word("b")))
     values = {
         "hex": cut(digest, "hex", 16, 64), "base64": cut(mixed, "base64", 16, 43),
         "letters": cut(F.translate(mixed, "0123456789+/", "qwrtzpsdfghj"), "letters", 10, 40),
         "uuid": F.regexp_replace(F.substring(digest, 1, 32), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"),
         "password": password, "marked": F.when(number("spread", F.lit(2)) == 0, F.array_join(F.split(word("p"), "(?<=[aeiou])"), "%")).otherwise(
             F.concat(F.translate(password, "aeos", "@#$!"), pick("mark", F.lit(["!", "#", "&x", "%"])))),
-        "digits": cut(digits, "digits", 1, 20), "word": word("w"), "short": cut(word("w"), "short", 1, 2), "words": F.concat(word("w"), F.lit(" "), word("v")),
+        "digits": cut(digits, "digits", 1, 20), "word": word("w"), "short": F.concat(cut(word("w"), "short", 1, 4), pick("end", F.lit(["", "):", ")", "]:"]))), "words": F.concat(word("w"), F.lit(" "), word("v")),
         "code": F.when(number("lower", F.lit(2)) == 0, F.lower(joined)).otherwise(joined),
         "address": F.concat(F.lit("https://"), word("h"), F.lit(".org/"), word("i"), F.lit("/"), cut(digits, "a", 1, 6)),
         "mail": F.concat(word("m"), cut(digits, "m", 1, 3), F.lit("@"), word("o"), F.lit(".org")),
