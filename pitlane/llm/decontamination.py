@@ -1,8 +1,8 @@
 """Finding benchmark passages in documents, word for word or reworded, by latent semantic retrieval.
 
-Benchmark items and sampled corpus passages give TF-IDF rows over the benchmark's vocabulary. A randomised SVD
-finds the directions that carry most of their weight: tasks multiply their passages into a random test matrix
-and back, and the sums are orthonormalised. Every document is then cut into overlapping windows of 16, 32 and 64
+Benchmark items and the passages of all documents give TF-IDF rows over the benchmark's vocabulary. A randomised
+SVD finds the directions that carry most of their weight: tasks multiply their passages into a random test matrix
+and back, Spark adds up the products, and their sum is orthonormalised. Every document is then cut into overlapping windows of 16, 32 and 64
 words, which are projected onto those directions and compared with the items by cosine. Candidates are checked
 word by word: the longest common subsequence must cover most of the item, or a good part of it and all of its
 answer. Items of a few words are found by looking for all of their words in a row.
@@ -19,6 +19,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,8 @@ UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u
 HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
 WORD_OR_LETTER = re.compile(rf"[^\W_{UNSPACED}]+|(?=\w)[{UNSPACED}]")
 DIRECTIONS = 96
-SAMPLE_DOCS = 2000
+PASSAGE = 32  # words of a document that make up one TF-IDF row
+TERMS_PER_SLICE = 1000
 ITEMS_AT_ONCE = 5000
 SHORT_ITEM_WORDS = 7  # items up to this length must be copied whole
 STEP = 8
@@ -81,16 +83,66 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
-def _projected_gram(rows: list[np.ndarray], weight: np.ndarray, test: np.ndarray) -> np.ndarray:
-    """Sum of a'(a R) over TF-IDF rows a, each given by its terms."""
+def _projected_gram(terms: np.ndarray, row: np.ndarray, weight: np.ndarray, test: np.ndarray) -> np.ndarray:
+    """Sum of a'(a R) over TF-IDF rows a of unit length, given by the term and the row of each word, in order of rows."""
     out = np.zeros_like(test)
-    for terms in rows:
-        if len(terms):
-            w = weight[terms] / (np.sqrt((weight[terms] ** 2).sum()) + 1e-9)
-            np.add.at(out, terms, w[:, None] * (w @ test[terms]))
+    counts = np.nonzero(weight[terms])[0]
+    terms, row = terms[counts], row[counts]
+    if not len(terms):
+        return out
+    starts = np.nonzero(np.diff(row, prepend=-1))[0]
+    weighted = (test * weight[:, None]).astype(np.float32)
+    back = np.add.reduceat(weighted[terms], starts) / np.add.reduceat(weight[terms] ** 2, starts)[:, None].astype(np.float32)
+    of_word = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(terms)))
+    order = np.argsort(terms, kind="stable")
+    firsts = np.nonzero(np.diff(terms[order], prepend=-1))[0]
+    found = terms[order[firsts]]
+    out[found] = np.add.reduceat(back[of_word[order]], firsts) * weight[found, None]
     return out
 
 
+def _passages(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(terms, number of the passage of each) of texts of packed terms, about ``WORDS_AT_ONCE`` at a time."""
+    parts, rows, n, first = [], [], 0, 0
+    for packed in texts:
+        ids = np.frombuffer(packed, np.int32)
+        for lo in range(0, len(ids), WORDS_AT_ONCE):
+            parts.append(ids[lo:lo + WORDS_AT_ONCE])
+            rows.append(first + np.arange(len(parts[-1])) // PASSAGE)
+            first, n = int(rows[-1][-1]) + 1, n + len(parts[-1])
+            if n >= WORDS_AT_ONCE:
+                yield np.concatenate(parts), np.concatenate(rows)
+                parts, rows, n, first = [], [], 0, 0
+    if parts:
+        yield np.concatenate(parts), np.concatenate(rows)
+
+
+def corpus_gram(numbered: DataFrame, weight: np.ndarray, test: np.ndarray) -> np.ndarray:
+    """``_projected_gram`` over the passages of all documents; words without a term weigh nothing."""
+    weight, test = np.append(weight, 0.0), np.vstack([test, np.zeros(test.shape[1])])
+    width = test.shape[1] * TERMS_PER_SLICE
+
+    def multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros_like(test)
+        for terms, row in _passages(t.as_py() for b in batches for t in b.column(0)):
+            total += _projected_gram(terms, row, weight, test)
+        flat, task = total.ravel(), TaskContext.get().partitionId()
+        for k, lo in enumerate(range(0, len(flat), width)):
+            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([task]), pa.array([flat[lo:lo + width].tobytes()], pa.binary())],
+                                             ["slice", "task", "sum"])
+
+    def added(t: pa.Table) -> pa.Table:
+        # In a fixed order, as sums of floats depend on it.
+        parts = t.sort_by("task")["sum"]
+        total = sum(np.frombuffer(x.as_py()) for x in parts)
+        return pa.table({"slice": t["slice"][:1], "sum": pa.array([total.tobytes()], pa.binary())})
+
+    sums = numbered.select("terms").mapInArrow(multiplied, "slice long, task long, sum binary").groupBy("slice").applyInArrow(
+        added, "slice long, sum binary").collect()
+    flat = np.concatenate([np.frombuffer(r["sum"]) for r in sorted(sums, key=lambda r: r["slice"])] or [np.zeros(test.size)])
+    return flat.reshape(test.shape)[:-1]
+
+
 def read_items(items: list[tuple[int, str, str | None]]) -> tuple[list, dict[str, int]]:
     """Benchmark items as words, without those that have none, and the number of each of their terms."""
     worded = [(i, tokens(text), tokens(answer)) for i, text, answer in items]
@@ -112,7 +164,7 @@ def number_terms(docs: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
 
 
 def build_retriever(numbered: DataFrame, worded: list, vocabulary: dict[str, int]) -> Retriever:
-    """Index one block of benchmark items; term weights come from all documents, directions from a sample too."""
+    """Index one block of benchmark items; term weights and directions come from all documents."""
     short: dict[int, dict[bytes, list[int]]] = {}
     for i, text, _ in worded:
         if len(text) <= SHORT_ITEM_WORDS:
@@ -146,21 +198,9 @@ def build_retriever(numbered: DataFrame, worded: list, vocabulary: dict[str, int
 
     test = np.random.default_rng(7).standard_normal((len(vocabulary), DIRECTIONS))
 
-    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(test)
-        for b in batches:
-            for terms in b.column(0):
-                ids = np.frombuffer(terms.as_py(), np.int32)
-                cut = [ids[i:i + 32] for i in range(0, len(ids), 32)]
-                total += _projected_gram([c[c < len(vocabulary)] for c in cut], weight, test)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sum"])
-
-    picked = numbered.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS).distinct()
-    sample = numbered.join(F.broadcast(picked), "doc_id").select("terms")
-    sums = sample.coalesce(8).mapInArrow(sampled, "sum binary").collect()
-    # Items count as much as the sampled passages, so that the directions tell them apart.
-    corpus = sum((np.frombuffer(r["sum"]).reshape(test.shape) for r in sums), np.zeros_like(test))
-    own = _projected_gram(item_rows, weight, test)
+    # Items count as much as the documents' passages, so that the directions tell them apart.
+    corpus = corpus_gram(numbered, weight, test)
+    own = _projected_gram(np.concatenate(item_rows), np.repeat(np.arange(len(item_rows)), [len(r) for r in item_rows]), weight, test)
     scale = np.linalg.norm(own) / (np.linalg.norm(corpus) + 1e-9)
     basis = np.linalg.qr(own + 0.3 * scale * corpus)[0]
     vectors = np.vstack([basis * weight[:, None], np.zeros(basis.shape[1])]).astype(np.float32)
