@@ -199,3 +199,16 @@ def test_backtest_without_two_classes(spark, sf001):
     for rows, p in ((laps.limit(0), None), (laps.withColumn("dnf_flag", F.lit(1)), 1.0)):
         scored = backtest.score_unseen_vehicles(backtest.with_folds(rows), "dnf_flag", TrainingConfig(num_trees=2), ["speed_mean"])
         assert {r.probability for r in scored.collect()} == ({p} if p else set())
+
+
+def test_training_data_has_one_partition_per_core_at_most(spark, monkeypatch):
+    seen = []
+
+    class Classifier:
+        def fit(self, vectors):
+            seen.append((vectors.rdd.getNumPartitions(), vectors.count()))
+
+    monkeypatch.setattr(ml, "make_classifier", lambda *_: Classifier())
+    rows = spark.range(300).selectExpr("cast(id as double) as speed_mean", "cast(id % 2 as int) as dnf_flag").repartition(60)
+    ml.fit_pipeline(rows, "dnf_flag", TrainingConfig(), ["speed_mean"])
+    assert seen == [(spark.sparkContext.defaultParallelism, 300)]
