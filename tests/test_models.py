@@ -1,6 +1,7 @@
 """Split, scaling, labels, metrics and model bundles."""
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from pitlane.operators import backtest, ml, scores
@@ -212,3 +213,14 @@ def test_training_data_has_one_partition_per_core_at_most(spark, monkeypatch):
     rows = spark.range(300).selectExpr("cast(id as double) as speed_mean", "cast(id % 2 as int) as dnf_flag").repartition(60)
     ml.fit_pipeline(rows, "dnf_flag", TrainingConfig(), ["speed_mean"])
     assert seen == [(spark.sparkContext.defaultParallelism, 300)]
+
+
+def test_laps_of_one_file_part_are_scored_by_several_tasks(spark):
+    class Pipeline:
+        def transform(self, laps):
+            return laps.withColumn("probability", array_to_vector(F.array(F.lit(0.75), F.lit(0.25))))
+
+    laps = spark.range(100).withColumnRenamed("id", "lap").coalesce(1)
+    scored = model_jobs.score_laps(ml.TrainedModel(Pipeline(), ["lap"], "dnf_flag", TrainingConfig(), {}), laps)
+    assert scored.select(F.spark_partition_id()).distinct().count() > 1
+    assert scored.where("dnf_score = 25").count() == 100
