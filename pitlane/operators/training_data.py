@@ -232,6 +232,8 @@ def expand_laps_to_samples(laps: DataFrame, *, samples_per_lap: int = 100, seed:
     lap_key = (F.col("vehicle_id"), F.col("lap"))
     lap_level = {name: hash_normal(seed, mean, sd, *lap_key, salt=f"lap:{name}") for name, mean, sd, _ in SAMPLE_SIGNALS}
     per_lap = per_lap.select("*", *[c.alias(f"__lap_{n}") for n, c in lap_level.items()])
+    # A lap becomes 900 rows, so the laps are dealt over all cores, however little room they take themselves.
+    per_lap = per_lap.repartition(4 * max(1, laps.sparkSession.sparkContext.defaultParallelism))
     samples = per_lap.select("*", F.explode(F.sequence(F.lit(0), F.lit(samples_per_lap - 1))).alias("__i"))
     key = (F.col("vehicle_id"), F.col("lap"), F.col("__i"))
     pp = F.col("__p")
@@ -269,8 +271,11 @@ def expand_laps_to_samples(laps: DataFrame, *, samples_per_lap: int = 100, seed:
     at = F.timestamp_add("MICROSECOND", (F.lit(120_000_000) * F.col("lap").cast("long")
                                          + F.lit(1_200_000) * F.col("__i").cast("long")),
                          F.to_timestamp_ntz(F.lit(base_time)))
-    wide = samples.select("vehicle_id", "lap", at.alias("__t"), *[v.alias(n) for n, v in values.items()])
-    long = wide.unpivot(["vehicle_id", "lap", "__t"], list(values), "telemetry_name", "telemetry_value")
+    # Once for each sample, as the signals share it.
+    text = F.date_format(at, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    wide = samples.select("vehicle_id", "lap", text.alias("__text"), text.try_cast("timestamp").alias("__t"),
+                          *[v.alias(n) for n, v in values.items()])
+    long = wide.unpivot(["vehicle_id", "lap", "__text", "__t"], list(values), "telemetry_name", "telemetry_value")
     number = F.when(F.col("vehicle_id").contains("-"), F.substring_index("vehicle_id", "-", -1)).otherwise(F.lit("5"))
     return long.select(
         F.lit("").alias("expire_at"),
@@ -278,12 +283,12 @@ def expand_laps_to_samples(laps: DataFrame, *, samples_per_lap: int = 100, seed:
         F.lit(session[0]).alias("meta_event"),
         F.lit(session[1]).alias("meta_session"),
         F.lit("generated").alias("meta_source"),
-        F.date_format("__t", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("meta_time"),
+        F.col("__text").alias("meta_time"),
         F.col("vehicle_id").alias("original_vehicle_id"),
         F.lit(0).alias("outing"),
         "telemetry_name",
         F.col("telemetry_value").cast("double").alias("telemetry_value"),
-        F.date_format("__t", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").try_cast("timestamp").alias("timestamp"),
+        F.col("__t").alias("timestamp"),
         "vehicle_id",
         number.alias("vehicle_number"),
     )

@@ -144,3 +144,10 @@ def test_sized_training_set_has_the_exact_first_rows(spark, odd, growth):
     every = sorted(spark_rows(training_jobs.td.build_training_set(
         stored.selectExpr("concat('NEW-', vehicle_id) as vehicle_id").distinct(), columns=stored.columns).select("vehicle_id", "lap")))
     assert new == every[:len(new)]
+
+
+def test_few_laps_expand_to_samples_in_several_tasks(spark):
+    laps = spark.range(40).selectExpr("'GR86-1' as vehicle_id", "cast(id as int) as lap").coalesce(1)
+    samples = td.expand_laps_to_samples(laps)
+    assert samples.count() == 40 * 900
+    assert samples.select(F.spark_partition_id()).distinct().count() > 1
