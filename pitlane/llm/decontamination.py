@@ -91,8 +91,8 @@ def _projected_gram(terms: np.ndarray, row: np.ndarray, weight: np.ndarray, test
     if not len(terms):
         return out
     starts = np.nonzero(np.diff(row, prepend=-1))[0]
-    weighted = (test * weight[:, None]).astype(np.float32)
-    back = np.add.reduceat(weighted[terms], starts) / np.add.reduceat(weight[terms] ** 2, starts)[:, None].astype(np.float32)
+    weighted = test * weight[:, None]
+    back = np.add.reduceat(weighted[terms], starts) / np.add.reduceat(weight[terms] ** 2, starts)[:, None]
     of_word = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(terms)))
     order = np.argsort(terms, kind="stable")
     firsts = np.nonzero(np.diff(terms[order], prepend=-1))[0]
