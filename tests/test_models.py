@@ -46,6 +46,14 @@ def test_split_of_repeated_rows_counts_each_copy(spark):
     assert split.where("split = 'test'").count() == 3
 
 
+def test_split_broadcasts_its_counts_and_never_the_rows(spark):
+    # Made-up rows.
+    df = spark.createDataFrame([("A", i, i % 2) for i in range(10)], "vehicle_id string, lap int, dnf_flag int")
+    plan = ml.stratified_split(df, "dnf_flag")._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert len(joins) == 1 and "BroadcastHashJoin" in joins[0] and "BuildRight" in joins[0]
+
+
 def test_metrics_small_case(spark):
     df = spark.createDataFrame([(1, 0.9), (1, 0.5), (0, 0.5), (0, 0.6), (0, 0.1)], "label int, probability double")
     m = scores.classification_metrics(df, "label", "probability").collect()[0]
