@@ -1,10 +1,12 @@
 """Split, scaling, labels, metrics and model bundles."""
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from pitlane.operators import backtest, ml, scores
+from pitlane.operators import backtest, ml, network, scores
 from pitlane.plans import model_jobs, publish_jobs
 from pitlane.specs import TrainingConfig
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
@@ -232,3 +234,28 @@ def test_laps_of_one_file_part_are_scored_by_several_tasks(spark):
     scored = model_jobs.score_laps(ml.TrainedModel(Pipeline(), ["lap"], "dnf_flag", TrainingConfig(), {}), laps)
     assert scored.select(F.spark_partition_id()).distinct().count() > 1
     assert scored.where("dnf_score = 25").count() == 100
+
+
+def test_network_gradient_matches_differences_and_predictions_match_the_model(spark):
+    layers, rng = [3, 4, 2], np.random.default_rng(5)
+    x, weights = rng.normal(size=(20, 3)), rng.normal(size=26)
+    y = (x.sum(axis=1) > 0).astype(int)
+    _, gradient = network.loss_and_gradient(weights, layers, x, y)
+    for i in range(26):
+        step = np.eye(26)[i] * 1e-5
+        rise = network.loss_and_gradient(weights + step, layers, x, y)[0] - network.loss_and_gradient(weights - step, layers, x, y)[0]
+        assert gradient[i] == pytest.approx(rise / 2e-5, abs=1e-6)
+    rows = spark.createDataFrame([(Vectors.dense(v), float(c)) for v, c in zip(x, y)], ["__features", "y"])
+    fitted = network.NetworkClassifier(layers, "y", max_iter=300, seed=1).fit(rows)
+    loss, _ = network.loss_and_gradient(fitted.weights.toArray(), layers, x, y)
+    given = [r.probability[int(r.y)] for r in fitted.transform(rows).collect()]
+    assert loss == pytest.approx(-np.log(given).sum(), abs=1e-6) and loss < 0.1 * 20 * np.log(2)
+
+
+def test_network_does_not_depend_on_where_rows_lie(spark):
+    # As many rows again must not change what is fitted: the loss is a mean over all rows, wherever they lie.
+    rows = spark.range(400).select(array_to_vector(F.array((F.col("id") % 7).cast("double"), F.col("id") % 3 - 1.0)).alias("__features"),
+                                   (F.col("id") % 7 > 3).cast("double").alias("y"))
+    once, twice = (network.NetworkClassifier([2, 3, 2], "y", max_iter=5, seed=1).fit(r).weights.toArray()
+                   for r in (rows.coalesce(1), rows.union(rows).repartition(5)))
+    assert once == pytest.approx(twice, abs=1e-3)
