@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pitlane.llm.repeats import MULTIPLIER, Repeats, covered, gram_hashes, repeated_spans, unpacked, with_spans
+from pitlane.llm.repeats import MULTIPLIER, Repeats, covered, gram_hashes, unpacked, with_spans
 from pitlane.session import ship_library
 
 MATCH_WORDS = 35
@@ -134,5 +134,5 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                  pa.array([r[2] for r in rows], pa.string())], ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
     ship_library(docs.sparkSession)
-    return with_spans(docs, repeated_spans(docs, WORDS, _cut, factor_blocks)).mapInArrow(
+    return with_spans(docs, WORDS, _cut, factor_blocks).mapInArrow(
         run, "doc_id long, n_words long, n_removed long, kept_sha256 string")

@@ -24,7 +24,6 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.llm.text import stored
 from pitlane.session import ship_library
 
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -161,12 +160,12 @@ def _row(schema: list[str], *values) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], schema)
 
 
-def repeated_spans(docs: DataFrame, kind: Repeats, cut: Callable[[str, np.ndarray, np.ndarray], list[bytes]],
+def repeated_spans(docs: DataFrame, packed: DataFrame, kind: Repeats, cut: Callable[[str, np.ndarray, np.ndarray], list[bytes]],
                    resolve: Callable[[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray],
                                      Iterator[tuple[int, int, int]]]) -> DataFrame:
     """(doc_id, spans) where ``spans`` packs (first, end) units, one row or more for each document with repeats.
 
-    ``docs`` has doc_id and text. ``cut`` returns the segments that start at the given windows and hold the given
+    ``docs`` has doc_id and text, ``packed`` is its ``packed_texts``. ``cut`` returns the segments that start at the given windows and hold the given
     numbers of them. ``resolve`` gets the distinct segments, whether each is the only one with its anchor (so that no
     other holds any of its windows) and, for each copy, the segment's number, the document and the place. It yields
     (document, first unit, end) of repeats.
@@ -216,7 +215,7 @@ def repeated_spans(docs: DataFrame, kind: Repeats, cut: Callable[[str, np.ndarra
     piece_fields = ["part", "docs", "firsts", "ends", "which", "anchors", "sizes", "pieces"]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in _chunks(batches):
+        for b in _chunks(b.filter(b.column(2).is_valid()) for b in batches):
             keys, ids, places, lengths, found = [], [], [], [], []
             for doc, text, firsts in zip(b.column(0), unpacked(b.column(1)), b.column(2)):
                 key, first, count, _ = segments(kind.units(text), kind)
@@ -274,17 +273,22 @@ def repeated_spans(docs: DataFrame, kind: Repeats, cut: Callable[[str, np.ndarra
         return pa.table({"doc_id": pa.array(found.keys(), pa.int64()),
                          "spans": pa.array([np.array(s, np.int32).tobytes() for s in found.values()], pa.binary())})
 
-    return (packed_texts(texts).join(candidates, "doc_id")
+    # An outer join, as an inner one would filter the texts first and need a shuffle of its own for them.
+    return (packed.join(candidates, "doc_id", "left")
             .mapInArrow(pieces, "part long, docs binary, firsts binary, ends binary, which binary, "
                         "anchors binary, sizes binary, pieces binary")
             .groupBy("part").applyInArrow(resolved, spans_schema))
 
 
-def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """(doc_id, packed, spans): every packed text with the list of its packed spans, null if it has none."""
-    lists = stored(spans.groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
-                   .withColumnRenamed("doc_id", "d"), "repeated-spans")
-    return packed_texts(docs).join(lists, F.col("doc_id") == F.col("d"), "left").select("doc_id", "packed", "spans")
+def with_spans(docs: DataFrame, kind: Repeats, cut: Callable, resolve: Callable) -> DataFrame:
+    """(doc_id, packed, spans): every packed text with the list of its ``repeated_spans``, null if it has none.
+
+    The texts meet first the places of their segments and later their spans. Both joins take them from one shuffle.
+    """
+    packed = packed_texts(docs)
+    lists = (repeated_spans(docs, packed, kind, cut, resolve).groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
+             .withColumnRenamed("doc_id", "d"))
+    return packed.join(lists, F.col("doc_id") == F.col("d"), "left").select("doc_id", "packed", "spans")
 
 
 def covered(n_units: int, packed: list[bytes] | None) -> np.ndarray:

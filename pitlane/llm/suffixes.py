@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pitlane.llm.repeats import Repeats, covered, repeated_spans, unpacked, with_spans
+from pitlane.llm.repeats import Repeats, covered, unpacked, with_spans
 from pitlane.session import ship_library
 
 MATCH_BYTES = 50
@@ -169,5 +169,5 @@ def remove_earlier_copies(docs: DataFrame) -> DataFrame:
                  pa.array([r[3] for r in rows], pa.string())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     ship_library(docs.sparkSession)
-    return with_spans(docs, repeated_spans(docs, BYTES, _cut, earlier_copies)).mapInArrow(
+    return with_spans(docs, BYTES, _cut, earlier_copies).mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
