@@ -41,8 +41,6 @@ FIRST_PARTNERS, MORE_PARTNERS = 8, 16
 
 PARITY_WORDS = 16  # of 64 bits
 
-LOWER = {c: c + 32 for c in range(65, 91)}
-
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers, one to one."""
@@ -51,13 +49,26 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def lower_ascii(text: str) -> str:
+    """The text with A-Z in lower case and all else as it is."""
+    return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+
+
+def first_of_runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(new)
+
+
 def shingle_set(text: str | None, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted hashes of the distinct shingles of a text, A-Z in lower case; of fewer words all make one shingle."""
-    words = word_units((text or "").translate(LOWER))
+    words = word_units(lower_ascii(text or ""))
     if not len(words):
         return words
     size = min(len(words), shingle_words)
-    return np.unique(mixed(gram_hashes(words, size) + np.uint64(size)))
+    hashes = np.sort(mixed(gram_hashes(words, size) + np.uint64(size)))  # np.unique takes several times as long
+    return hashes[first_of_runs(hashes)]
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -65,7 +76,8 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     hashes = np.concatenate(sets)
     place = owner * BINS + (hashes >> np.uint64(57)).astype(np.int64)
-    found, first = np.unique(place, return_index=True)  # sets are sorted, so the first in a bin is its smallest
+    first = first_of_runs(place)  # sets are sorted, so places are too, and the first in a bin is its smallest
+    found = place[first]
     signature, filled = np.zeros(len(sets) * BINS, np.uint64), np.zeros(len(sets) * BINS, bool)
     signature[found], filled[found] = hashes[first], True
     empty, attempt = np.nonzero(~filled)[0], 0

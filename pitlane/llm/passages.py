@@ -27,20 +27,27 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
+def powers(factor: int, count: int) -> np.ndarray:
+    """The first powers of a 64-bit number, from 1 on."""
+    found = np.full(count, factor, np.uint64)
+    found[0] = 1
+    return np.cumprod(found, out=found)
+
+
 def word_units(text: str | None) -> np.ndarray:
     """A 64-bit hash of each word: a polynomial in its bytes, from running sums over the whole text."""
     words = split_words(text)
     if not words:
         return np.zeros(0, np.uint64)
-    data = np.frombuffer(b"".join(words), np.uint8)
-    ends = np.cumsum([len(w) for w in words])
-    power = np.full(len(data) + 1, MULTIPLIER, np.uint64)
-    back = np.full(len(data) + 1, INVERSE, np.uint64)
-    power[0] = back[0] = 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * np.cumprod(power)[:-1], out=sums[1:])
-    starts = np.concatenate([[0], ends[:-1]])
-    return (sums[ends] - sums[starts]) * np.cumprod(back)[starts]
+    data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
+    ends = np.flatnonzero(data == ord(" "))
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    sums = powers(MULTIPLIER, len(data))
+    sums *= data + np.uint64(1)
+    np.cumsum(sums, out=sums)
+    before = sums[starts - 1]
+    before[0] = 0
+    return (sums[ends - 1] - before) * powers(INVERSE, len(data))[starts]
 
 
 def first_two(which: np.ndarray, docs: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from pitlane.llm import minhash
+from pitlane.llm import minhash, passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, node long, key string, component string"
@@ -82,6 +82,26 @@ def test_empty_table_repeated_and_missing_ids(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 5), (5, 5), (5, 5), (7, 5)]
 
 
+def test_only_ascii_capitals_become_small():
+    text = "AZ az @[ É İ ſ \u212a \x1c"
+    assert minhash.lower_ascii(text) == re.sub("[A-Z]", lambda m: m[0].lower(), text)
+
+
+def test_shingle_sets_are_sorted_and_distinct():
+    for text in (None, "", " \t", "a", "A a A a A a A", " b\x0ba\n\nc a ", "\x1c \x85 é É", "one two three four " * 3):
+        found = minhash.shingle_set(text)
+        assert len(found) == len(shingles(text)) and (found[1:] > found[:-1]).all()
+
+
+def test_a_word_has_one_hash_wherever_it_stands():
+    texts = [" the cat\tand the  dog ", "dog", "cat and", "the"]
+    hashes = {}
+    for text in texts:
+        for word, unit in zip(text.split(), passages.word_units(text), strict=True):
+            assert hashes.setdefault(word, unit) == unit
+    assert len(set(hashes.values())) == len(hashes) == 4
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(4)
     for size in (5, 40, 1000):
