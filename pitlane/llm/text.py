op6_source_mixing: split texts into words in one pass

Symptom: Mixing sources spent 130 CPU seconds per GB of documents, nearly all of it in two stages that count words.
Evidence: Spark's translate looks up every character of a text by itself before the text is split. Counting the words of 168 MB of text took about 14 CPU seconds that way and about 9 with a split at any white space.
Fix: Texts are split at the space and its control characters directly, without replacing these first. The words are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 282 -> 244 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1318 -> 912 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 12.22 -> 12.22 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 209 -> 195 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -13,8 +13,7 @@ SPACE_CONTROLS = "\t\n\x0b\f\r"
 
 def words(text: Column) -> Column:
     """The words of a text, an empty array for null: runs of anything but ASCII white space."""
-    spaced = F.translate(F.coalesce(text, F.lit("")), SPACE_CONTROLS, " " * len(SPACE_CONTROLS))
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[ {SPACE_CONTROLS}]"), "")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
